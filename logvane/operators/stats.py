@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from logvane.session import materialize
 
@@ -58,7 +59,7 @@ def chi2_upper_tail(statistic: float, dof: int) -> float | None:
     return _gamma_q(dof / 2.0, statistic / 2.0)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([chi2_upper_tail(s, d) for s, d in zip(statistic, dof)], dtype="float64")
 

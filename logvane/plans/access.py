@@ -376,3 +376,74 @@ ACTIVE_SUBSCRIBERS_SQL = """
 SELECT uid, user_code FROM subscribers s
 WHERE EXISTS (SELECT 1 FROM access_log a
               WHERE len(string_split(a.line, '|')) >= 3 AND string_split(a.line, '|')[3] = s.user_code)"""
+
+
+NORMALIZE_CLIENT_IPS_SQL = f"""
+WITH acc AS (SELECT log_id, any_value(line) AS line FROM access_log GROUP BY log_id),
+ips AS (SELECT log_id, trim(string_split(line, '|')[2]) AS ip FROM acc),
+x AS (SELECT log_id, ip, {q.ipv4_num('ip')} AS v4, string_split(ip, '::') AS h, string_split(ip, ':') AS fl FROM ips),
+y AS (SELECT *, CASE WHEN h[1] = '' THEN []::VARCHAR[] ELSE string_split(h[1], ':') END AS l,
+             CASE WHEN h[2] = '' THEN []::VARCHAR[] ELSE string_split(h[2], ':') END AS r FROM x),
+g AS (SELECT *, CASE
+        WHEN len(h) = 2 AND len(l) + len(r) <= 7
+             AND coalesce(list_bool_and(list_transform(l, lambda s: regexp_matches(s, '^[0-9A-Fa-f]{{1,4}}$'))), true)
+             AND coalesce(list_bool_and(list_transform(r, lambda s: regexp_matches(s, '^[0-9A-Fa-f]{{1,4}}$'))), true)
+          THEN list_concat(l, list_transform(range(8 - len(l) - len(r)), lambda i: '0'), r)
+        WHEN len(h) = 1 AND len(fl) = 8
+             AND list_bool_and(list_transform(fl, lambda s: regexp_matches(s, '^[0-9A-Fa-f]{{1,4}}$')))
+          THEN fl END AS v6 FROM y)
+SELECT log_id, ip,
+       CAST(CASE WHEN v4 IS NOT NULL THEN 4 WHEN v6 IS NOT NULL THEN 6 END AS INTEGER) AS version,
+       CASE WHEN v4 IS NOT NULL THEN lpad(lower(hex(v4)), 8, '0')
+            WHEN v6 IS NOT NULL THEN array_to_string(list_transform(v6, lambda s: lpad(lower(s), 4, '0')), '') END
+       AS ip_key
+FROM g"""
+
+
+# ----------------------------------------------------------------------------- warehouse load
+
+def daily_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed access rows for the warehouse: ip, url, access_time and day partition dt."""
+    req = access_requests(spark, root).where(F.col("time").isNotNull())
+    return req.select("ip", "url", F.col("time").alias("access_time"),
+                      F.date_format("time", "yyyy-MM-dd").alias("dt"))
+
+
+def load_partition(spark: SparkSession, table: str, rows: DataFrame, dt_value: str) -> None:
+    """Load one day into a table partitioned by dt, replacing only that partition."""
+    view = f"_load_{table}"
+    rows.select("ip", "url", "access_time").createOrReplaceTempView(view)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{dt_value}') "
+              f"SELECT ip, url, access_time FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
+def load_daily_partitions(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Load parsed access rows one day at a time into a dt-partitioned table.
+
+    Rows are parsed once and staged partitioned by dt; each day is then
+    loaded from its staged folder (partition pruning reads only that day).
+    Returns the table's partitions with their row counts.
+    """
+    import uuid
+
+    from logvane.session import work_path
+    from logvane.sources import fs
+
+    run_dir = run_dir or work_path(spark, "load_daily_partitions")
+    daily_rows(spark, root).write.mode("overwrite").partitionBy("dt").parquet(f"{run_dir}/staging")
+    table = f"access_daily_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {table} (ip STRING, url STRING, access_time TIMESTAMP, dt STRING) "
+              f"USING parquet PARTITIONED BY (dt) LOCATION '{run_dir}/warehouse'")
+    staged = spark.read.parquet(f"{run_dir}/staging")
+    days = [d.split("=", 1)[1] for d in fs.list_subdirs(spark, f"{run_dir}/staging") if d.startswith("dt=")]
+    for day in sorted(days):
+        load_partition(spark, table, staged.where(F.col("dt") == day), day)
+    listed = spark.sql(f"SHOW PARTITIONS {table}").select(F.regexp_extract("partition", "^dt=(.*)$", 1).alias("dt"))
+    counts = spark.table(table).groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
+    return listed.join(counts, "dt", "left").select("dt", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+LOAD_DAILY_PARTITIONS_SQL = f"""
+WITH {q.ACCESS_REQUESTS_CTE}
+SELECT strftime(time, '%Y-%m-%d') AS dt, count(*) AS rows FROM req WHERE time IS NOT NULL GROUP BY 1"""

@@ -92,13 +92,17 @@ def province_or_unknown(province: Column) -> Column:
 # ----------------------------------------------------------------------------- service log
 
 def service_records(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    """Kept service-log records of the landed table (see ``parse_service``)."""
+    return parse_service(read_table(spark, root, "service_log", "record_id", "value", *extra), *extra)
+
+
+def parse_service(df: DataFrame, *extra: str) -> DataFrame:
     """Kept service-log records: record_id, server, event_time, user (+ extra).
 
     Kept when the value has at least 5 '|' fields, a non-blank server and a
     'yyyy-MM-dd HH:mm:ss.SSS' time; the time is cut to the second and an
     anonymous user '-' becomes the string 'NULL'.
     """
-    df = read_table(spark, root, "service_log", "record_id", "value", *extra)
     f = split_fields(F.col("value"), "|")
     ts = parse_millis_time(field(f, 1))
     user = field(f, 3)

@@ -15,7 +15,9 @@ from logvane.plans import sql_parts as q
 from logvane.plans.common import UNKNOWN_PROVINCE, locate, province_or_unknown, purchases
 from logvane.sources.tables import read_table
 
-AMOUNT = (F.col("price") * F.col("quantity"))
+def amount():
+    """Exact line amount, price * quantity (decimal)."""
+    return F.col("price") * F.col("quantity")
 
 
 def order_lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -30,7 +32,7 @@ def top_order_lines(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     Ties by product then line_id; planned as a WindowGroupLimit.
     """
     lines = order_lines(spark, root, "order_code", "line_id", "product", "price", "quantity")
-    amounts = lines.select("order_code", "line_id", "product", AMOUNT.alias("amount"))
+    amounts = lines.select("order_code", "line_id", "product", amount().alias("amount"))
     top = top_n_per_group(amounts, ["order_code"], [F.desc("amount"), F.asc("product"), F.asc("line_id")], n)
     return top.select("order_code", "rank", "line_id", "product", "amount")
 
@@ -82,7 +84,7 @@ def daily_spend_running_total(spark: SparkSession, root: str) -> DataFrame:
     """Per user, spend per day and its running sum (a ROWS frame per user)."""
     lines = order_lines(spark, root, "user_code", "price", "quantity", "created_at").where(F.col("user_code").isNotNull())
     daily = (lines.groupBy("user_code", F.to_date("created_at").alias("day"))
-             .agg(F.sum(AMOUNT).cast("decimal(38,2)").alias("spend")))
+             .agg(F.sum(amount()).cast("decimal(38,2)").alias("spend")))
     w = Window.partitionBy("user_code").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("running", F.sum("spend").over(w).cast("decimal(38,2)"))
 
@@ -170,7 +172,7 @@ def spend_quantile_bins(spark: SparkSession, root: str, bins: int = 3) -> DataFr
     from pyspark.ml.feature import QuantileDiscretizer
 
     spend = (order_lines(spark, root, "user_code", "price", "quantity").where(F.col("user_code").isNotNull())
-             .groupBy("user_code").agg(F.sum(AMOUNT).cast("decimal(38,2)").alias("spend")))
+             .groupBy("user_code").agg(F.sum(amount()).cast("decimal(38,2)").alias("spend")))
     as_double = spend.withColumn("_x", F.col("spend").cast("double"))
     model = QuantileDiscretizer(numBuckets=bins, inputCol="_x", outputCol="_bin", relativeError=0.0005).fit(as_double)
     return model.transform(as_double).select("user_code", "spend", F.col("_bin").cast("int").alias("bin"))

@@ -42,6 +42,18 @@ def subscriber_json(spark: SparkSession, root: str) -> DataFrame:
     return subscribers(spark, root, *cols).select("uid", F.to_json(F.struct(*cols)).alias("json"))
 
 
+SUBSCRIBER_JSON_SQL = """
+SELECT uid, '{' || concat_ws(',',
+    CASE WHEN uid IS NOT NULL THEN '"uid":' || CAST(uid AS VARCHAR) END,
+    CASE WHEN user_code IS NOT NULL THEN '"user_code":' || to_json(user_code) END,
+    CASE WHEN name IS NOT NULL THEN '"name":' || to_json(name) END,
+    CASE WHEN sex IS NOT NULL THEN '"sex":' || to_json(sex) END,
+    CASE WHEN age IS NOT NULL THEN '"age":' || CAST(age AS VARCHAR) END,
+    CASE WHEN city IS NOT NULL THEN '"city":' || to_json(city) END,
+    CASE WHEN friend_code IS NOT NULL THEN '"friend_code":' || to_json(friend_code) END) || '}' AS json
+FROM subscribers"""
+
+
 def clean_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """Trimmed fields, unified sex codes, blanks to NULL, implausible ages to NULL."""
     s = subscribers(spark, root, "uid", "name", "sex", "age", "city", "friend_code")

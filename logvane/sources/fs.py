@@ -29,3 +29,11 @@ def list_complete_subdirs(spark: SparkSession, path: str) -> list[str]:
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                 names.append(child.getName())
     return sorted(names)
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
