@@ -322,7 +322,7 @@ def channel_uniformity_test(spark: SparkSession, root: str) -> DataFrame:
     return chi_square_uniform(counts, "observed")
 
 
-CHANNEL_UNIFORMITY_TEST_SQL = f"""
+CHANNEL_UNIFORMITY_STATISTIC_SQL = f"""
 WITH {q.ACCESS_REQUESTS_CTE},
 c AS (SELECT split_part({q.host('u')}, '.', 1) AS channel FROM req),
 o AS (SELECT channel, count(*) AS observed FROM c WHERE channel <> '' GROUP BY 1),

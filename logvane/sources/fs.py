@@ -37,3 +37,10 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files matching a glob pattern, sorted."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    return sorted(s.getPath().toString() for s in (found or []) if s.isFile())

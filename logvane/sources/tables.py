@@ -26,13 +26,19 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream of its files.
 
-    New files that arrive under ``root`` with the table's file name pattern
-    are picked up once each.  The schema is taken from the files present.
+    New files that arrive under ``root`` named ``<name>*.parquet`` are
+    picked up once each, in arrival order.  The schema is taken from the
+    files present.
     """
     use_utc(spark)
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    from logvane.sources.fs import glob
+
+    pattern = f"{name}*.parquet"
+    files = glob(spark, f"{root.rstrip('/')}/{pattern}")
+    if not files:
+        raise FileNotFoundError(f"no {pattern} under {root}")
+    schema = spark.read.parquet(files[0]).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
