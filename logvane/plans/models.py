@@ -34,13 +34,28 @@ SEED = 42
 
 # ----------------------------------------------------------------------------- matrix factorization
 
+RATINGS_PER_BLOCK = 100_000
+
+
+def als_blocks(spark: SparkSession, n_ratings: int) -> int:
+    """ALS user/item blocks sized to the data: about 100k ratings per block.
+
+    Few blocks keep small inputs from paying per-block shuffle overhead;
+    large inputs get up to twice the cluster parallelism.
+    """
+    cap = max(2, 2 * spark.sparkContext.defaultParallelism)
+    return int(min(cap, max(2, math.ceil(n_ratings / RATINGS_PER_BLOCK))))
+
+
 def _rmse(predictions: DataFrame, label: str, prediction: str = "prediction") -> float:
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(predictions)
 
 
 def als_implicit_fit(interactions: DataFrame, max_iter: int = 20, reg: float = 0.01, rank: int = 10) -> ALSModel:
+    blocks = als_blocks(interactions.sparkSession, interactions.count())
     als = ALS(userCol="uid", itemCol="series_id", ratingCol="views", implicitPrefs=True, maxIter=max_iter,
-              regParam=reg, rank=rank, seed=SEED, coldStartStrategy="drop")
+              regParam=reg, rank=rank, seed=SEED, coldStartStrategy="drop", numUserBlocks=blocks,
+              numItemBlocks=blocks)
     return als.fit(interactions.select(F.col("uid").cast("int").alias("uid"),
                                        F.col("series_id").cast("int").alias("series_id"),
                                        F.col("views").cast("float").alias("views")))
@@ -92,7 +107,9 @@ def als_grid_search(spark: SparkSession, root: str, run_dir: str | None = None)
     test = test.join(train.select("uid").distinct(), "uid", "left_semi") \
         .join(train.select("series_id").distinct(), "series_id", "left_semi").cache()
     n_scored = test.count()
-    als = ALS(userCol="uid", itemCol="series_id", ratingCol="views", seed=SEED, coldStartStrategy="drop")
+    blocks = als_blocks(spark, train.count())
+    als = ALS(userCol="uid", itemCol="series_id", ratingCol="views", seed=SEED, coldStartStrategy="drop",
+              numUserBlocks=blocks, numItemBlocks=blocks)
     grid = [(r, g, i) for r in ALS_GRID["rank"] for g in ALS_GRID["reg"] for i in ALS_GRID["max_iter"]]
     maps = [{als.rank: r, als.regParam: g, als.maxIter: i} for r, g, i in grid]
     models = als.fit(train, maps)
@@ -127,10 +144,11 @@ def als_explicit_rmse(spark: SparkSession, root: str, max_iter: int = 5, reg: fl
     test = pairs.where(F.col("set") == "test").drop("set")
     scorable = test.join(train.select("uid").distinct(), "uid", "left_semi") \
         .join(train.select("series_id").distinct(), "series_id", "left_semi")
+    n_train, n_test = train.count(), test.count()
+    blocks = als_blocks(spark, n_train)
     model = ALS(userCol="uid", itemCol="series_id", ratingCol="rating", maxIter=max_iter, regParam=reg,
-                seed=SEED, coldStartStrategy="drop").fit(train)
+                seed=SEED, coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks).fit(train)
     scored = model.transform(scorable)
-    n_train, n_test = train.count(), test.count()
     n_scored = scored.count()
     rmse = _rmse(scored, "rating") if n_scored else None
     pairs.unpersist()
@@ -147,7 +165,9 @@ def als_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFr
     pairs = split_random(_rating_pairs(spark, root), 0.8, SEED, ["uid", "series_id"]).cache()
     train = pairs.where(F.col("set") == "train").drop("set")
     test = pairs.where(F.col("set") == "test").drop("set")
-    als = ALS(userCol="uid", itemCol="series_id", ratingCol="rating", seed=SEED, coldStartStrategy="drop")
+    blocks = als_blocks(spark, train.count())
+    als = ALS(userCol="uid", itemCol="series_id", ratingCol="rating", seed=SEED, coldStartStrategy="drop",
+              numUserBlocks=blocks, numItemBlocks=blocks)
     grid = (ParamGridBuilder().addGrid(als.rank, ALS_CV_GRID["rank"]).addGrid(als.regParam, ALS_CV_GRID["reg"])
             .addGrid(als.maxIter, ALS_CV_GRID["max_iter"]).build())
     evaluator = RegressionEvaluator(labelCol="rating", metricName="rmse")
