@@ -50,7 +50,7 @@ SELECT d.uid, c.series_id, count(*) AS views, min(d.time) AS first_view
 FROM d JOIN c USING (content_id) GROUP BY 1, 2"""
 
 
-def detail_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+def short_access_lines(spark: SparkSession, root: str) -> DataFrame:
     """Access lines rejected for having fewer than 5 fields (counted once per log_id)."""
     from logvane.plans.common import access_fields
 

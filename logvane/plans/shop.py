@@ -265,6 +265,21 @@ def purchase_records(spark: SparkSession, root: str) -> DataFrame:
     return purchases(read_table(spark, root, "purchase_log", "record_id", "kafka_ts", "value"))
 
 
+def purchase_reject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed purchase records counted per reason (field count or price)."""
+    from logvane.plans.common import purchase_rejects
+
+    raw = read_table(spark, root, "purchase_log", "record_id", "value")
+    return purchase_rejects(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+PURCHASE_REJECT_COUNTS_SQL = r"""
+WITH f AS (SELECT regexp_split_to_array(trim(value), ' +') AS f FROM purchase_log),
+r AS (SELECT CASE WHEN len(f) <> 5 THEN 'field_count'
+                  WHEN NOT regexp_matches(f[5], '^[0-9]+(\.[0-9]{1,2})?$') THEN 'price' END AS reason FROM f)
+SELECT reason, count(*) AS records FROM r WHERE reason IS NOT NULL GROUP BY reason"""
+
+
 def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
     """Count, exact sum, minimum and maximum of prices per category."""
     return purchase_records(spark, root).groupBy("category").agg(
