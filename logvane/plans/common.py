@@ -27,10 +27,11 @@ def distinct_logs(df: DataFrame) -> DataFrame:
     """One row per log_id.
 
     Redelivered batches repeat whole rows, so the copies are equal in every
-    derived column; callers project what they need first and the shuffle
-    carries only those columns.
+    derived column: a distinct over the projected columns keeps one row per
+    log_id.  It plans as a hash aggregation with map-side combining, and the
+    shuffle carries only the columns the caller projected.
     """
-    return df.dropDuplicates(["log_id"])
+    return df.distinct()
 
 
 def access_requests(spark: SparkSession, root: str) -> DataFrame:

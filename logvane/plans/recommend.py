@@ -13,7 +13,7 @@ from logvane.operators.keyed import latest_per_key, upsert_by_key
 from logvane.operators.sampling import split_by_order, split_random
 from logvane.plans import sql_parts as q
 from logvane.plans.common import detail_requests
-from logvane.session import work_path
+from logvane.session import materialize, work_path
 from logvane.sources.tables import read_table
 
 USER_CODE_PATTERN = r"^U00([0-9]+)$"
@@ -104,7 +104,7 @@ def item_cosine(ratings: DataFrame) -> DataFrame:
 def item_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Cosine similarity between series that share at least one rating user."""
     ratings = read_table(spark, root, "ratings", "uid", "series_id", "rating", "rated_at", "rating_id")
-    return item_cosine(latest_ratings_of(ratings))
+    return item_cosine(materialize(latest_ratings_of(ratings)))
 
 
 ITEM_SIMILARITY_SQL = f"""
@@ -127,7 +127,7 @@ def item_cf_predict(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     (ties at the cut stay); prediction = sum(r * sim) / sum(|sim|), or 0.
     """
     ratings = read_table(spark, root, "ratings", "uid", "series_id", "rating", "rated_at", "rating_id")
-    latest = latest_ratings_of(ratings)
+    latest = materialize(latest_ratings_of(ratings))
     split_at = F.lit(CF_SPLIT)
     train = latest.where(F.col("rated_at") < split_at)
     test = latest.where(F.col("rated_at") >= split_at).select("uid", "series_id", "rating")
@@ -248,7 +248,7 @@ def content_neighbors(spark: SparkSession, root: str, k: int = 99) -> DataFrame:
     prof = content_profiles(spark, root)
     per_series = prof.groupBy("series_id").agg(
         F.array_sort(F.collect_list(F.struct("term", "weight"))).alias("_vec"))
-    keyed = per_series.withColumn("profile", F.sha2(F.to_json("_vec"), 256))
+    keyed = materialize(per_series.withColumn("profile", F.sha2(F.to_json("_vec"), 256)))
     profiles = keyed.groupBy("profile").agg(F.first("_vec").alias("_vec"))
     terms = profiles.select("profile", F.explode("_vec").alias("e")).select("profile", "e.term", "e.weight")
     norms = terms.groupBy("profile").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")) \
