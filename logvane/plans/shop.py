@@ -314,7 +314,7 @@ f AS (SELECT category, count(*) AS frequency FROM pur GROUP BY category),
 i AS (SELECT category, CAST(row_number() OVER (ORDER BY frequency DESC, category) - 1 AS INTEGER) AS idx,
              frequency, count(*) OVER () AS k FROM f)
 SELECT category, idx, frequency,
-       list_transform(range(0, CAST(k - 1 AS BIGINT)), lambda j: CASE WHEN j = idx THEN 1.0 ELSE 0.0 END) AS one_hot
+       list_transform(range(0, CAST(k - 1 AS BIGINT)), lambda j: CASE WHEN j = idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS one_hot
 FROM i"""
 
 

@@ -217,7 +217,8 @@ FROM svc GROUP BY server"""
 
 STREAM_TRAFFIC_TOTALS_SQL = f"""
 WITH {q.FLOW_CTE}
-SELECT phone, sum(up_bytes) AS up_bytes, sum(down_bytes) AS down_bytes, sum(up_bytes) + sum(down_bytes) AS total_bytes
+SELECT phone, CAST(sum(up_bytes) AS BIGINT) AS up_bytes, CAST(sum(down_bytes) AS BIGINT) AS down_bytes,
+       CAST(sum(up_bytes) + sum(down_bytes) AS BIGINT) AS total_bytes
 FROM flow GROUP BY phone"""
 
 STREAM_RUNNING_WORD_COUNT_SQL = """
