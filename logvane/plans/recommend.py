@@ -197,7 +197,7 @@ LATEST_RATINGS_SQL = """
 WITH w AS (SELECT uid, series_id, arg_max(struct_pack(rating := rating), (rated_at, rating_id)) AS last,
                   max(rated_at) AS rated_at, arg_max(rating_id, (rated_at, rating_id)) AS rating_id
            FROM ratings GROUP BY uid, series_id)
-SELECT uid, series_id, last.rating AS rating, rated_at, rating_id FROM w"""
+SELECT uid, series_id, last.rating AS rating, rated_at AT TIME ZONE 'UTC' AS rated_at, rating_id FROM w"""
 
 
 # ----------------------------------------------------------------------------- content profiles

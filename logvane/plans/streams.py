@@ -184,10 +184,12 @@ def stream_append_changelog(spark: SparkSession, root: str, url: str | None = No
 
 
 INGEST_ACCESS_LOG_SQL = """
-SELECT log_id, any_value(source_file) AS source_file, any_value(received_at) AS received_at, any_value(line) AS line
+SELECT log_id, any_value(source_file) AS source_file, any_value(received_at) AT TIME ZONE 'UTC' AS received_at,
+       any_value(line) AS line
 FROM access_log GROUP BY log_id"""
 
-INGEST_SERVICE_LOG_SQL = "SELECT record_id, kafka_partition, kafka_offset, kafka_ts, value FROM service_log"
+INGEST_SERVICE_LOG_SQL = """
+SELECT record_id, kafka_partition, kafka_offset, kafka_ts AT TIME ZONE 'UTC' AS kafka_ts, value FROM service_log"""
 
 STREAM_WINDOW_DEDUP_SQL = f"""
 WITH {q.SERVICE_CTE}
@@ -228,7 +230,7 @@ WHERE w <> '' GROUP BY w"""
 
 STREAM_FIRST_SEEN_SQL = f"""
 WITH {q.PURCHASES_CTE}
-SELECT product, min(kafka_ts) AS first_seen, count(*) AS orders FROM pur GROUP BY product"""
+SELECT product, min(kafka_ts) AT TIME ZONE 'UTC' AS first_seen, count(*) AS orders FROM pur GROUP BY product"""
 
 STREAM_ROUTE_EVENTS_SQL = """
 SELECT log_id, CASE WHEN regexp_matches(left(line, 1), '^[A-Za-z]$') THEN 'letter'
