@@ -45,6 +45,14 @@ FROM ipn LEFT JOIN ip_ranges r ON ipn.ip_num BETWEEN r.start_num AND r.end_num
 GROUP BY 1"""
 
 
+def save_visits_by_region(spark: SparkSession, root: str, url: str, table: str = "VISITS_BY_REGION") -> DataFrame:
+    """Write the province counts to a database table (replacing it) and read them back."""
+    from logvane.sources.jdbc import read_jdbc, write_jdbc
+
+    write_jdbc(visits_by_region(spark, root), url, table, mode="overwrite")
+    return read_jdbc(spark, url, table)
+
+
 def geolocate_ips(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct access line with its IPv4 number and containing range."""
     located = locate(client_ipv4(spark, root), spark, root, "ip_num", ["range_id", "province", "city"])

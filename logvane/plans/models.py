@@ -372,6 +372,25 @@ def text_word2vec(spark: SparkSession, root: str, size: int = 3, min_count: int
 
 # ----------------------------------------------------------------------------- survival
 
+def next_event_times(records: DataFrame, key: str, ts: str, tie: str) -> DataFrame:
+    """Each record with the time of its key's next record (NULL after the last one).
+
+    The lead runs inside (key, hour) windows, so a key with a huge share of
+    the records is spread over its hours; the first record of the key's next
+    non-empty hour closes each hour, from a small per-hour table.
+    """
+    hour = F.date_trunc("hour", ts)
+    rows = records.withColumn("_hour", hour)
+    inside = Window.partitionBy(key, "_hour").orderBy(ts, tie)
+    firsts = rows.groupBy(key, "_hour").agg(F.min(ts).alias("_first"))
+    following = firsts.select(key, "_hour", F.lead("_first").over(Window.partitionBy(key).orderBy("_hour"))
+                              .alias("_next_hour_first"))
+    return (rows.withColumn("_next_in_hour", F.lead(ts).over(inside))
+            .join(following, [key, "_hour"])
+            .withColumn("next_time", F.coalesce("_next_in_hour", "_next_hour_first"))
+            .drop("_hour", "_next_in_hour", "_next_hour_first"))
+
+
 def session_gap_survival(spark: SparkSession, root: str) -> DataFrame:
     """Weibull AFT model of gaps between a user's service requests.
 
@@ -384,12 +403,11 @@ def session_gap_survival(spark: SparkSession, root: str) -> DataFrame:
 
     recs = service_records(spark, root).where(F.col("user") != "NULL").select("user", "event_time", "record_id")
     end = recs.agg(F.max("event_time")).first()[0]
-    w = Window.partitionBy("user").orderBy("event_time", "record_id")
-    nxt = F.lead("event_time").over(w)
-    gaps = recs.select(
+    nxt = next_event_times(recs, "user", "event_time", "record_id")
+    gaps = nxt.select(
         "event_time",
-        F.coalesce(nxt, F.lit(end)).alias("_until"),
-        F.when(nxt.isNull(), 0.0).otherwise(1.0).alias("censor"))
+        F.coalesce("next_time", F.lit(end)).alias("_until"),
+        F.when(F.col("next_time").isNull(), 0.0).otherwise(1.0).alias("censor"))
     data = (gaps.withColumn("label", (F.unix_micros("_until") - F.unix_micros("event_time")) / 6e7)
             .where(F.col("label") > 0)
             .withColumn("hour", F.hour("event_time").cast("double"))

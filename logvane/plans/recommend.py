@@ -273,6 +273,12 @@ def content_neighbors(spark: SparkSession, root: str, k: int = 99) -> DataFrame:
     return ranked.select("series_id", "rank", "neighbor_id", "similarity")
 
 
+def store_neighbors(spark: SparkSession, root: str, path: str, k: int = 99) -> DataFrame:
+    """Write the neighbour table and return it as stored."""
+    content_neighbors(spark, root, k).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 CONTENT_NEIGHBORS_SQL = f"""
 WITH p AS ({CONTENT_PROFILES_SQL}),
 n AS (SELECT series_id, sqrt(sum(weight * weight)) AS norm FROM p GROUP BY series_id HAVING sqrt(sum(weight * weight)) > 0),

@@ -158,9 +158,13 @@ def test_written_tables(spark, small, scratch):
     assert all(checked[k] == v for k, v in quarantine.items())
 
 
-def test_visits_by_region_to_database(spark, small):
+def test_visits_by_region_to_database(spark, small, scratch):
     url = "jdbc:derby:memory:logvane_test_visits;create=true"
     visits = access.visits_by_region(spark, small)
     write_jdbc(visits, url, "VISITS", mode="overwrite")
     back = {r["province"]: r["visits"] for r in read_jdbc(spark, url, "VISITS").collect()}
     assert back == {r["province"]: r["visits"] for r in visits.collect()}
+    saved = {r["province"]: r["visits"] for r in access.save_visits_by_region(spark, small, url).collect()}
+    assert saved == back
+    stored = recommend.store_neighbors(spark, small, f"{scratch}/neighbors")
+    assert stored.count() == recommend.content_neighbors(spark, small).count()

@@ -154,3 +154,16 @@ def test_average_ranks(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([10, 20, 20, 30, 10, 10])], "id long, v long")
     got = {r["id"]: r["rk"] for r in average_ranks(df, "v", "rk").collect()}
     assert got == {0: 2.0, 4: 2.0, 5: 2.0, 1: 4.5, 2: 4.5, 3: 6.0}
+
+
+def test_next_event_times_cross_hours(spark):
+    from logvane.plans.models import next_event_times
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1, 10, 0)
+    rows = [("u", t, 1), ("u", t + dt.timedelta(minutes=50), 2), ("u", t + dt.timedelta(hours=3), 3),
+            ("u", t + dt.timedelta(hours=3), 4), ("v", t, 5)]
+    df = spark.createDataFrame(rows, "user string, ts timestamp, rid long")
+    got = {r["rid"]: r["next_time"] for r in next_event_times(df, "user", "ts", "rid").collect()}
+    assert got == {1: t + dt.timedelta(minutes=50), 2: t + dt.timedelta(hours=3), 3: t + dt.timedelta(hours=3),
+                   4: None, 5: None}
