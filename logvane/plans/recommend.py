@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logvane.operators.hot_join import split_hot_join
 from logvane.operators.keyed import latest_per_key, upsert_by_key
 from logvane.operators.sampling import split_by_order, split_random
 from logvane.plans import sql_parts as q
@@ -85,14 +86,15 @@ def item_cosine(ratings: DataFrame) -> DataFrame:
     ``ratings`` holds one (uid, series_id, rating) per pair.  Norms are
     over all users of a series.  The dot products come from a self-join
     on uid whose output is combined by a partial aggregation in the same
-    stage, so only distinct (a, b) sums per task are shuffled; AQE splits
-    a user with a very long history across tasks.
+    stage, so only distinct (a, b) sums per task are shuffled.  A user with
+    a very long history is split into chunks so its pairs spread over many
+    tasks.
     """
     r = ratings.select("uid", "series_id", F.col("rating").cast("double").alias("r"))
     norms = r.groupBy("series_id").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"))
     a = r.select("uid", F.col("series_id").alias("series_a"), F.col("r").alias("ra"))
     b = r.select("uid", F.col("series_id").alias("series_b"), F.col("r").alias("rb"))
-    dots = (a.join(b, "uid").where(F.col("series_a") != F.col("series_b"))
+    dots = (split_hot_join(a, b, "uid", "series_b").where(F.col("series_a") != F.col("series_b"))
             .groupBy("series_a", "series_b").agg(F.sum(F.col("ra") * F.col("rb")).alias("dot")))
     na = norms.select(F.col("series_id").alias("series_a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("series_id").alias("series_b"), F.col("norm").alias("nb"))
@@ -133,7 +135,7 @@ def item_cf_predict(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     test = latest.where(F.col("rated_at") >= split_at).select("uid", "series_id", "rating")
     sims = item_cosine(train)
     history = train.select("uid", F.col("series_id").alias("s"), F.col("rating").alias("rs"))
-    cand = (test.select("uid", F.col("series_id").alias("t")).join(history, "uid")
+    cand = (split_hot_join(test.select("uid", F.col("series_id").alias("t")), history, "uid", "s")
             .join(sims.select(F.col("series_a").alias("s"), F.col("series_b").alias("t"), "similarity"), ["s", "t"]))
     w = Window.partitionBy("uid", "t").orderBy(F.desc("similarity"))
     kept = cand.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") <= k)

@@ -167,3 +167,18 @@ def test_next_event_times_cross_hours(spark):
     got = {r["rid"]: r["next_time"] for r in next_event_times(df, "user", "ts", "rid").collect()}
     assert got == {1: t + dt.timedelta(minutes=50), 2: t + dt.timedelta(hours=3), 3: t + dt.timedelta(hours=3),
                    4: None, 5: None}
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from logvane.operators.hot_join import split_hot_join
+
+    rnd = random.Random(9)
+    # user 0 holds a third of the rows
+    right = [(0 if i % 3 == 0 else rnd.randint(1, 40), i) for i in range(600)]
+    left = [(u, f"t{j}") for u in range(0, 45) for j in range(rnd.randint(0, 3))]
+    rdf = spark.createDataFrame(right, "uid long, item long")
+    ldf = spark.createDataFrame(left, "uid long, t string")
+    got = sorted(tuple(r) for r in split_hot_join(ldf, rdf, "uid", "item", chunk_rows=7)
+                 .select("uid", "t", "item").collect())
+    plain = sorted(tuple(r) for r in ldf.join(rdf, "uid").select("uid", "t", "item").collect())
+    assert got == plain
