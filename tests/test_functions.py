@@ -84,3 +84,27 @@ def test_word_tokens(spark):
     assert _one(spark, line, words_on_single_space) == ["Hello", "hello\tworld", "c++"]
     assert _one(spark, line, words_lower_whitespace) == ["hello", "hello", "world", "c++"]
     assert _one(spark, "", words_on_single_space) == []
+
+
+def test_sql_functions_and_views(spark, data_dir):
+    import os
+
+    from logvane.functions.sql_functions import register_sql_functions, register_views
+    from logvane.plans.access import daily_page_report
+
+    register_sql_functions(spark)
+    row = spark.sql("SELECT ipv4_num('1.2.3.4') a, ipv4_num('1.2.3.256') b, log_time('2026-03-01 00:00:01') c, "
+                    "url_host('Vod.x.net:80/a?b=1') d, url_host('a.html') g, url_param('http://x/a?q=1&contentid=CT9', 'contentid') e, "
+                    "url_param('http://x/a', 'contentid') f").first()
+    assert (row["a"], row["b"], row["d"], row["e"], row["f"], row["g"]) == (16909060, None, "vod.x.net", "CT9", None, "")
+    root = os.path.join(data_dir, "sf0.001")
+    register_views(spark, root, "access_log")
+    sql = spark.sql("""
+        WITH acc AS (SELECT DISTINCT log_id, line FROM access_log),
+        f AS (SELECT split(CASE WHEN endswith(line, '|') THEN substr(line, 1, length(line) - 1) ELSE line END,
+                           '\\\\|', -1) AS f FROM acc)
+        SELECT to_date(log_time(trim(f[0]))) AS day, f[4] AS url, count(*) AS visits,
+               max(CASE WHEN trim(f[1]) <> '' THEN trim(f[1]) END) AS max_ip
+        FROM f WHERE size(f) >= 5 AND to_date(log_time(trim(f[0]))) > DATE'2026-03-20' GROUP BY 1, 2""")
+    job = daily_page_report(spark, root)
+    assert sorted(map(tuple, sql.collect())) == sorted(map(tuple, job.collect()))
