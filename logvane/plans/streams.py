@@ -15,7 +15,7 @@ from logvane.plans import sql_parts as q
 from logvane.plans.common import UNKNOWN_PROVINCE, parse_service
 from logvane.session import work_path
 from logvane.sources.tables import read_table, stream_table
-from logvane.streaming import jobs, sinks
+from logvane.streaming import jobs
 
 
 def _dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
