@@ -418,3 +418,80 @@ def session_gap_survival(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(
         [([float(v) for v in model.coefficients], float(model.intercept), float(model.scale), n, n_cens)],
         "coefficients array<double>, intercept double, scale double, n bigint, n_censored bigint")
+
+
+# ----------------------------------------------------------------------------- more classifiers and regressors
+
+def text_quality_classifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Decision tree, boosted trees and naive Bayes on hashed term counts of labelled documents.
+
+    70/30 seeded split by doc_id; reports held-out accuracy and area under ROC.
+    Term counts are non-negative, as naive Bayes needs.
+    """
+    from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, NaiveBayes
+
+    docs = read_table(spark, root, "documents", "doc_id", "text").where(F.col("text").isNotNull())
+    labels = read_table(spark, root, "labels", "doc_id", "quality").where(F.col("quality").isNotNull())
+    data = docs.join(labels, "doc_id").withColumn("label", F.col("quality").cast("double"))
+    feats = Pipeline(stages=[Tokenizer(inputCol="text", outputCol="words"),
+                             HashingTF(inputCol="words", outputCol="features", numFeatures=1000)]).fit(data)
+    split = split_random(feats.transform(data), 0.7, SEED, ["doc_id"]).cache()
+    tr, te = split.where(F.col("set") == "train"), split.where(F.col("set") == "test")
+    acc = MulticlassClassificationEvaluator(metricName="accuracy")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", metricName="areaUnderROC")
+    rows = []
+    for name, est in [("decision_tree", DecisionTreeClassifier(maxDepth=5, seed=SEED)),
+                      ("gbt", GBTClassifier(maxIter=10, maxDepth=3, seed=SEED)),
+                      ("naive_bayes", NaiveBayes(modelType="multinomial"))]:
+        pred = est.fit(tr).transform(te)
+        rows.append((name, acc.evaluate(pred), auc.evaluate(pred)))
+    n_test = te.count()
+    split.unpersist()
+    return spark.createDataFrame([(m, a, u, n_test) for m, a, u in rows],
+                                 "model string, accuracy double, auc double, n_test bigint")
+
+
+def rating_linear_models(spark: SparkSession, root: str) -> DataFrame:
+    """Linear regression, a Gaussian GLM, isotonic regression and a train-validation search
+    on user and series mean ratings (means from the training split only); test RMSE each."""
+    from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression, LinearRegression
+    from pyspark.ml.tuning import TrainValidationSplit
+
+    ratings = read_table(spark, root, "ratings", "rating_id", "uid", "series_id", "rating") \
+        .where(F.col("rating").isNotNull())
+    split = split_random(ratings, 0.7, SEED, ["rating_id"])
+    train = split.where(F.col("set") == "train")
+    user_mean = train.groupBy("uid").agg(F.avg("rating").alias("user_mean"))
+    series_mean = train.groupBy("series_id").agg(F.avg("rating").alias("series_mean"))
+    global_mean = train.agg(F.avg("rating")).first()[0]
+    feats = (split.join(user_mean, "uid", "left").join(series_mean, "series_id", "left")
+             .fillna({"user_mean": global_mean, "series_mean": global_mean})
+             .withColumn("label", F.col("rating").cast("double")))
+    data = VectorAssembler(inputCols=["user_mean", "series_mean"], outputCol="features").transform(feats).cache()
+    tr, te = data.where(F.col("set") == "train"), data.where(F.col("set") == "test")
+    lr = LinearRegression(regParam=0.1, elasticNetParam=0.0)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.1, 0.5]).addGrid(lr.elasticNetParam, [0.0, 0.5]) \
+        .addGrid(lr.fitIntercept, [True, False]).build()
+    tvs = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.8, seed=SEED,
+                               evaluator=RegressionEvaluator(metricName="rmse"))
+    iso = IsotonicRegression(featuresCol="series_mean")
+    rows = [("linear", _rmse(lr.fit(tr).transform(te), "label")),
+            ("glm_gaussian", _rmse(GeneralizedLinearRegression(family="gaussian", link="identity", regParam=0.3)
+                                   .fit(tr).transform(te), "label")),
+            ("isotonic_series_mean", _rmse(iso.fit(tr).transform(te), "label")),
+            ("train_validation_linear", _rmse(tvs.fit(tr).transform(te), "label"))]
+    n_test = te.count()
+    data.unpersist()
+    return spark.createDataFrame([(m, r, n_test) for m, r in rows], "model string, rmse double, n_test bigint")
+
+
+def traffic_bisecting_kmeans(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Phones clustered top-down by upload and download totals; cluster and cost per phone."""
+    from pyspark.ml.clustering import BisectingKMeans
+
+    data = _phone_features(spark, root).cache()
+    model = BisectingKMeans(k=k, seed=SEED).fit(data)
+    out = model.transform(data).select("phone", F.col("prediction").alias("cluster"),
+                                       F.lit(float(model.summary.trainingCost)).alias("training_cost"))
+    data.unpersist()
+    return out
