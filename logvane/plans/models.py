@@ -61,8 +61,16 @@ def als_implicit_fit(interactions: DataFrame, max_iter: int = 20, reg: float = 0
                                        F.col("views").cast("float").alias("views")))
 
 
+def scoring_block_size(spark: SparkSession, n_users: int) -> int:
+    """Rows per factor block when scoring all users: enough blocks to use every core, at most 4096."""
+    per_core = math.ceil(n_users / max(1, 2 * spark.sparkContext.defaultParallelism))
+    return int(min(4096, max(256, per_core)))
+
+
 def recommend_top_n(model: ALSModel, n: int) -> DataFrame:
     """Top ``n`` items per user in one blocked scoring pass; seen items stay."""
+    spark = model.userFactors.sparkSession
+    model.setBlockSize(scoring_block_size(spark, model.userFactors.count()))
     recs = model.recommendForAllUsers(n)
     return recs.select(F.col("uid").cast("bigint").alias("uid"), F.posexplode("recommendations").alias("pos", "r")) \
         .select("uid", (F.col("pos") + 1).cast("int").alias("rank"),
