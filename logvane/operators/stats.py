@@ -133,3 +133,11 @@ def with_running_total(df: DataFrame, order: list[Column], value: str, name: str
     return (ordered.join(F.broadcast(offsets), "_rt_part")
             .withColumn(name, F.col("_rt_off") + F.sum(value).over(inside))
             .drop("_rt_id", "_rt_part", "_rt_off"))
+
+
+def random_normal(spark, n: int, mean: float = 1.0, sd: float = 2.0, seed: int | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """A distributed column ``value`` of ``n`` normal draws with the given mean and deviation."""
+    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
+    draw = F.randn(seed) if seed is not None else F.randn()
+    return ids.select((draw * sd + mean).alias("value"))
