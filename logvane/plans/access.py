@@ -45,11 +45,12 @@ FROM ipn LEFT JOIN ip_ranges r ON ipn.ip_num BETWEEN r.start_num AND r.end_num
 GROUP BY 1"""
 
 
-def save_visits_by_region(spark: SparkSession, root: str, url: str, table: str = "VISITS_BY_REGION") -> DataFrame:
-    """Write the province counts to a database table (replacing it) and read them back."""
+def save_visits_by_region(spark: SparkSession, root: str, url: str, table: str = "VISITS_BY_REGION",
+                          mode: str = "append") -> DataFrame:
+    """Write the province counts to a database table and read the table back."""
     from logvane.sources.jdbc import read_jdbc, write_jdbc
 
-    write_jdbc(visits_by_region(spark, root), url, table, mode="overwrite")
+    write_jdbc(visits_by_region(spark, root), url, table, mode=mode)
     return read_jdbc(spark, url, table)
 
 
@@ -444,7 +445,7 @@ def load_daily_partitions(spark: SparkSession, root: str, run_dir: str | None =
     from logvane.sources import fs
 
     run_dir = run_dir or work_path(spark, "load_daily_partitions")
-    daily_rows(spark, root).write.mode("overwrite").partitionBy("dt").parquet(f"{run_dir}/staging")
+    daily_rows(spark, root).write.mode("errorifexists").partitionBy("dt").parquet(f"{run_dir}/staging")
     table = f"access_daily_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {table} (ip STRING, url STRING, access_time TIMESTAMP, dt STRING) "
               f"USING parquet PARTITIONED BY (dt) LOCATION '{run_dir}/warehouse'")

@@ -87,10 +87,10 @@ def als_implicit_recommend(spark: SparkSession, root: str, n: int = 30, run_dir:
     run_dir = run_dir or work_path(spark, "als_implicit_recommend")
     interactions = media_detail_interactions(spark, root).cache()
     model = als_implicit_fit(interactions)
-    model.write().overwrite().save(f"{run_dir}/model")
+    model.write().save(f"{run_dir}/model")
     interactions.unpersist()
     reloaded = ALSModel.load(f"{run_dir}/model")
-    recommend_top_n(reloaded, n).write.mode("overwrite").parquet(f"{run_dir}/recommendations")
+    recommend_top_n(reloaded, n).write.mode("errorifexists").parquet(f"{run_dir}/recommendations")
     return spark.read.parquet(f"{run_dir}/recommendations")
 
 
@@ -127,7 +127,7 @@ def als_grid_search(spark: SparkSession, root: str, run_dir: str | None = None)
         rows.append((r, g, i, rmse, n_scored))
     best = min(range(len(rows)), key=lambda k: (math.inf if math.isnan(rows[k][3]) else rows[k][3],
                                                rows[k][1], rows[k][2]))
-    models[best].write().overwrite().save(f"{run_dir}/chosen_model")
+    models[best].write().save(f"{run_dir}/chosen_model")
     train.unpersist()
     test.unpersist()
     return spark.createDataFrame([(*row, k == best) for k, row in enumerate(rows)],

@@ -62,7 +62,7 @@ def short_access_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def store_interactions(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the interactions table and return it as stored."""
-    media_detail_interactions(spark, root).write.mode("overwrite").parquet(path)
+    media_detail_interactions(spark, root).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -232,7 +232,7 @@ SELECT series_id, term, tf * ln((n.n + 1.0) / (df + 1.0)) AS weight FROM tf JOIN
 
 
 def store_profiles(spark: SparkSession, root: str, path: str) -> DataFrame:
-    content_profiles(spark, root).write.mode("overwrite").parquet(path)
+    content_profiles(spark, root).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -277,7 +277,7 @@ def content_neighbors(spark: SparkSession, root: str, k: int = 99) -> DataFrame:
 
 def store_neighbors(spark: SparkSession, root: str, path: str, k: int = 99) -> DataFrame:
     """Write the neighbour table and return it as stored."""
-    content_neighbors(spark, root, k).write.mode("overwrite").parquet(path)
+    content_neighbors(spark, root, k).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

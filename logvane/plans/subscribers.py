@@ -108,7 +108,7 @@ RULES = ["name_blank", "sex_invalid", "age_missing", "age_out_of_range", "friend
 
 def quarantine_subscribers(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write failing rows with their rule to a quarantine table and return the counts."""
-    rule_failures(spark, root).write.mode("overwrite").parquet(path)
+    rule_failures(spark, root).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
 
 

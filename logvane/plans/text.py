@@ -34,10 +34,10 @@ FROM (SELECT unnest(string_split(line, ' ')) AS w FROM text_files)
 WHERE w <> '' GROUP BY w"""
 
 
-def write_word_counts(counts: DataFrame, path: str) -> None:
+def write_word_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store counts as text lines 'word,count'."""
     counts.select(F.concat_ws(",", "word", F.col("count").cast("string")).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.mode(mode).text(path)
 
 
 def distinct_word_count(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +84,9 @@ FROM t GROUP BY word"""
 
 def build_inverted_index(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the (word, file, count) table, then the index built from it."""
-    term_document_counts(spark, root).write.mode("overwrite").parquet(f"{out_dir}/term_counts")
+    term_document_counts(spark, root).write.mode("errorifexists").parquet(f"{out_dir}/term_counts")
     index = postings(spark.read.parquet(f"{out_dir}/term_counts"))
-    index.write.mode("overwrite").parquet(f"{out_dir}/index")
+    index.write.mode("errorifexists").parquet(f"{out_dir}/index")
     return spark.read.parquet(f"{out_dir}/index")
 
 

@@ -64,9 +64,9 @@ SELECT phone, CAST(CASE WHEN prefix(phone, '135') THEN 0 WHEN prefix(phone, '136
 FROM t"""
 
 
-def write_by_prefix(by_prefix: DataFrame, path: str) -> None:
+def write_by_prefix(by_prefix: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One output folder per bucket (six in all when every bucket occurs)."""
-    by_prefix.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    by_prefix.repartition("bucket").write.mode(mode).partitionBy("bucket").parquet(path)
 
 
 def largest_downloads(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -268,13 +268,16 @@ def land_text_job(stream: DataFrame, run_dir: str, folder_col: str,
     manifest = f"{run_dir}/manifest"
 
     def write(df: DataFrame, batch_id: int) -> None:
+        if sinks.complete_attempt(spark, manifest, batch_id):
+            return
         new = df.dropDuplicates(["log_id"])
         stored = sinks.read_batches(spark, manifest)
         if stored is not None:
             new = new.join(stored.where(F.col("batch_id") < batch_id).select("log_id"), "log_id", "left_anti")
         new = new.persist()
-        (new.select(folder_col, "line").repartition(folder_col).write.mode("overwrite").option("maxRecordsPerFile", max_lines_per_file)
-         .partitionBy(folder_col).text(f"{out}/batch_id={batch_id:012d}"))
+        (new.select(folder_col, "line").repartition(folder_col).write.mode("errorifexists")
+         .option("maxRecordsPerFile", max_lines_per_file)
+         .partitionBy(folder_col).text(sinks.new_attempt(out, batch_id)))
         sinks.write_batch(new.select("log_id", folder_col), manifest, batch_id)
         new.unpersist()
 

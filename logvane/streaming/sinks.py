@@ -1,11 +1,16 @@
 """Idempotent stream sinks: keyed change logs and append-once tables.
 
-Layout of a sink folder: ``<dir>/batch_id=<n>/part-*.parquet``.  A replayed
-batch overwrites exactly its own folder.
+Layout of a sink folder: ``<dir>/batch_id=<n>/attempt=<id>/part-*.parquet``.
+Each write goes to a fresh attempt folder and is complete once it holds a
+``_SUCCESS`` marker.  A replayed batch whose attempt is already complete is
+skipped (a replay carries the same rows); readers take one complete attempt
+per batch, so an attempt cut short by a lost executor or driver is ignored.
+Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +24,43 @@ def _batch_path(out_dir: str, batch_id: int) -> str:
     return f"{out_dir}/batch_id={batch_id:012d}"
 
 
+def complete_attempt(spark: SparkSession, out_dir: str, batch_id: int) -> str | None:
+    """The first complete attempt folder of a batch, or None when the batch is not stored yet."""
+    attempts = [d for d in fs.list_complete_subdirs(spark, _batch_path(out_dir, batch_id)) if d.startswith("attempt=")]
+    return f"{_batch_path(out_dir, batch_id)}/{attempts[0]}" if attempts else None
+
+
+def stored_batches(spark: SparkSession, out_dir: str) -> list[str]:
+    """One complete attempt folder per stored batch."""
+    paths = []
+    for d in fs.list_subdirs(spark, out_dir):
+        if d.startswith("batch_id="):
+            done = complete_attempt(spark, out_dir, int(d.split("=", 1)[1]))
+            if done:
+                paths.append(done)
+    return paths
+
+
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """All batch folders of a sink as one table with a batch_id column."""
-    if not fs.list_complete_subdirs(spark, out_dir):
+    """All stored batches of a sink as one table with a batch_id column."""
+    paths = stored_batches(spark, out_dir)
+    if not paths:
         return None
-    return spark.read.option("basePath", out_dir).parquet(*[
-        f"{out_dir}/{d}" for d in fs.list_complete_subdirs(spark, out_dir) if d.startswith("batch_id=")])
+    return spark.read.option("basePath", out_dir).parquet(*paths).drop("attempt")
+
+
+def new_attempt(out_dir: str, batch_id: int) -> str:
+    return f"{_batch_path(out_dir, batch_id)}/attempt={uuid.uuid4().hex}"
 
 
 def write_batch(df: DataFrame, out_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Store one batch unless a complete attempt of it is already stored."""
+    if complete_attempt(df.sparkSession, out_dir, batch_id):
+        return
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(_batch_path(out_dir, batch_id))
+    writer.parquet(new_attempt(out_dir, batch_id))
 
 
 def changelog_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
@@ -60,6 +89,8 @@ def append_once_writer(spark: SparkSession, out_dir: str, key: str,
     batches before n, so it rewrites the same rows.
     """
     def write(df: DataFrame, batch_id: int) -> None:
+        if complete_attempt(spark, out_dir, batch_id):
+            return
         new = df.dropDuplicates([key])
         stored = read_batches(spark, out_dir)
         if stored is not None:

@@ -34,14 +34,18 @@ def test_libsvm_reader(spark, scratch):
     assert list(rows[1]["features"].toArray()) == [0.5, 0.0, 2.0]
 
 
-def test_catalog_tables(spark):
+def test_catalog_tables(spark, scratch):
+    import uuid
+
+    name = f"load_{uuid.uuid4().hex[:8]}"
     df = spark.createDataFrame([(1, "a")], "id int, s string")
-    t = sinks.load_table(spark, "logvane_test_load", df)
-    sinks.load_table(spark, "logvane_test_load", df)
+    t = sinks.load_table(spark, name, df, location=f"{scratch}/{name}")
+    sinks.load_table(spark, name, df)
     assert t.count() == 2
-    sinks.load_table(spark, "logvane_test_load", df, overwrite=True)
-    assert spark.table("logvane_test_load").count() == 1
-    ctas = sinks.create_table_as(spark, "logvane_test_ctas", "SELECT id * 2 AS x FROM logvane_test_load")
+    sinks.load_table(spark, name, df, overwrite=True)
+    assert spark.table(name).count() == 1
+    ctas = sinks.create_table_as(spark, f"ctas_{uuid.uuid4().hex[:8]}", f"SELECT id * 2 AS x FROM {name}",
+                                 location=f"{scratch}/ctas")
     assert ctas.first()["x"] == 2
 
 

@@ -164,7 +164,8 @@ def test_visits_by_region_to_database(spark, small, scratch):
     write_jdbc(visits, url, "VISITS", mode="overwrite")
     back = {r["province"]: r["visits"] for r in read_jdbc(spark, url, "VISITS").collect()}
     assert back == {r["province"]: r["visits"] for r in visits.collect()}
-    saved = {r["province"]: r["visits"] for r in access.save_visits_by_region(spark, small, url).collect()}
+    saved = {r["province"]: r["visits"] for r in
+             access.save_visits_by_region(spark, small, url, table="VISITS_SAVED").collect()}
     assert saved == back
     stored = recommend.store_neighbors(spark, small, f"{scratch}/neighbors")
     assert stored.count() == recommend.content_neighbors(spark, small).count()
