@@ -66,16 +66,17 @@ def online_users_stream(records: DataFrame, delay: str = "1 minute", minutes: in
 
 
 def online_users_job(records: DataFrame, run_dir: str, delay: str = "1 minute") -> DataFrame:
-    """Write one wide row per closed window into a table keyed by window_key."""
+    """One wide row per closed window, keyed by window_key.
+
+    Append mode emits each window once, so every batch stores only its newly
+    closed windows (a keyed change log); the table view takes the latest row
+    per window_key, which also absorbs a replayed batch.
+    """
     spark = records.sparkSession
     out, ck = _out(run_dir)
-    stream = online_users_stream(records, delay)
-    sinks.run_available(stream, sinks.upsert_writer(spark, out, ["window_key"], ["window_start"]), ck,
-                        output_mode="append")
-    table = read_keyed_table(spark, out)
-    if table is None:
-        return spark.createDataFrame([], "window_start timestamp, window_key string, users bigint")
-    return table.select("window_start", "window_key", "users")
+    sinks.run_available(online_users_stream(records, delay), sinks.changelog_writer(out), ck, output_mode="append")
+    return sinks.latest_from_changelog(spark, out, ["window_key"],
+                                       "window_start timestamp, window_key string, users bigint")
 
 
 def window_dedup_stream(records: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
