@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of the jobs.
+"""SQL fragments shared by the equivalent SQL statements of the jobs.
 
 The statements restate each job in plain SQL over tables registered under
 their own names (checked with DuckDB in the tests).  Lists are 1-based

@@ -179,7 +179,7 @@ def stream_append_changelog(spark: SparkSession, root: str, url: str | None = No
     return jobs.append_jdbc_job(counts, _dir(spark, "stream_append_changelog", run_dir), url, table)
 
 
-# ----------------------------------------------------------------------------- reference statements
+# ----------------------------------------------------------------------------- equivalent SQL
 # The drained result of each stream equals a batch statement over the landed table.
 
 

@@ -1,4 +1,4 @@
-"""Comparison helpers for job results and reference statements."""
+"""Comparison helpers for job results and their equivalent SQL."""
 
 import datetime
 import decimal
