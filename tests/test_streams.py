@@ -147,3 +147,14 @@ def test_access_landing_and_routes(spark, scratch):
     assert paths == {1: "epg-a01/access.2026-03-01.log", 2: "epg-a02/x.log", 3: "nohost/"}
     ingested = streams.ingest_access_log(spark, land).collect()
     assert sorted(r["log_id"] for r in ingested) == [1, 2, 3]
+
+
+def test_online_users_stream_equals_batch_on_closed_windows(spark, data_dir):
+    from logvane.plans import service
+
+    root = os.path.join(data_dir, "sf0.001")
+    batch = {r["window_key"]: r["users"] for r in service.online_users(spark, root).collect()}
+    stream = {r["window_key"]: r["users"] for r in streams.stream_online_users(spark, root).collect()}
+    assert stream and all(batch[k] == v for k, v in stream.items())
+    # only the last window can still be open under the final watermark
+    assert set(batch) - set(stream) <= {max(batch)}
