@@ -206,12 +206,12 @@ def publish_recommendations(spark: SparkSession, root: str, n: int = 30, run_dir
 # ----------------------------------------------------------------------------- regression and classification
 
 def rating_regression_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Ratings predicted from user and series mean ratings by tree ensembles.
+    """Ratings predicted from user and series mean ratings by trees and tree ensembles.
 
     Means come from the 70% training split only; reports test RMSE of a
-    random forest, boosted trees and the train-mean baseline.
+    decision tree, a random forest, boosted trees and the train-mean baseline.
     """
-    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+    from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
     ratings = read_table(spark, root, "ratings", "rating_id", "uid", "series_id", "rating") \
         .where(F.col("rating").isNotNull())
@@ -226,7 +226,8 @@ def rating_regression_forest(spark: SparkSession, root: str) -> DataFrame:
     data = VectorAssembler(inputCols=["user_mean", "series_mean"], outputCol="features").transform(feats).cache()
     tr, te = data.where(F.col("set") == "train"), data.where(F.col("set") == "test")
     out = []
-    for name, est in [("random_forest", RandomForestRegressor(numTrees=20, maxDepth=5, seed=SEED)),
+    for name, est in [("decision_tree", DecisionTreeRegressor(maxDepth=5, seed=SEED)),
+                      ("random_forest", RandomForestRegressor(numTrees=20, maxDepth=5, seed=SEED)),
                       ("gbt", GBTRegressor(maxIter=10, maxDepth=5, seed=SEED))]:
         out.append((name, _rmse(est.fit(tr).transform(te), "label")))
     out.append(("train_mean", _rmse(te.withColumn("prediction", F.lit(global_mean)), "label")))

@@ -38,6 +38,11 @@ def test_chi_square_reports(spark, small):
     assert r["statistic"] == pytest.approx(stat) and r["dof"] == dof and 0 <= r["p_value"] <= 1
     ind = applogs.os_network_independence(spark, small).first()
     assert ind["statistic"] >= 0 and 0 <= ind["p_value"] <= 1
+    per_field = {r["field"]: r for r in applogs.app_route_feature_tests(spark, small).collect()}
+    assert per_field["net_type"]["statistic"] == pytest.approx(ind["statistic"])
+    assert per_field["net_type"]["dof"] == ind["dof"]
+    assert per_field["net_type"]["p_value"] == pytest.approx(ind["p_value"], abs=1e-9)
+    assert sum(r["selected"] for r in per_field.values()) == 2
 
 
 def test_quantile_bins_are_balanced_and_monotone(spark, data_dir):
@@ -101,7 +106,8 @@ def test_grid_search_picks_one(spark, small, scratch):
 
 def test_model_reports_run(spark, small):
     forest = {r["model"]: r["rmse"] for r in models.rating_regression_forest(spark, small).collect()}
-    assert set(forest) == {"random_forest", "gbt", "train_mean"} and all(v >= 0 for v in forest.values())
+    assert set(forest) == {"decision_tree", "random_forest", "gbt", "train_mean"}
+    assert all(v >= 0 for v in forest.values())
     km = models.traffic_kmeans(spark, small).collect()
     assert {r["cluster"] for r in km} <= {0, 1}
     gm = models.traffic_gaussian_mixture(spark, small).collect()
