@@ -308,3 +308,20 @@ def append_jdbc_job(counts: DataFrame, run_dir: str, url: str, table: str) -> Da
 
     sinks.run_available(counts, write, ck, output_mode="update")
     return spark.read.jdbc(url, table)
+
+
+def csv_totals_stream(spark, path: str, schema: str, key: str, value: str, header: bool = False) -> DataFrame:
+    """Running sum of ``value`` per ``key`` over CSV files arriving in ``path`` (update mode)."""
+    rows = spark.readStream.schema(schema).option("header", header).csv(path)
+    return rows.groupBy(key).agg(F.sum(value).alias("total"))
+
+
+def csv_totals_job(spark, path: str, schema: str, key: str, value: str, run_dir: str,
+                   processing_time: str | None = None) -> DataFrame:
+    """Drain the CSV totals into a keyed change log (every second with ``processing_time='1 second'``)."""
+    out, ck = _out(run_dir)
+    stream = csv_totals_stream(spark, path, schema, key, value)
+    sinks.run_available(stream, sinks.changelog_writer(out), ck, output_mode="update",
+                        processing_time=processing_time)
+    value_type = stream.schema["total"].dataType.simpleString()
+    return sinks.latest_from_changelog(spark, out, [key], f"{key} string, total {value_type}")

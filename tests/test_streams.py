@@ -158,3 +158,19 @@ def test_online_users_stream_equals_batch_on_closed_windows(spark, data_dir):
     assert stream and all(batch[k] == v for k, v in stream.items())
     # only the last window can still be open under the final watermark
     assert set(batch) - set(stream) <= {max(batch)}
+
+
+def test_csv_totals_resume(spark, scratch):
+    land = f"{scratch}/csv"
+    os.makedirs(land)
+    with open(f"{land}/a.csv", "w") as fh:
+        fh.write("x,1.5\ny,2\nx,1\n")
+    schema = "name string, num double"
+    first = {r["name"]: r["total"] for r in jobs.csv_totals_job(spark, land, schema, "name", "num",
+                                                                   f"{scratch}/run").collect()}
+    assert first == {"x": 2.5, "y": 2.0}
+    with open(f"{land}/b.csv", "w") as fh:
+        fh.write("y,3\nz,0.5\n")
+    second = {r["name"]: r["total"] for r in jobs.csv_totals_job(spark, land, schema, "name", "num",
+                                                                    f"{scratch}/run").collect()}
+    assert second == {"x": 2.5, "y": 5.0, "z": 0.5}
