@@ -26,7 +26,7 @@ def ingest_access_log(spark: SparkSession, root: str, run_dir: str | None = None
     """Landed access lines, stored once per log_id in arrival order."""
     s = stream_table(spark, root, "access_log")
     return jobs.ingest_once(s, _dir(spark, "ingest_access_log", run_dir), "log_id",
-                            ["log_id", "source_file", "received_at", "line"])
+                            ["log_id", "source_file", "received_at", "line"], time_col="received_at")
 
 
 def ingest_service_log(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:

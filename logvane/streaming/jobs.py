@@ -29,12 +29,16 @@ def _out(run_dir: str) -> tuple[str, str]:
 # ----------------------------------------------------------------------------- ingestion
 
 def ingest_once(stream: DataFrame, run_dir: str, key: str, columns: list[str],
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Append each ``key`` once to the sink, whatever the redeliveries."""
+                partition_by: list[str] | None = None, time_col: str | None = None) -> DataFrame:
+    """Append each ``key`` once to the sink, whatever the redeliveries.
+
+    ``time_col`` names a column equal on all copies of a key (a landing
+    time); the duplicate check then reads only the days a batch touches.
+    """
     spark = stream.sparkSession
     out, ck = _out(run_dir)
-    sinks.run_available(stream.select(*columns), sinks.append_once_writer(spark, out, key, partition_by), ck,
-                        output_mode="append")
+    sinks.run_available(stream.select(*columns),
+                        sinks.append_once_writer(spark, out, key, partition_by, time_col), ck, output_mode="append")
     stored = sinks.read_batches(spark, out)
     return stored.select(*columns) if stored is not None else spark.createDataFrame([], stream.select(*columns).schema)
 

@@ -174,3 +174,26 @@ def test_csv_totals_resume(spark, scratch):
     second = {r["name"]: r["total"] for r in jobs.csv_totals_job(spark, land, schema, "name", "num",
                                                                     f"{scratch}/run").collect()}
     assert second == {"x": 2.5, "y": 5.0, "z": 0.5}
+
+
+def test_ingest_checks_only_touched_days(spark, scratch):
+    land = f"{scratch}/land"
+    t1 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
+    t2 = dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
+
+    def lines(ids, times):
+        # made-up landed lines
+        return pa.table({"log_id": pa.array(ids, pa.int64()), "source_file": ["h/a.log"] * len(ids),
+                         "received_at": pa.array(times, pa.timestamp("us", tz="UTC")),
+                         "line": [f"line {i}" for i in ids]})
+
+    _land(land, "access_log_1", lines([1, 2, 2], [t1, t1, t1]))
+    run = f"{scratch}/run"
+    assert sorted(r["log_id"] for r in streams.ingest_access_log(spark, land, run).collect()) == [1, 2]
+    # a redelivered copy of log 1 and a new log on the next day
+    _land(land, "access_log_2", lines([1, 3], [t1, t2]))
+    got = streams.ingest_access_log(spark, land, run).collect()
+    assert sorted(r["log_id"] for r in got) == [1, 2, 3]
+    batch_dir = f"{run}/out/batch_id=000000000001"
+    attempt = os.listdir(batch_dir)[0]
+    assert any(d.startswith("_day=") for d in os.listdir(f"{batch_dir}/{attempt}"))
