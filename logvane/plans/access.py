@@ -117,9 +117,12 @@ SELECT log_id, host, split_part(host, '.', 1) AS site, {q.page('u')} AS page,
 FROM h"""
 
 
-def daily_page_report(spark: SparkSession, root: str, after: str = "2026-03-20") -> DataFrame:
-    """Visits and greatest client IP per day and URL, for days after ``after``."""
+def daily_page_report(spark: SparkSession, root: str, after: str = "2026-03-20",
+                      url: str | None = None) -> DataFrame:
+    """Visits and greatest client IP per day and URL, for days after ``after`` (one URL if given)."""
     req = access_requests(spark, root)
+    if url is not None:
+        req = req.where(F.col("url") == url)
     day = F.to_date(F.col("time"))
     return (req.where(day > F.lit(dt.date.fromisoformat(after)))
             .groupBy(day.alias("day"), "url")
@@ -181,13 +184,16 @@ c AS (SELECT page, count(*) AS visits FROM p WHERE page <> '' GROUP BY page)
 SELECT row_number() OVER (ORDER BY visits DESC, page) AS position, page, visits FROM c"""
 
 
-def top_pages_per_site(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    """The ``n`` most visited pages of each site (first host label).
+def top_pages_per_site(spark: SparkSession, root: str, n: int = 3, sites: list[str] | None = None) -> DataFrame:
+    """The ``n`` most visited pages of each site (first host label), or of the given ``sites``.
 
     Counts are aggregated first, then a per-site row_number with a limit
     that Spark trims map-side (WindowGroupLimit); sites are few and skewed.
     """
-    counts = _page_counts(spark, root).groupBy("site", "page").agg(F.count(F.lit(1)).alias("visits"))
+    pages = _page_counts(spark, root)
+    if sites is not None:
+        pages = pages.where(F.col("site").isin(sites))
+    counts = pages.groupBy("site", "page").agg(F.count(F.lit(1)).alias("visits"))
     top = top_n_per_group(counts, ["site"], [F.desc("visits"), F.asc("page")], n)
     return top.select("site", "rank", "page", "visits")
 

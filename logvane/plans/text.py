@@ -40,6 +40,22 @@ def write_word_counts(counts: DataFrame, path: str, mode: str = "errorifexists")
         .write.mode(mode).text(path)
 
 
+def salted_word_count(spark: SparkSession, root: str, salts: int = 16) -> DataFrame:
+    """Word counts in two steps, (word, salt) then word, for texts where one word dominates.
+
+    The salt is a hash of the line id and the word's position in the line,
+    so a very frequent word is counted by many tasks before the final sum.
+    """
+    from logvane.operators.skew import salted_count
+
+    lines = read_table(spark, root, "text_files", "line_id", "line")
+    tokens = lines.select("line_id", F.posexplode(words_on_single_space(F.col("line"))).alias("pos", "word"))
+    return salted_count(tokens, "word", ["line_id", "pos"], salts=salts, name="count")
+
+
+SALTED_WORD_COUNT_SQL = WORD_COUNT_SQL
+
+
 def distinct_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Exact number of different words."""
     return words(spark, root).select("word").distinct().agg(F.count(F.lit(1)).alias("distinct_words"))

@@ -41,18 +41,20 @@ SELECT phone, CAST(sum(up_bytes) AS BIGINT) AS up_bytes, CAST(sum(down_bytes) AS
 FROM flow GROUP BY phone"""
 
 
-def prefix_bucket(phone):
+def prefix_bucket(phone, prefixes: list[str] = PHONE_PREFIXES):
+    """Index of the phone's prefix in ``prefixes``; every other phone gets len(prefixes)."""
     expr = None
-    for i, p in enumerate(PHONE_PREFIXES):
+    for i, p in enumerate(prefixes):
         cond = phone.startswith(p)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr.otherwise(F.lit(len(PHONE_PREFIXES)))
+    return expr.otherwise(F.lit(len(prefixes)))
 
 
-def traffic_by_prefix(spark: SparkSession, root: str) -> DataFrame:
+def traffic_by_prefix(spark: SparkSession, root: str, prefixes: list[str] = PHONE_PREFIXES) -> DataFrame:
     """Per-phone totals with the output bucket of the phone's prefix."""
     t = traffic_totals(spark, root)
-    return t.select("phone", prefix_bucket(F.col("phone")).alias("bucket"), "up_bytes", "down_bytes", "total_bytes")
+    return t.select("phone", prefix_bucket(F.col("phone"), prefixes).alias("bucket"), "up_bytes", "down_bytes",
+                    "total_bytes")
 
 
 TRAFFIC_BY_PREFIX_SQL = f"""

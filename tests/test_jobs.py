@@ -175,3 +175,17 @@ def test_visits_by_region_to_database(spark, small, scratch):
     assert saved == back
     stored = recommend.store_neighbors(spark, small, f"{scratch}/neighbors")
     assert stored.count() == recommend.content_neighbors(spark, small).count()
+
+
+def test_job_parameters(spark, small):
+    from logvane.plans import service
+
+    sites = {r["site"] for r in access.top_pages_per_site(spark, small, sites=["vod"]).collect()}
+    assert sites <= {"vod"}
+    some_url = access.daily_page_report(spark, small).first()["url"]
+    one = access.daily_page_report(spark, small, url=some_url).collect()
+    assert one and {r["url"] for r in one} == {some_url}
+    buckets = {r["bucket"] for r in traffic.traffic_by_prefix(spark, small, prefixes=["13"]).collect()}
+    assert buckets <= {0, 1}
+    wide = service.online_users(spark, small, minutes=60).collect()
+    assert all(r["window_key"].endswith("00") for r in wide)
