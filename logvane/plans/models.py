@@ -67,11 +67,17 @@ def scoring_block_size(spark: SparkSession, n_users: int) -> int:
     return int(min(4096, max(256, per_core)))
 
 
-def recommend_top_n(model: ALSModel, n: int) -> DataFrame:
-    """Top ``n`` items per user in one blocked scoring pass; seen items stay."""
+def recommend_top_n(model: ALSModel, n: int, users: DataFrame | None = None) -> DataFrame:
+    """Top ``n`` items per user (all users, or those in ``users.uid``) in one blocked scoring pass.
+
+    Items a user has already seen are not removed.
+    """
     spark = model.userFactors.sparkSession
     model.setBlockSize(scoring_block_size(spark, model.userFactors.count()))
-    recs = model.recommendForAllUsers(n)
+    if users is None:
+        recs = model.recommendForAllUsers(n)
+    else:
+        recs = model.recommendForUserSubset(users.select(F.col("uid").cast("int").alias("uid")).distinct(), n)
     return recs.select(F.col("uid").cast("bigint").alias("uid"), F.posexplode("recommendations").alias("pos", "r")) \
         .select("uid", (F.col("pos") + 1).cast("int").alias("rank"),
                 F.col("r.series_id").cast("bigint").alias("series_id"), F.col("r.rating").cast("double").alias("score"))

@@ -189,3 +189,12 @@ def test_job_parameters(spark, small):
     assert buckets <= {0, 1}
     wide = service.online_users(spark, small, minutes=60).collect()
     assert all(r["window_key"].endswith("00") for r in wide)
+
+
+def test_recommend_for_a_user_subset(spark, small, scratch):
+    models.als_implicit_recommend(spark, small, run_dir=scratch)
+    model = ALSModel.load(f"{scratch}/model")
+    users = spark.createDataFrame([(1,), (7,)], "uid long")
+    some = models.recommend_top_n(model, 2, users).collect()
+    known = {r["uid"] for r in model.userFactors.collect()} & {1, 7}
+    assert {r["uid"] for r in some} == known and all(r["rank"] in (1, 2) for r in some)
