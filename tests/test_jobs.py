@@ -196,5 +196,5 @@ def test_recommend_for_a_user_subset(spark, small, scratch):
     model = ALSModel.load(f"{scratch}/model")
     users = spark.createDataFrame([(1,), (7,)], "uid long")
     some = models.recommend_top_n(model, 2, users).collect()
-    known = {r["uid"] for r in model.userFactors.collect()} & {1, 7}
+    known = {r["id"] for r in model.userFactors.collect()} & {1, 7}
     assert {r["uid"] for r in some} == known and all(r["rank"] in (1, 2) for r in some)
