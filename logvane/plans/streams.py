@@ -146,12 +146,16 @@ def stream_clean_body(spark: SparkSession, root: str, run_dir: str | None = None
 
 
 def stream_land_by_time(spark: SparkSession, root: str, run_dir: str | None = None,
-                        max_lines_per_file: int = 1_000_000) -> DataFrame:
-    """Lines landed as text in 'yyyy-MM-dd/HHmm' folders of landing time (10-minute rounding)."""
+                        max_lines_per_file: int = 1_000_000, max_bytes_per_file: int = 512_000) -> DataFrame:
+    """Lines landed as text in 'yyyy-MM-dd/HHmm' folders of landing time (10-minute rounding).
+
+    Files roll at ``max_bytes_per_file`` bytes or ``max_lines_per_file`` lines,
+    and per trigger when run on a timer.
+    """
     d = _dir(spark, "stream_land_by_time", run_dir)
     s = stream_table(spark, root, "access_log").select(
         "log_id", "line", jobs.landing_folder(F.col("received_at")).alias("folder"))
-    return jobs.land_text_job(s, d, "folder", max_lines_per_file).select("log_id", "folder")
+    return jobs.land_text_job(s, d, "folder", max_lines_per_file, max_bytes_per_file).select("log_id", "folder")
 
 
 def stream_land_by_header(spark: SparkSession, root: str, run_dir: str | None = None,

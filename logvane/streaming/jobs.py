@@ -260,13 +260,20 @@ def source_headers(source_file):
                         F.lit("fileName"), F.regexp_extract(source_file, r"(?s)^[^/]*/(.*)$", 1))
 
 
-def land_text_job(stream: DataFrame, run_dir: str, folder_col: str,
-                  max_lines_per_file: int = 1_000_000, processing_time: str | None = None) -> DataFrame:
+def lines_per_file(longest_line_bytes: int, max_lines: int, max_bytes: int) -> int:
+    """Lines per file so that no file exceeds ``max_bytes`` (each line ends with a newline)."""
+    return max(1, min(max_lines, max_bytes // max(1, longest_line_bytes + 1)))
+
+
+def land_text_job(stream: DataFrame, run_dir: str, folder_col: str, max_lines_per_file: int = 1_000_000,
+                  max_bytes_per_file: int = 512_000, processing_time: str | None = None) -> DataFrame:
     """Land each log_id's line once as text under its folder; return (log_id, folder) landed.
 
-    Files roll by line count (``max_lines_per_file``) and by age (one set of
-    files per trigger, e.g. ``processing_time='60 seconds'``).  Spark file
-    writers cannot roll by bytes.
+    Files roll by age (one set of files per trigger, e.g.
+    ``processing_time='60 seconds'``), by line count and by size: Spark
+    writers split files by record count, so each batch caps the lines per
+    file at what the batch's longest line allows under ``max_bytes_per_file``.
+    No file exceeds either limit; files can be smaller than the byte limit.
     """
     spark = stream.sparkSession
     out, ck = _out(run_dir)
@@ -280,8 +287,10 @@ def land_text_job(stream: DataFrame, run_dir: str, folder_col: str,
         if stored is not None:
             new = new.join(stored.where(F.col("batch_id") < batch_id).select("log_id"), "log_id", "left_anti")
         new = new.persist()
+        longest = new.agg(F.max(F.octet_length("line"))).first()[0] or 0
+        per_file = lines_per_file(longest, max_lines_per_file, max_bytes_per_file)
         (new.select(folder_col, "line").repartition(folder_col).write.mode("errorifexists")
-         .option("maxRecordsPerFile", max_lines_per_file)
+         .option("maxRecordsPerFile", per_file)
          .partitionBy(folder_col).text(sinks.new_attempt(out, batch_id)))
         sinks.write_batch(new.select("log_id", folder_col), manifest, batch_id)
         new.unpersist()

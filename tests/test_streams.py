@@ -197,3 +197,22 @@ def test_ingest_checks_only_touched_days(spark, scratch):
     batch_dir = f"{run}/out/batch_id=000000000001"
     attempt = os.listdir(batch_dir)[0]
     assert any(d.startswith("_day=") for d in os.listdir(f"{batch_dir}/{attempt}"))
+
+
+def test_landed_files_respect_the_byte_limit(spark, scratch):
+    land = f"{scratch}/land"
+    t = dt.datetime(2026, 3, 1, 10, 0, tzinfo=UTC)
+    n = 60
+    # made-up lines of varying length, all in one ten-minute folder
+    table = pa.table({"log_id": pa.array(range(n), pa.int64()), "source_file": ["h/a.log"] * n,
+                      "received_at": pa.array([t] * n, pa.timestamp("us", tz="UTC")),
+                      "line": ["x" * (10 + 7 * (i % 9)) for i in range(n)]})
+    _land(land, "access_log", table)
+    run = f"{scratch}/run"
+    jobs_out = streams.stream_land_by_time(spark, land, run, max_bytes_per_file=300)
+    assert jobs_out.count() == n
+    sizes = []
+    for dirpath, _, files in os.walk(f"{run}/out"):
+        sizes += [os.path.getsize(os.path.join(dirpath, f)) for f in files if f.startswith("part-")]
+    assert len(sizes) > 1 and max(sizes) <= 300
+    assert sum(sizes) == sum(len(x) + 1 for x in table.column("line").to_pylist())
