@@ -294,9 +294,9 @@ def _channel_lines(spark: SparkSession, root: str) -> DataFrame:
 def province_channel_grid(spark: SparkSession, root: str) -> DataFrame:
     """Visits for every (province, channel) pair, 0 for pairs without visits.
 
-    Visits are counted per pair first.  The grid is then a pivot of the
-    counts on channel (channels are a short list of host labels) with one
-    row per province of ip_ranges plus '未知', unpivoted back to long form.
+    Visits are counted per pair first.  The province list comes from the
+    fixed-size ip_ranges table (plus '未知') and is small enough to expand
+    each seen channel over it; channels stay distributed.
     """
     from logvane.functions.ip import ipv4_to_num
 
@@ -304,17 +304,12 @@ def province_channel_grid(spark: SparkSession, root: str) -> DataFrame:
     located = locate(lines, spark, root, "ip_num", ["province"])
     counts = (located.groupBy(province_or_unknown(F.col("province")).alias("province"), "channel")
               .agg(F.count(F.lit(1)).alias("visits")))
-    channels = [r["channel"] for r in counts.select("channel").distinct().orderBy("channel").collect()]
-    provinces = (read_table(spark, root, "ip_ranges", "province")
-                 .union(spark.range(1).select(F.lit(UNKNOWN_PROVINCE).alias("province")))
-                 .distinct())
-    wide = counts.groupBy("province").pivot("channel", channels).agg(F.first("visits"))
-    grid = provinces.join(wide, "province", "left")
-    if not channels:
-        return grid.select("province", F.lit(None).cast("string").alias("channel"),
-                           F.lit(0).cast("bigint").alias("visits")).where(F.lit(False))
-    long = grid.unpivot("province", channels, "channel", "visits")
-    return long.select("province", "channel", F.coalesce(F.col("visits"), F.lit(0)).cast("bigint").alias("visits"))
+    names = read_table(spark, root, "ip_ranges", "province").distinct().collect()
+    provinces = sorted({r["province"] for r in names} | {UNKNOWN_PROVINCE})
+    grid = (counts.select("channel").distinct()
+            .select(F.explode(F.array(*[F.lit(p) for p in provinces])).alias("province"), "channel"))
+    return (grid.join(counts, ["province", "channel"], "left")
+            .select("province", "channel", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits")))
 
 
 PROVINCE_CHANNEL_GRID_SQL = f"""
