@@ -344,11 +344,18 @@ FROM o, e"""
 # ----------------------------------------------------------------------------- samples
 
 def sample_access_lines(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
-    """Exactly ``n`` distinct access lines drawn without replacement, by seed."""
+    """Exactly ``n`` distinct access lines drawn without replacement, by seed.
+
+    The draw runs over distinct log_ids only (a bounded top-n of seeded
+    hashes); the chosen lines are then fetched with a semi join against the
+    ``n`` chosen ids, so whole lines are never shuffled for the draw.
+    """
     from logvane.operators.sampling import sample_exact
 
-    logs = distinct_logs(read_table(spark, root, "access_log", "log_id", "line"))
-    return sample_exact(logs, n, seed, ["log_id"])
+    logs = read_table(spark, root, "access_log", "log_id", "line")
+    chosen = sample_exact(logs.select("log_id").distinct(), n, seed, ["log_id"])
+    picked = logs.join(F.broadcast(chosen), "log_id", "left_semi")
+    return distinct_logs(picked)
 
 
 CHANNEL_FRACTIONS = {"vod": 0.1, "live": 0.2}
