@@ -21,7 +21,7 @@ from logvane.operators.skew import salted_count
 from logvane.plans import sql_parts as q
 from logvane.plans.common import (UNKNOWN_PROVINCE, access_fields, access_requests, channel_of,
                                   client_ipv4, detail_requests, distinct_logs, locate,
-                                  province_or_unknown)
+                                  province_or_unknown, request_columns)
 from logvane.sources.tables import read_table
 
 
@@ -103,10 +103,12 @@ FROM e"""
 
 def parse_request_urls(spark: SparkSession, root: str) -> DataFrame:
     """Host, site, page and content id of every requested URL."""
-    req = access_requests(spark, root)
-    url = F.col("url")
-    return req.select("log_id", url_host(url).alias("host"), url_site(url).alias("site"),
-                      url_page(url).alias("page"), url_param(url, "contentid").alias("content_id"))
+    return request_columns(spark, root, {
+        "host": lambda f: url_host(field(f, 4)),
+        "site": lambda f: url_site(field(f, 4)),
+        "page": lambda f: url_page(field(f, 4)),
+        "content_id": lambda f: url_param(field(f, 4), "contentid"),
+    })
 
 
 PARSE_REQUEST_URLS_SQL = f"""
@@ -139,7 +141,8 @@ GROUP BY 1, 2"""
 
 
 def _url_counts(spark: SparkSession, root: str) -> DataFrame:
-    return access_requests(spark, root).groupBy("url").agg(F.count(F.lit(1)).alias("requests"))
+    urls = request_columns(spark, root, {"url": lambda f: field(f, 4)})
+    return urls.groupBy("url").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def url_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -164,10 +167,9 @@ TOP_URLS_SQL = URL_RANKING_SQL + "\nORDER BY position LIMIT 5"
 
 
 def _page_counts(spark: SparkSession, root: str) -> DataFrame:
-    req = access_requests(spark, root)
-    url = F.col("url")
-    pages = req.select(url_site(url).alias("site"), url_page(url).alias("page")).where(F.col("page") != "")
-    return pages
+    pages = request_columns(spark, root, {"site": lambda f: url_site(field(f, 4)),
+                                          "page": lambda f: url_page(field(f, 4))})
+    return pages.where(F.col("page") != "").select("site", "page")
 
 
 def page_popularity(spark: SparkSession, root: str) -> DataFrame:
@@ -238,8 +240,7 @@ FROM d GROUP BY "user\""""
 def top_series_rank_per_channel(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Most viewed content ids per channel by rank with gaps; ties at the cut stay."""
     det = detail_requests(spark, root).where(F.col("content_id") != "")
-    counts = (det.select(channel_of(F.col("url")).alias("channel"), "content_id")
-              .groupBy("channel", "content_id").agg(F.count(F.lit(1)).alias("views")))
+    counts = det.groupBy("channel", "content_id").agg(F.count(F.lit(1)).alias("views"))
     top = top_n_per_group(counts, ["channel"], [F.desc("views")], n, method="rank")
     return top.select("channel", "content_id", "views", "rank")
 
@@ -287,8 +288,9 @@ FROM acc WHERE len(string_split(line, '|')) >= 3 GROUP BY 1"""
 # ----------------------------------------------------------------------------- provinces x channels
 
 def _channel_lines(spark: SparkSession, root: str) -> DataFrame:
-    req = access_requests(spark, root)
-    return req.select("log_id", "ip", channel_of(F.col("url")).alias("channel")).where(F.col("channel") != "")
+    lines = request_columns(spark, root, {"ip": lambda f: F.trim(field(f, 1)),
+                                          "channel": lambda f: channel_of(field(f, 4))})
+    return lines.where(F.col("channel") != "")
 
 
 def province_channel_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +366,7 @@ OTHER_CHANNEL_FRACTION = 0.5
 
 def _detail_channel_lines(spark: SparkSession, root: str) -> DataFrame:
     det = detail_requests(spark, root)
-    return det.select("log_id", channel_of(F.col("url")).alias("channel")).where(F.col("channel") != "")
+    return det.select("log_id", "channel").where(F.col("channel") != "")
 
 
 def sample_by_channel(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

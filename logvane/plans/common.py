@@ -34,22 +34,32 @@ def distinct_logs(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def request_columns(spark: SparkSession, root: str, columns: dict, where=None) -> DataFrame:
+    """Distinct access lines with at least 5 fields (one trailing '|' ignored), as derived columns.
+
+    ``columns`` maps output names to functions of the field array; ``where``
+    is an optional function of the field array that keeps lines.  Only
+    log_id and the derived columns reach the de-duplication shuffle.
+    """
+    logs = read_table(spark, root, "access_log", "log_id", "line")
+    f = access_fields(F.col("line"))
+    rows = logs.where(F.size(f) >= 5)
+    if where is not None:
+        rows = rows.where(where(f))
+    return distinct_logs(rows.select("log_id", *[fn(f).alias(name) for name, fn in columns.items()]))
+
+
 def access_requests(spark: SparkSession, root: str) -> DataFrame:
     """Distinct access lines with at least 5 fields (one trailing '|' ignored).
 
     Columns: log_id, time (parsed, UTC, may be NULL), ip (trimmed), user, url.
     """
-    logs = read_table(spark, root, "access_log", "log_id", "line")
-    f = access_fields(F.col("line"))
-    parsed = logs.select(
-        "log_id",
-        F.size(f).alias("_n"),
-        parse_log_time(F.trim(field(f, 0))).alias("time"),
-        F.trim(field(f, 1)).alias("ip"),
-        field(f, 2).alias("user"),
-        field(f, 4).alias("url"),
-    ).where(F.col("_n") >= 5).drop("_n")
-    return distinct_logs(parsed)
+    return request_columns(spark, root, {
+        "time": lambda f: parse_log_time(F.trim(field(f, 0))),
+        "ip": lambda f: F.trim(field(f, 1)),
+        "user": lambda f: field(f, 2),
+        "url": lambda f: field(f, 4),
+    })
 
 
 def channel_of(url: Column) -> Column:
@@ -58,14 +68,17 @@ def channel_of(url: Column) -> Column:
 
 
 def detail_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct media-detail requests with user, time, channel and content id.
+    """Distinct media-detail requests with time, user, content id and channel.
 
     content_id is the first 'contentid' query value, '' when absent or empty.
+    The URL itself is not carried past the parse.
     """
-    req = access_requests(spark, root)
-    return (req.where(F.col("url").contains(DETAIL_PATH))
-            .select("log_id", "time", "user", "url",
-                    F.coalesce(url_param(F.col("url"), "contentid"), F.lit("")).alias("content_id")))
+    return request_columns(spark, root, {
+        "time": lambda f: parse_log_time(F.trim(field(f, 0))),
+        "user": lambda f: field(f, 2),
+        "content_id": lambda f: F.coalesce(url_param(field(f, 4), "contentid"), F.lit("")),
+        "channel": lambda f: channel_of(field(f, 4)),
+    }, where=lambda f: field(f, 4).contains(DETAIL_PATH))
 
 
 def client_ipv4(spark: SparkSession, root: str) -> DataFrame:
