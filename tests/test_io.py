@@ -83,3 +83,10 @@ def test_sample_with_replacement_and_normals(spark):
     vals = random_normal(spark, 20000, mean=1.0, sd=2.0, seed=5).agg(F.avg("value"), F.stddev("value")).first()
     assert vals[0] == pytest.approx(1.0, abs=4 * 2 / math.sqrt(20000))
     assert vals[1] == pytest.approx(2.0, rel=0.05)
+
+
+def test_command_line_runs_a_job(spark, scratch, data_dir):
+    from logvane.__main__ import main
+
+    main(["text.word_count", os.path.join(data_dir, "sf0.001"), f"{scratch}/wc"])
+    assert spark.read.parquet(f"{scratch}/wc").count() > 0
