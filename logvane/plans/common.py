@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvane.functions.fields import field, field_from_end, split_fields
+from logvane.functions.fields import field, field_from_end, is_whole_number, split_fields
 from logvane.functions.ip import ipv4_to_num
 from logvane.functions.times import parse_log_time, parse_millis_time
 from logvane.functions.urls import url_host, url_param
@@ -178,7 +178,7 @@ def flow_records(df: DataFrame) -> DataFrame:
     down = field_from_end(f, 2)
     return (df.select("record_id", F.size(f).alias("_n"), field(f, 1).alias("phone"),
                       up.alias("_up"), down.alias("_down"))
-            .where((F.col("_n") >= 4) & F.col("_up").rlike(r"^[0-9]+$") & F.col("_down").rlike(r"^[0-9]+$"))
+            .where((F.col("_n") >= 4) & is_whole_number(F.col("_up")) & is_whole_number(F.col("_down")))
             .select("record_id", "phone",
                     F.col("_up").try_cast("bigint").alias("up_bytes"),
                     F.col("_down").try_cast("bigint").alias("down_bytes"))

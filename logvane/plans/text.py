@@ -8,8 +8,6 @@ a very frequent word is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,8 +139,3 @@ WITH t AS (SELECT list_filter(regexp_split_to_array(lower(line), '\s+'), lambda
 b AS (SELECT unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS bigram FROM t
       WHERE len(t) >= 2)
 SELECT bigram, count(*) AS count FROM b GROUP BY bigram"""
-
-
-def idf_weight(n_docs: int, df: int) -> float:
-    """The smoothed inverse document frequency used by the TF-IDF jobs."""
-    return math.log((n_docs + 1) / (df + 1))

@@ -198,3 +198,12 @@ def test_recommend_for_a_user_subset(spark, small, scratch):
     some = models.recommend_top_n(model, 2, users).collect()
     known = {r["id"] for r in model.userFactors.collect()} & {1, 7}
     assert {r["uid"] for r in some} == known and all(r["rank"] in (1, 2) for r in some)
+
+
+def test_stored_tables(spark, small, scratch):
+    from logvane.sources.readers import read_parquet
+
+    inter = recommend.store_interactions(spark, small, f"{scratch}/interactions")
+    assert inter.count() == recommend.media_detail_interactions(spark, small).count()
+    prof = recommend.store_profiles(spark, small, f"{scratch}/profiles")
+    assert read_parquet(spark, f"{scratch}/profiles", "series_id", "term").count() == prof.count()
