@@ -16,9 +16,17 @@ from logvane.streaming import jobs, sinks
 UTC = dt.timezone.utc
 
 
+_LANDED = [0]
+
+
 def _land(folder, name, table):
+    """Write one landed file; each gets a later modification time, so streams read them in order."""
     os.makedirs(folder, exist_ok=True)
-    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    path = os.path.join(folder, f"{name}.parquet")
+    pq.write_table(table, path)
+    _LANDED[0] += 1
+    stamp = 1_700_000_000 + 10 * _LANDED[0]
+    os.utime(path, (stamp, stamp))
 
 
 def _service(folder, name, rows, first_id):
