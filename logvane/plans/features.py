@@ -59,20 +59,21 @@ def embedding_transformed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedding_transforms(spark: SparkSession, root: str) -> DataFrame:
-    """Per transform: output dimension, rows, mean L2 norm and mean first coordinate."""
-    out = embedding_transformed(spark, root).cache()
+    """Per transform: output dimension, rows, mean L2 norm and mean first coordinate (one pass)."""
+    out = embedding_transformed(spark, root)
     names = list(embedding_transform_stages(1).keys())
-    parts = []
-    for name in names:
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, name in enumerate(names):
         arr = vector_to_array(F.col(name))
-        parts.append(out.select(
-            F.lit(name).alias("transform"), F.max(F.size(arr)).alias("dim"), F.count(F.lit(1)).alias("rows"),
-            F.avg(F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x * x))).alias("mean_norm"),
-            F.avg(F.get(arr, 0)).alias("mean_first")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        aggs += [F.max(F.size(arr)).alias(f"d{i}"),
+                 F.avg(F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x * x))).alias(f"n{i}"),
+                 F.avg(F.get(arr, 0)).alias(f"f{i}")]
+    wide = out.agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("transform"), F.col(f"d{i}").alias("dim"), F.col("rows").alias("rows"),
+                 F.col(f"n{i}").alias("mean_norm"), F.col(f"f{i}").alias("mean_first"))
+        for i, name in enumerate(names)]))
+    return wide.select(stacked.alias("t")).select("t.*")
 
 
 def content_word_count(spark: SparkSession, root: str) -> DataFrame:
