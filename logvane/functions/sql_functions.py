@@ -40,11 +40,18 @@ SQL_FUNCTIONS = {
 }
 
 
+# Table functions: one row in, many rows out, used with LATERAL in FROM clauses.
+SQL_TABLE_FUNCTIONS = {
+    "line_words": """(line STRING) RETURNS TABLE (pos INT, word STRING) RETURN
+        SELECT pos, w FROM (SELECT posexplode(split(line, ' ', -1)) AS (pos, w)) WHERE w <> ''""",
+}
+
+
 def register_sql_functions(spark: SparkSession) -> list[str]:
-    """Register ipv4_num, log_time, url_host and url_param for SQL; returns their names."""
-    for name, body in SQL_FUNCTIONS.items():
+    """Register ipv4_num, log_time, url_host, url_param and the line_words table function for SQL."""
+    for name, body in {**SQL_FUNCTIONS, **SQL_TABLE_FUNCTIONS}.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")
-    return list(SQL_FUNCTIONS)
+    return list(SQL_FUNCTIONS) + list(SQL_TABLE_FUNCTIONS)
 
 
 def register_views(spark: SparkSession, root: str, *tables: str) -> None:

@@ -108,3 +108,17 @@ def test_sql_functions_and_views(spark, data_dir):
         FROM f WHERE size(f) >= 5 AND to_date(log_time(trim(f[0]))) > DATE'2026-03-20' GROUP BY 1, 2""")
     job = daily_page_report(spark, root)
     assert sorted(map(tuple, sql.collect())) == sorted(map(tuple, job.collect()))
+
+
+def test_sql_table_function_matches_word_count(spark, data_dir):
+    import os
+
+    from logvane.functions.sql_functions import register_sql_functions, register_views
+    from logvane.plans.text import word_count
+
+    root = os.path.join(data_dir, "sf0.001")
+    register_sql_functions(spark)
+    register_views(spark, root, "text_files")
+    got = spark.sql("SELECT w.word, count(*) AS count FROM text_files t, LATERAL line_words(t.line) w "
+                    "GROUP BY w.word")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, word_count(spark, root).collect()))
