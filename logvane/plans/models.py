@@ -243,30 +243,36 @@ def rating_regression_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedding_classifiers(spark: SparkSession, root: str) -> DataFrame:
-    """Forest, perceptron and one-vs-rest classifiers on labelled embeddings; held-out accuracy."""
+    """Forest, perceptron and one-vs-rest classifiers on labelled embeddings; held-out accuracy.
+
+    Labels are indexed by frequency for training and predictions are decoded
+    back to the original labels (IndexToString) before scoring.
+    """
     from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassifier, OneVsRest,
                                            RandomForestClassifier)
+    from pyspark.ml.feature import IndexToString, StringIndexer
 
     emb = read_table(spark, root, "embeddings", "vec_id", "embedding", "label").where(
         F.col("label").isNotNull() & F.col("embedding").isNotNull())
     dim = emb.select(F.max(F.size("embedding"))).first()[0] or 0
-    emb = emb.where(F.size("embedding") == dim)
-    data = (emb.select("vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
-                       F.col("label").cast("double").alias("label")))
-    labels = [r[0] for r in data.select("label").distinct().orderBy("label").collect()]
-    index = {v: i for i, v in enumerate(labels)}
-    mapping = F.create_map(*[x for v, i in index.items() for x in (F.lit(v), F.lit(float(i)))])
-    data = data.withColumn("label", mapping[F.col("label")])
-    split = split_random(data, 0.7, SEED, ["vec_id"]).cache()
+    data = (emb.where(F.size("embedding") == dim)
+            .select("vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
+                    F.col("label").cast("string").alias("label_text")))
+    indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(data)
+    split = split_random(indexer.transform(data), 0.7, SEED, ["vec_id"]).cache()
     tr, te = split.where(F.col("set") == "train"), split.where(F.col("set") == "test")
-    acc = MulticlassClassificationEvaluator(metricName="accuracy")
-    k = max(len(labels), 2)
+    decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
+    k = max(len(indexer.labels), 2)
     models = [("random_forest", RandomForestClassifier(numTrees=20, seed=SEED)),
               ("perceptron", MultilayerPerceptronClassifier(layers=[dim, max(dim // 2, 2), k], maxIter=100,
                                                             blockSize=128, seed=SEED)),
               ("one_vs_rest", OneVsRest(classifier=LogisticRegression(maxIter=10, tol=1e-6)))]
     n_test = te.count()
-    rows = [(name, acc.evaluate(est.fit(tr).transform(te)), n_test) for name, est in models]
+    rows = []
+    for name, est in models:
+        decoded = decode.transform(est.fit(tr).transform(te))
+        correct = decoded.agg(F.avg((F.col("predicted_label") == F.col("label_text")).cast("double"))).first()[0]
+        rows.append((name, float(correct or 0.0), n_test))
     split.unpersist()
     return spark.createDataFrame(rows, "model string, accuracy double, n_test bigint")
 

@@ -207,3 +207,9 @@ def test_stored_tables(spark, small, scratch):
     assert inter.count() == recommend.media_detail_interactions(spark, small).count()
     prof = recommend.store_profiles(spark, small, f"{scratch}/profiles")
     assert read_parquet(spark, f"{scratch}/profiles", "series_id", "term").count() == prof.count()
+
+
+def test_embedding_classifiers_decode_labels(spark, small):
+    rows = {r["model"]: r for r in models.embedding_classifiers(spark, small).collect()}
+    assert set(rows) == {"random_forest", "perceptron", "one_vs_rest"}
+    assert all(0.0 <= r["accuracy"] <= 1.0 and r["n_test"] > 0 for r in rows.values())
