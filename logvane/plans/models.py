@@ -12,8 +12,8 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, MulticlassClassificationEvaluator,
                                    RegressionEvaluator)
-from pyspark.ml.feature import (CountVectorizer, HashingTF, StandardScaler, Tokenizer, VectorAssembler,
-                                Word2Vec)
+from pyspark.ml.feature import (CountVectorizer, HashingTF, RFormula, SQLTransformer, StandardScaler, Tokenizer,
+                                VectorAssembler, Word2Vec)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -473,8 +473,9 @@ def text_quality_classifiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_linear_models(spark: SparkSession, root: str) -> DataFrame:
-    """Linear regression, a Gaussian GLM, isotonic regression and a train-validation search
-    on user and series mean ratings (means from the training split only); test RMSE each."""
+    """Linear regression, a formula pipeline (SQL-derived interaction, RFormula), a Gaussian GLM,
+    isotonic regression and a train-validation search on user and series mean ratings (means from
+    the training split only); test RMSE each."""
     from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression, LinearRegression
     from pyspark.ml.tuning import TrainValidationSplit
 
@@ -496,7 +497,13 @@ def rating_linear_models(spark: SparkSession, root: str) -> DataFrame:
     tvs = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.8, seed=SEED,
                                evaluator=RegressionEvaluator(metricName="rmse"))
     iso = IsotonicRegression(featuresCol="series_mean")
+    formula = Pipeline(stages=[
+        SQLTransformer(statement="SELECT *, user_mean * series_mean AS interaction FROM __THIS__"),
+        RFormula(formula="rating ~ user_mean + series_mean + interaction", featuresCol="f_features",
+                 labelCol="f_label"),
+        LinearRegression(featuresCol="f_features", labelCol="f_label", predictionCol="prediction")])
     rows = [("linear", _rmse(lr.fit(tr).transform(te), "label")),
+            ("formula_pipeline", _rmse(formula.fit(tr).transform(te), "label")),
             ("glm_gaussian", _rmse(GeneralizedLinearRegression(family="gaussian", link="identity", regParam=0.3)
                                    .fit(tr).transform(te), "label")),
             ("isotonic_series_mean", _rmse(iso.fit(tr).transform(te), "label")),

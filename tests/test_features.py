@@ -61,6 +61,6 @@ def test_added_models_run(spark, small):
     assert set(cls) == {"decision_tree", "gbt", "naive_bayes"}
     assert all(0 <= r["accuracy"] <= 1 for r in cls.values())
     lin = {r["model"]: r["rmse"] for r in models.rating_linear_models(spark, small).collect()}
-    assert len(lin) == 4 and all(v >= 0 for v in lin.values())
+    assert len(lin) == 5 and all(v >= 0 for v in lin.values())
     km = models.traffic_bisecting_kmeans(spark, small)
     assert km.select(F.countDistinct("cluster")).first()[0] <= 2
