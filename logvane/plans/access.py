@@ -442,12 +442,14 @@ def load_partition(spark: SparkSession, table: str, rows: DataFrame, dt_value: s
     spark.catalog.dropTempView(view)
 
 
-def load_daily_partitions(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+def load_daily_partitions(spark: SparkSession, root: str, run_dir: str | None = None,
+                          table: str | None = None) -> DataFrame:
     """Load parsed access rows one day at a time into a dt-partitioned table.
 
     Rows are parsed once and staged partitioned by dt; each day is then
     loaded from its staged folder (partition pruning reads only that day).
-    Returns the table's partitions with their row counts.
+    Returns the table's partitions with their row counts.  ``table`` names
+    the new table (a fresh name by default).
     """
     import uuid
 
@@ -456,7 +458,7 @@ def load_daily_partitions(spark: SparkSession, root: str, run_dir: str | None =
 
     run_dir = run_dir or work_path(spark, "load_daily_partitions")
     daily_rows(spark, root).write.mode("errorifexists").partitionBy("dt").parquet(f"{run_dir}/staging")
-    table = f"access_daily_{uuid.uuid4().hex[:12]}"
+    table = table or f"access_daily_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {table} (ip STRING, url STRING, access_time TIMESTAMP, dt STRING) "
               f"USING parquet PARTITIONED BY (dt) LOCATION '{run_dir}/warehouse'")
     staged = spark.read.parquet(f"{run_dir}/staging")

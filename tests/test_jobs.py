@@ -121,10 +121,13 @@ def test_model_reports_run(spark, small):
 
 
 def test_daily_partitions_reload_one_day(spark, small, scratch):
-    listed = {r["dt"]: r["rows"] for r in access.load_daily_partitions(spark, small, run_dir=scratch).collect()}
+    import uuid
+
+    table = f"daily_{uuid.uuid4().hex[:8]}"
+    loaded = access.load_daily_partitions(spark, small, run_dir=scratch, table=table)
+    listed = {r["dt"]: r["rows"] for r in loaded.collect()}
     expected = dict(duck(small).execute(access.LOAD_DAILY_PARTITIONS_SQL).fetchall())
     assert listed == expected
-    table = [t.name for t in spark.catalog.listTables() if t.name.startswith("access_daily_")][-1]
     day = sorted(listed)[0]
     one = access.daily_rows(spark, small).where(F.col("dt") == day).limit(3)
     access.load_partition(spark, table, one, day)
