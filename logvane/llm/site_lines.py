@@ -53,6 +53,7 @@ def drop_site_boilerplate(pages: DataFrame, site: str = "site", lines: str = "li
                .agg(F.count("*").alias("_holding")).where(F.col("_holding") >= min_pages))
     common = (holding.join(totals, "_site").where(F.col("_holding") > max_ratio * F.col("_pages"))
               .groupBy("_site").agg(F.collect_list("_key").alias("_common")))
+    common = stored(common, "site_boilerplate")  # its known size lets Spark broadcast it and leave the pages in place
     found = pages.join(common, F.col(site) == F.col("_site"), "left")
     kept = F.when(F.col("_common").isNull(), F.col(lines)).otherwise(
         F.filter(lines, lambda x: ~F.array_contains("_common", F.xxhash64(x))))
