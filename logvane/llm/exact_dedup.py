@@ -31,7 +31,7 @@ def frequent_values(rows: DataFrame, column: str, tracked: int = TRACKED) -> Dat
     """
     shards = (rows.select(column, F.floor(F.spark_partition_id() / SHARD_TASKS).alias("shard"))
               .groupBy("shard").agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch")))
-    merged = shards.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    merged = shards.groupBy((F.col("shard") >= 0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     return (merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {tracked}))"))
             .where(F.col("count") > 1).select(F.col("item").alias(column)))
 

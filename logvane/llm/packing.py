@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from logvane.llm.tables import stored
 
@@ -41,12 +41,17 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 class WordIds:
     """Token ids of texts, looked up word by word.
 
-    The tokenizer never joins text across white space, so a text's ids are
-    those of its words in turn, and each distinct word is tokenized once.
+    For byte-level BPE tokenizers that lower-case and drop white space: they
+    never join text across it, so a text's ids are those of its words in turn,
+    and each distinct word is tokenized once.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = (chr(i) for i in range(0xDF, 0x100) if chr(i).isalpha())
+        self._spelling = str.maketrans({c: spell.pre_tokenize_str(c)[0][0] for c in letters})
         self._words: dict[bytes, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
@@ -57,12 +62,20 @@ class WordIds:
             self._parts[text] = ids
         return ids
 
+    def _letters(self, text: str) -> bytes:
+        """Ids of lower-case Latin letters, which need no normalizing or splitting before the model."""
+        ids = self._parts.get(text)
+        if ids is None:
+            spelled = text if text.isascii() else text.translate(self._spelling)
+            ids = self._parts[text] = np.array([t.id for t in self._model.tokenize(spelled)], "<u4").tobytes()
+        return ids
+
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         plain = _PLAIN.fullmatch(text)
         if not plain:
             return self._part(text)
-        return self._part(plain[1].lower()) + (self._part(plain[2]) if plain[2] else b"")
+        return self._letters(plain[1].lower()) + (self._part(plain[2]) if plain[2] else b"")
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
