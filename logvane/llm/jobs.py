@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvane.llm import exact_dedup, mixing, packing, simhash, site_lines, toxicity
+from logvane.llm import exact_dedup, licenses, mixing, packing, simhash, site_lines, toxicity, warc
 from logvane.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -56,3 +56,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 2,048 tokens."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     return packing.pack_documents(docs, packing.tokenizer_path()).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back and report each page's record."""
+    files, folder = warc.archive_pages(read_table(spark, data_dir, "pages", "page_id", "url", "html"))
+    records = warc.read_archives(files, folder, payload=False)
+    return records.where("last").select(
+        F.expr("try_cast(record_id AS bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices that every document's text carries."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    keyed = docs.select("doc_id", "text")
+    return licenses.add_licenses(keyed).select("doc_id", "licenses")
