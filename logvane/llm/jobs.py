@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvane.llm import exact_dedup, licenses, mixing, packing, simhash, site_lines, toxicity, warc
+from logvane.llm import exact_dedup, licenses, mixing, packing, simhash, site_lines, toxicity, vector_dedup, warc
 from logvane.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -72,3 +72,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     keyed = docs.select("doc_id", "text")
     return licenses.add_licenses(keyed).select("doc_id", "licenses")
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more and the group that they form."""
+    linked = vector_dedup.link_vectors(read_table(spark, data_dir, "embeddings", "vec_id", "embedding"))
+    return linked.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
