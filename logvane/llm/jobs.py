@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvane.llm import exact_dedup, licenses, mixing, packing, simhash, site_lines, toxicity, vector_dedup, warc
+from logvane.llm import exact_dedup, licenses, maxent_lm, mixing, packing, simhash, site_lines, toxicity, vector_dedup, warc
 from logvane.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -78,3 +78,13 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95 or more and the group that they form."""
     linked = vector_dedup.link_vectors(read_table(spark, data_dir, "embeddings", "vec_id", "embedding"))
     return linked.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model that never saw the held-out fifth of the ids."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    held_out = lambda c: F.coalesce(toxicity.remainder(F.col(c), 5) == 1, F.lit(False)).alias("held_out")
+    fold = F.floor(F.crc32(F.col("doc_id").cast("string").cast("binary")) / 5).alias("fold")
+    scores = maxent_lm.score_texts(docs.select(F.col("doc_id").alias("id"), fold, held_out("doc_id"), "text"))
+    return scores.select(F.col("id").alias("doc_id"), held_out("id"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
