@@ -35,36 +35,37 @@ FEATURES, BUCKETS = 4, 8192
 PASSES = 3
 FREQUENT = 1 << 20  # words that hold over one in so many tokens; there can be no more of them than that
 MEMO = 500_000  # words that a Python worker remembers
-SLICE = 16_384  # tokens whose class probabilities are held at a time
+SLICE = 4096  # tokens whose class probabilities are held at a time
 BLOCK = 256  # feature rows in one part of the gradient
 _END = b"\n"  # no word contains white space
 _SALTS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint64)
 
 
-class _Words:
+class _Words(dict):
     """Hash, ending class and context key of every word seen, kept as growing arrays."""
 
     def __init__(self):
-        self.place: dict[bytes, int] = {}
+        super().__init__()
         self.hashes, self.endings, self.keys = array("Q"), array("i"), array("Q")
 
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        self.hashes.append(xxhash.xxh64_intdigest(word))
+        self.endings.append(xxhash.xxh32_intdigest(word[-2:]) % ENDING_CLASSES)
+        self.keys.append(xxhash.xxh32_intdigest(word[-4:]))
+        return place
+
     def tokens(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hashes, ending classes and context keys of all tokens of ``texts``, and the tokens per text."""
-        if len(self.place) > MEMO:
+        if len(self) > MEMO:
+            self.clear()
             self.__init__()
-        place, at, sizes = self.place, [], []
+        at, sizes = [], []
         for text in texts:
             words = (text or b"").lower().split()
             words.append(_END)
             sizes.append(len(words))
-            for w in words:
-                i = place.get(w)
-                if i is None:
-                    i = place[w] = len(place)
-                    self.hashes.append(xxhash.xxh64_intdigest(w))
-                    self.endings.append(xxhash.xxh32_intdigest(w[-2:]) % ENDING_CLASSES)
-                    self.keys.append(xxhash.xxh32_intdigest(w[-4:]))
-                at.append(i)
+            at.extend(map(self.__getitem__, words))
         at = np.array(at, np.int64)
         return (np.frombuffer(self.hashes, np.uint64)[at], np.frombuffer(self.endings, np.int32)[at],
                 np.frombuffer(self.keys, np.uint64)[at], np.array(sizes, np.int64))
@@ -78,7 +79,7 @@ def context_features(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         shifted = np.concatenate([np.zeros(min(n, len(keys)), np.uint64), keys[:-n]])
         back.append(np.where(place >= n, shifted, np.uint64(7)))
     kinds = (back[0], back[1], back[2], back[0] * np.uint64(31) + back[1] * np.uint64(1_000_003))
-    return np.stack([((k + np.uint64(i)) * _SALTS[i] >> np.uint64(15)) % np.uint64(BUCKETS)
+    return np.stack([((k + np.uint64(i)) * _SALTS[i] >> np.uint64(15)) & np.uint64(BUCKETS - 1)
                      for i, k in enumerate(kinds)]).astype(np.int64)
 
 
@@ -102,9 +103,8 @@ class MaxentModel:
         logits = self.bias + self.weights[features[0]]
         for row in features[1:]:
             logits += self.weights[row]
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=1, keepdims=True)
+        np.exp(logits, out=logits)  # weights are clipped, so this cannot overflow
+        logits *= 1 / logits.sum(axis=1, keepdims=True)
         return logits
 
 
@@ -147,28 +147,29 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _gradient(shared):
     """Sum over one task of (observed - expected) per feature and class, with the feature's count last."""
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value, _Words()
         total = np.zeros((BUCKETS, CLASSES + 1), np.float32)
+        sums, every = np.zeros(BUCKETS * CLASSES, np.float32), np.arange(CLASSES)
         for batch in batches:
             for _, group in _groups(batch):
                 hashes, endings, keys, sizes = words.tokens(group)
                 target, features = model.classes(hashes, endings), context_features(keys, sizes)
+                for row in features:
+                    total[:, -1] += np.bincount(row, minlength=BUCKETS)
                 for at in range(0, len(target), SLICE):
                     part = features[:, at:at + SLICE]
-                    error = np.ones((part.shape[1], CLASSES + 1), np.float32)
-                    np.negative(model.probabilities(part), out=error[:, :-1])
+                    error = model.probabilities(part)
+                    np.negative(error, out=error)
                     error[np.arange(len(error)), target[at:at + SLICE]] += 1
                     for row in part:
-                        order = row.argsort(kind="stable")
-                        ranked = row[order]
-                        starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-                        total[ranked[starts]] += np.add.reduceat(error[order], starts, axis=0)
+                        np.add.at(sums, (row[:, None] * CLASSES + every).ravel(), error.ravel())
+        total[:, :-1] = sums.reshape(BUCKETS, CLASSES)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(0, BUCKETS, BLOCK), pa.int32()),
              pa.array([total[i:i + BLOCK].tobytes() for i in range(0, BUCKETS, BLOCK)], pa.binary())],
             names=["block", "sums"])
-    return sums
+    return gradient
 
 
 def _add_blocks(rows: pd.DataFrame) -> pd.DataFrame:
