@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvane.llm.tables import ascii_lower, numbered, stored, without_rows
+from logvane.llm.tables import ascii_lower, row_keys, rows_as_often, stored
 
 TRACKED = 4096  # counters of the summary: the bound of what is broadcast
 SHARD_TASKS = 64  # summaries merged at a time
@@ -43,6 +43,7 @@ def mark_copies(digests: DataFrame, tracked: int = TRACKED) -> DataFrame:
     stored table, as it is read several times.  Adds ``keep_id``,
     ``group_size`` and ``kept``.  The largest id stays; among rows that share
     it, the one with the largest row number.  A null id ranks below all.
+    Other columns of ``digests`` stay.
     """
     winner = F.max(F.struct("id", "row"))
     winners = (digests.join(F.broadcast(frequent_values(digests, "digest", tracked)), "digest")
@@ -53,7 +54,8 @@ def mark_copies(digests: DataFrame, tracked: int = TRACKED) -> DataFrame:
     same = Window.partitionBy("digest")
     rest = rest.withColumn("winner", winner.over(same)).withColumn("group_size", F.count("*").over(same))
     columns = ["row", "id", "digest", F.col("winner.id").alias("keep_id"), "group_size",
-               (F.col("winner.row") == F.col("row")).alias("kept")]
+               (F.col("winner.row") == F.col("row")).alias("kept"),
+               *[c for c in digests.columns if c not in ("row", "id", "digest")]]
     return frequent.select(*columns).unionByName(rest.select(*columns))
 
 
@@ -69,7 +71,7 @@ def mark_document_copies(docs: DataFrame, id_column: str = "doc_id", text_column
 
 def drop_document_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
-    rows = numbered(docs, "exact_dedup")
-    digests = stored(rows.select("row", F.col("doc")[id_column].alias("id"),
-                                 text_digest(F.col("doc")[text_column]).alias("digest")), "text_digests")
-    return without_rows(rows, mark_copies(digests).where(~F.col("kept")))
+    digests = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
+                                 text_digest(F.col(text_column)).alias("digest"), *row_keys(docs)), "text_digests")
+    kept = mark_copies(digests).select("key1", "key2", F.col("kept").cast("int").alias("times"))
+    return rows_as_often(docs, kept, "exact_copies")

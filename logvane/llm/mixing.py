@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvane.llm.tables import numbered, stored, word_count
+from logvane.llm.tables import row_keys, rows_as_often, stored, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5  # words of the mix / words of all sources
@@ -155,9 +155,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def take_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
              source_column: str = "source") -> DataFrame:
     """The rows of the mix: each row of ``docs`` as often as it is taken, all columns as they were."""
-    rows = numbered(docs, "mixing")
-    doc = F.col("doc")
-    thin = stored(rows.select("row", F.xxhash64(doc[id_column]).alias("mark"), doc[source_column].alias("source"),
-                              word_count(doc[text_column]).alias("size")), "mixing_sizes")
-    taken = _mix(thin).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return rows.join(taken, "row").select("doc.*")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64(id_column).alias("mark"),
+                              F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
+                              *row_keys(docs)), "mixing_sizes")
+    return rows_as_often(docs, _mix(rows).select("key1", "key2", F.col("copies").alias("times")), "mixed_rows")

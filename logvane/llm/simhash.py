@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from logvane.llm.components import components
 from logvane.llm.exact_dedup import frequent_values
-from logvane.llm.tables import numbered, stored, without_rows
+from logvane.llm.tables import row_keys, rows_as_often, stored
 
 SEED = 42
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 16, dtype=np.uint64)
@@ -55,15 +55,16 @@ def fingerprint(text: bytes | None, shingle: int = 3, seed: int = SEED) -> int:
 
 
 def add_fingerprints(rows: DataFrame, shingle: int = 3) -> DataFrame:
-    """``row``, ``id`` and ``print`` (the fingerprint's bits as a long) from ``row``, ``id`` and ``text``."""
+    """Replace ``text`` by ``print``, the fingerprint's bits as a long; other columns stay."""
+    others = [c for c in rows.columns if c != "text"]
+
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter((fingerprint(t.as_py(), shingle)
                                   for t in batch.column("text").cast(pa.binary())), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), pa.array(values.view(np.int64))],
-                                             names=["row", "id", "print"])
-    schema = rows.select("row", "id", F.lit(0).cast("long").alias("print")).schema
-    return rows.select("row", "id", "text").mapInArrow(prints, schema)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(values.view(np.int64))],
+                                             names=[*others, "print"])
+    return rows.mapInArrow(prints, rows.select(*others, F.lit(0).cast("long").alias("print")).schema)
 
 
 def block_masks(max_bits: int, width: int = 64) -> list[int]:
@@ -142,7 +143,7 @@ def link_near_copies(rows: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     Returns ``row``, ``id``, ``print``, ``component`` (smallest id of the
     group) and ``kept`` (true for one row of each group, that with the
     smallest id and row).  Null texts count as empty, and all texts without
-    words form one group.  Null ids rank last.
+    words form one group.  Null ids rank last.  Other columns of ``rows`` stay.
     """
     prints = stored(add_fingerprints(rows, shingle), "fingerprints")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
@@ -153,14 +154,14 @@ def link_near_copies(rows: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     groups = stored(linked.groupBy("root").agg(F.min("first").alias("keep")), "near_copy_groups")
     classes = stored(linked.join(groups, "root").select("print", "keep"), "near_copy_classes")
     return prints.join(classes, "print").select(
-        "row", "id", "print", F.col("keep.id").alias("component"), (F.col("keep.row") == F.col("row")).alias("kept"))
+        "row", "id", "print", F.col("keep.id").alias("component"), (F.col("keep.row") == F.col("row")).alias("kept"),
+        *[c for c in prints.columns if c not in ("row", "id", "print")])
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3,
                      max_bits: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near copies, all columns as they were."""
-    rows = numbered(docs, "near_copies")
-    doc = F.col("doc")
-    marked = link_near_copies(rows.select("row", doc[id_column].alias("id"), doc[text_column].alias("text")),
-                              shingle, max_bits)
-    return without_rows(rows, marked.where(~F.col("kept")))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
+                       F.col(text_column).alias("text"), *row_keys(docs))
+    kept = link_near_copies(rows, shingle, max_bits).select("key1", "key2", F.col("kept").cast("int").alias("times"))
+    return rows_as_often(docs, kept, "near_copies")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logvane.session import work_path
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+BROADCAST_ROWS = 1_000_000  # listed rows of 32 bytes that may travel to every executor
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -22,18 +23,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """Stored copy of ``docs`` as ``row`` (unique number) and ``doc`` (all its columns).
+def row_keys(docs: DataFrame) -> list[Column]:
+    """``key1`` and ``key2``: a 128-bit hash of all columns, the same for equal rows only."""
+    return [F.xxhash64(F.lit(n), *[F.col(f"`{c}`") for c in docs.columns]).alias(f"key{n}") for n in (1, 2)]
 
-    The number tells apart rows that repeat in every column; the struct keeps
-    columns whose names clash with those an operator adds.
-    """
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
 
+def rows_as_often(docs: DataFrame, times: DataFrame, name: str) -> DataFrame:
+    """``docs`` with every row as often as asked for, all columns as they were.
 
-def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The original columns of ``numbered`` rows whose number is not in ``dropped``."""
-    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+    ``times`` has ``key1``, ``key2`` and ``times`` for each row of ``docs``;
+    rows that are equal in all columns are interchangeable.  Only rows that
+    are not taken exactly once are listed, and the list is broadcast when its
+    counted length allows; otherwise both sides are shuffled.
+    """
+    changed = stored(times.groupBy("key1", "key2").agg(F.count("*").alias("present"), F.sum("times").alias("wanted"))
+                     .where("present <> wanted"), name)
+    listed = F.broadcast(changed) if changed.count() <= BROADCAST_ROWS else changed
+    found = docs.select(*row_keys(docs), F.struct("*").alias("doc")).join(listed, ["key1", "key2"], "left")
+    once = found.where("wanted IS NULL OR (wanted > 0 AND present = 1)")
+    if not changed.where("wanted > 0 AND present > 1").isEmpty():
+        once = once.unionByName(found.where("wanted > 0 AND present > 1").dropDuplicates(["key1", "key2"]))
+    wanted = F.coalesce("wanted", F.lit(1)).cast("int")
+    return once.withColumn("copy", F.explode(F.sequence(F.lit(1), wanted))).select("doc.*")
 
 
 def ascii_lower(text: Column) -> Column:
