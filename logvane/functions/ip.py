@@ -28,9 +28,16 @@ def _all_hex_groups(groups: Column) -> Column:
 def ipv6_groups(ip: Column) -> Column:
     """The eight 16-bit groups of a valid IPv6 text, '::' expanded; else NULL.
 
-    Accepts the full form of eight groups and the compressed form with one
-    '::' standing for one or more zero groups.
+    Accepts the full form of eight groups, the compressed form with one '::'
+    standing for one or more zero groups, and a dotted IPv4 address in place
+    of the last two groups.
     """
+    tail = F.regexp_extract(ip, r":([0-9]+\.[0-9.]+)$", 1)
+    number = ipv4_to_num(tail)
+    as_groups = F.concat(F.lower(F.hex(F.shiftright(number, 16))), F.lit(":"),
+                         F.lower(F.hex(number.bitwiseAND(F.lit(65535)))))
+    ip = F.when(number.isNull(), ip).otherwise(
+        F.concat(F.substring(ip, F.lit(1), F.length(ip) - F.length(tail)), as_groups))
     halves = F.split(ip, "::", -1)
     left = F.get(halves, 0)
     right = F.get(halves, 1)

@@ -364,24 +364,19 @@ CHANNEL_FRACTIONS = {"vod": 0.1, "live": 0.2}
 OTHER_CHANNEL_FRACTION = 0.5
 
 
-def _detail_channel_lines(spark: SparkSession, root: str) -> DataFrame:
-    det = detail_requests(spark, root)
-    return det.select("log_id", "channel").where(F.col("channel") != "")
-
-
 def sample_by_channel(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Bernoulli sample of media-detail requests: vod 10%, live 20%, other channels 50%."""
+    """Bernoulli sample of access requests: vod 10%, live 20%, other channels 50%."""
     from logvane.operators.sampling import sample_bernoulli_by_key
 
-    lines = _detail_channel_lines(spark, root)
+    lines = _channel_lines(spark, root).select("log_id", "channel")
     return sample_bernoulli_by_key(lines, "channel", CHANNEL_FRACTIONS, OTHER_CHANNEL_FRACTION, seed, ["log_id"])
 
 
 def sample_by_channel_exact(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Exactly ceil(fraction * count) media-detail requests per channel, chosen by seed."""
+    """Exactly ceil(fraction * count) access requests per channel, chosen by seed."""
     from logvane.operators.sampling import sample_exact_by_key
 
-    lines = _detail_channel_lines(spark, root)
+    lines = _channel_lines(spark, root).select("log_id", "channel")
     return sample_exact_by_key(lines, "channel", CHANNEL_FRACTIONS, OTHER_CHANNEL_FRACTION, seed, ["log_id"])
 
 

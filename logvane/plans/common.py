@@ -151,16 +151,21 @@ def purchases(df: DataFrame) -> DataFrame:
                       field(f, 0).alias("order_code"), field(f, 1).alias("ip"),
                       field(f, 2).alias("category"), field(f, 3).alias("product"),
                       price_text.alias("_price"))
-            .where((F.col("_n") == 5) & F.col("_price").rlike(PRICE_PATTERN))
+            .where((F.col("_n") == 5) & is_price(F.col("_price")))
             .select("record_id", "kafka_ts", "order_code", "ip", "category", "product",
-                    F.col("_price").cast("decimal(18,2)").alias("price")))
+                    F.col("_price").try_cast("decimal(18,2)").alias("price")))
+
+
+def is_price(text: Column) -> Column:
+    """Whether a text is a price that fits decimal(18,2)."""
+    return text.rlike(PRICE_PATTERN) & text.try_cast("decimal(18,2)").isNotNull()
 
 
 def purchase_rejects(df: DataFrame) -> DataFrame:
     """Malformed purchase records with the reason they were skipped."""
     f = purchase_fields(F.col("value"))
     reason = (F.when(F.size(f) != 5, F.lit("field_count"))
-              .when(~field(f, 4).rlike(PRICE_PATTERN), F.lit("price")))
+              .when(~is_price(field(f, 4)), F.lit("price")))
     return df.select("record_id", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

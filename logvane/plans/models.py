@@ -347,18 +347,24 @@ def traffic_gaussian_mixture(spark: SparkSession, root: str, k: int = 2) -> Data
 
 # ----------------------------------------------------------------------------- text models
 
+def _word_vectors(spark: SparkSession, root: str) -> tuple:
+    """Word counts of every text file over all of the table's words, cached, and the vocabulary."""
+    lines = read_table(spark, root, "text_files", "file_name", "line")
+    words = lines.select("file_name", F.explode(words_lower_whitespace(F.col("line"))).alias("w"))
+    distinct = words.select("w").distinct().count()
+    docs = words.groupBy("file_name").agg(F.collect_list("w").alias("words"))
+    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(1, distinct), minDF=1).fit(docs)
+    return cv.transform(docs).cache(), cv.vocabulary
+
+
 def text_lda_topics(spark: SparkSession, root: str, k: int = 10, max_iter: int = 10) -> DataFrame:
     """Ten topics over the text files: top three terms per topic, likelihood and perplexity."""
     from pyspark.ml.clustering import LDA
 
-    lines = read_table(spark, root, "text_files", "file_name", "line")
-    docs = (lines.select("file_name", F.explode(words_lower_whitespace(F.col("line"))).alias("w"))
-            .groupBy("file_name").agg(F.collect_list("w").alias("words")))
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 16, minDF=2).fit(docs)
-    vec = cv.transform(docs).cache()
+    vec, words = _word_vectors(spark, root)
     model = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online").fit(vec)
     ll, lp = model.logLikelihood(vec), model.logPerplexity(vec)
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
+    vocab = spark.createDataFrame(list(enumerate(words)), "term_index int, term string")
     topics = model.describeTopics(3).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
     named = (topics.select("topic", (F.col("pos") + 1).alias("term_rank"),
                            F.col("col.termIndices").alias("term_index"), F.col("col.termWeights").alias("weight"))
@@ -373,10 +379,7 @@ def text_topic_mix(spark: SparkSession, root: str, k: int = 10, max_iter: int =
     """Each file's topic distribution under the same LDA settings."""
     from pyspark.ml.clustering import LDA
 
-    lines = read_table(spark, root, "text_files", "file_name", "line")
-    docs = (lines.select("file_name", F.explode(words_lower_whitespace(F.col("line"))).alias("w"))
-            .groupBy("file_name").agg(F.collect_list("w").alias("words")))
-    vec = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 16, minDF=2).fit(docs).transform(docs)
+    vec, _ = _word_vectors(spark, root)
     model = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online").fit(vec)
     return model.transform(vec).select("file_name", vector_to_array("topicDistribution").alias("topic_mix"))
 

@@ -31,8 +31,8 @@ def media_detail_interactions(spark: SparkSession, root: str) -> DataFrame:
     are reduced to (uid, content_id) counts.
     """
     det = detail_requests(spark, root).where(F.col("user").rlike(USER_CODE_PATTERN) & (F.col("content_id") != ""))
-    per_content = (det.select(F.regexp_extract("user", USER_CODE_PATTERN, 1).cast("bigint").alias("uid"),
-                              "content_id", "time")
+    per_content = (det.select(F.regexp_extract("user", USER_CODE_PATTERN, 1).try_cast("bigint").alias("uid"),
+                              "content_id", "time").where(F.col("uid").isNotNull())
                    .groupBy("uid", "content_id")
                    .agg(F.count(F.lit(1)).alias("views"), F.min("time").alias("first_view")))
     catalog = (read_table(spark, root, "media_catalog", "content_id", "series_id")

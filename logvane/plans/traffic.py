@@ -88,15 +88,13 @@ FROM flow ORDER BY down_bytes DESC LIMIT 10"""
 def traffic_fields(spark: SparkSession, root: str) -> DataFrame:
     """Valid records whose packet and byte fields (5th..2nd from the end) are whole numbers."""
     lines = read_table(spark, root, "flow_log", "record_id", "line")
-    valid = flow_records(lines).select("record_id")
     f = flow_fields(F.col("line"))
     raw = lines.select("record_id", *[field_from_end(f, 5 - i).alias(name) for i, name in enumerate(TRAFFIC_FIELDS)])
     whole = None
     for name in TRAFFIC_FIELDS:
         c = F.col(name).rlike(r"^[0-9]+$") & F.col(name).try_cast("bigint").isNotNull()
         whole = c if whole is None else whole & c
-    typed = raw.where(whole).select("record_id", *[F.col(n).cast("bigint").alias(n) for n in TRAFFIC_FIELDS])
-    return typed.join(valid, "record_id", "left_semi")
+    return raw.where(whole).select("record_id", *[F.col(n).cast("bigint").alias(n) for n in TRAFFIC_FIELDS])
 
 
 def traffic_column_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
+
+
 def list_complete_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` that hold a ``_SUCCESS`` marker."""
     fs, hpath = _fs_and_path(spark, path)

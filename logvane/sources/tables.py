@@ -26,12 +26,20 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream of its files.
 
-    New files that arrive under ``root`` named ``<name>*.parquet`` are
-    picked up once each, in arrival order.  The schema is taken from the
+    A table stored as a folder ``<name>.parquet`` is streamed from there;
+    otherwise new files under ``root`` named ``<name>*.parquet`` are.  Each
+    file is picked up once, in arrival order.  The schema is taken from the
     files present.
     """
     use_utc(spark)
-    from logvane.sources.fs import glob
+    from logvane.sources.fs import glob, is_folder
+
+    folder = table_path(root, name)
+    if is_folder(spark, folder):
+        reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(folder)
 
     pattern = f"{name}*.parquet"
     files = glob(spark, f"{root.rstrip('/')}/{pattern}")

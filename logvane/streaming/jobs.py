@@ -309,14 +309,12 @@ def append_jdbc_job(counts: DataFrame, run_dir: str, url: str, table: str) -> Da
     """
     spark = counts.sparkSession
     _, ck = _out(run_dir)
-    from logvane.sources.jdbc import execute
+    from logvane.sources.jdbc import execute, table_exists
 
     def write(df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        try:
+        if table_exists(spark, url, table):  # not before the first batch
             execute(spark, url, f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}")
-        except Exception:
-            pass  # the table does not exist before the first batch
         rows.write.mode("append").jdbc(url, table)
 
     sinks.run_available(counts, write, ck, output_mode="update")

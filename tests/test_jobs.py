@@ -24,8 +24,8 @@ def test_samples_are_exact_and_repeatable(spark, small):
     assert sorted(r["log_id"] for r in a) == sorted(r["log_id"] for r in b)
     exact = access.sample_by_channel_exact(spark, small).groupBy("channel").count().collect()
     lines = duck(small).execute(f"""
-        WITH {access.q.DETAIL_CTE}
-        SELECT channel, count(*) FROM det GROUP BY 1""").fetchall()
+        WITH {access.q.ACCESS_REQUESTS_CTE}
+        SELECT split_part({access.q.host('u')}, '.', 1), count(*) FROM req GROUP BY 1""").fetchall()
     totals = {c: n for c, n in lines if c != ""}
     fractions = {"vod": 0.1, "live": 0.2}
     assert {r["channel"]: r["count"] for r in exact} == {

@@ -76,3 +76,18 @@ def test_flow_records(spark):
     got = sorted((r["phone"], r["up_bytes"], r["down_bytes"]) for r in flow_records(df).collect())
     assert got == [("137", 137, 5), ("139", 30, 40), ("139", 100, 200)]
     assert flow_records(df).where(F.col("phone") == "138").count() == 0
+
+
+def test_addresses_with_an_ipv4_tail_and_oversized_prices(spark):
+    from pyspark.sql import functions as F
+
+    from logvane.functions.ip import ip_sort_key, ip_version
+    from logvane.plans.common import purchases, purchase_rejects
+
+    ips = spark.createDataFrame([("::ffff:10.0.0.1",), ("::ffff:10.0.0.999",), ("10.0.0.1",)], "ip string")
+    got = ips.select(ip_version(F.col("ip")), ip_sort_key(F.col("ip"))).collect()
+    assert [tuple(r) for r in got] == [(6, "0" * 20 + "ffff0a000001"), (None, None), (4, "0a000001")]
+    rows = spark.createDataFrame([(1, None, "o1 1.2.3.4 phone x 9.50"), (2, None, "o2 1.2.3.4 phone x " + "9" * 21)],
+                                 "record_id long, kafka_ts timestamp, value string")
+    assert [r.record_id for r in purchases(rows).collect()] == [1]
+    assert [(r.record_id, r.reason) for r in purchase_rejects(rows).collect()] == [(2, "price")]

@@ -224,3 +224,10 @@ def test_landed_files_respect_the_byte_limit(spark, scratch):
         sizes += [os.path.getsize(os.path.join(dirpath, f)) for f in files if f.startswith("part-")]
     assert len(sizes) > 1 and max(sizes) <= 300
     assert sum(sizes) == sum(len(x) + 1 for x in table.column("line").to_pylist())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, scratch):
+    source = spark.read.parquet(f"{data_dir}/sf0.001/service_log.parquet")
+    source.repartition(3).write.parquet(f"{scratch}/service_log.parquet")
+    got = streams.ingest_service_log(spark, scratch, run_dir=f"{scratch}/run")
+    assert got.count() == streams.ingest_service_log(spark, f"{data_dir}/sf0.001", run_dir=f"{scratch}/whole").count()
