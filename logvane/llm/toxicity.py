@@ -118,7 +118,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     Null labels are left out; of several labels for one id the highest counts.
     Two thirds of the rows grow the trees, the others calibrate them.
     """
-    spark = docs.sparkSession
     known = (labels.where(F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("_id"))
              .agg(F.max(label_column).cast("double").alias("label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
@@ -129,7 +128,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     if not 0 < share < 1:
         return ToxicityModel(None, None, share)
     held = (sample.select("_id", "label", array_to_vector("values").alias("features"))
-            .coalesce(max(1, min(spark.sparkContext.defaultParallelism, rows // 1000 + 1))))
+            .coalesce(1).sortWithinPartitions("_id", "label"))  # a bounded sample; in a fixed order, reruns fit the same trees
     grow = held.where(remainder(F.col("_id"), 9) % 3 != 2) if rows >= 30 else held
     check = held.where(remainder(F.col("_id"), 9) % 3 == 2) if rows >= 30 else held
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, minInstancesPerNode=3).fit(grow)
