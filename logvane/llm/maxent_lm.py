@@ -150,7 +150,6 @@ def _gradient(shared):
     def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value, _Words()
         total = np.zeros((BUCKETS, CLASSES + 1), np.float32)
-        sums, every = np.zeros(BUCKETS * CLASSES, np.float32), np.arange(CLASSES)
         for batch in batches:
             for _, group in _groups(batch):
                 hashes, endings, keys, sizes = words.tokens(group)
@@ -163,8 +162,10 @@ def _gradient(shared):
                     np.negative(error, out=error)
                     error[np.arange(len(error)), target[at:at + SLICE]] += 1
                     for row in part:
-                        np.add.at(sums, (row[:, None] * CLASSES + every).ravel(), error.ravel())
-        total[:, :-1] = sums.reshape(BUCKETS, CLASSES)
+                        order = row.argsort(kind="stable")
+                        ranked = row[order]
+                        starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+                        total[ranked[starts], :-1] += np.add.reduceat(error[order], starts, axis=0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(0, BUCKETS, BLOCK), pa.int32()),
              pa.array([total[i:i + BLOCK].tobytes() for i in range(0, BUCKETS, BLOCK)], pa.binary())],
