@@ -1,9 +1,11 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 A word's probability is that of its class given the words before it, times that
-of the word within its class.  The class comes from a softmax over hashed
-features: the previous word, the pair of previous words, and the words two and
-three places back on their own.  Words within a class follow their frequency.
+of the word within its class.  The class is found in two steps, first its group
+and then its place in the group, each by a softmax over hashed features: the
+previous word, the pair of previous words, and the words two and three places
+back on their own.  A token so costs two short softmaxes instead of one over all
+classes.  Words within a class follow their frequency.
 Very frequent words are classes of their own; the others are classed by their
 ending, which also gives unseen words a class.
 
@@ -31,12 +33,15 @@ from logvane.llm.tables import stored
 
 OWN_CLASSES, ENDING_CLASSES = 24, 40
 CLASSES = OWN_CLASSES + ENDING_CLASSES
-FEATURES, BUCKETS = 4, 8192
+WIDTH = 8  # groups, and classes in a group
+STEPS = 1 + WIDTH  # choosing the group, and choosing within each group
+BUCKETS = 8192
+ROWS = BUCKETS * STEPS  # weights of one feature in one step
 PASSES = 3
 FREQUENT = 1 << 20  # words that hold over one in so many tokens; there can be no more of them than that
 MEMO = 500_000  # words that a Python worker remembers
-SLICE = 4096  # tokens whose class probabilities are held at a time
-BLOCK = 256  # feature rows in one part of the gradient
+SLICE = 1 << 15  # tokens whose probabilities are held at a time
+BLOCKS = 32  # parts that a gradient travels in
 _END = b"\n"  # no word contains white space
 _SALTS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint64)
 
@@ -85,11 +90,11 @@ def context_features(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class MaxentModel:
-    """Weights of the class softmax and the counts of the training tokens."""
+    """Weights of the softmaxes and the counts of the training tokens."""
 
     own: np.ndarray  # sorted hashes of the words that are classes of their own
-    bias: np.ndarray
-    weights: np.ndarray
+    bias: np.ndarray  # per step and choice
+    weights: np.ndarray  # per feature, step and choice
     frequent: np.ndarray  # sorted hashes of frequent words
     frequent_counts: np.ndarray
     within: np.ndarray  # log10 of each class's tokens, smoothed
@@ -98,14 +103,20 @@ class MaxentModel:
         at = np.minimum(np.searchsorted(self.own, hashes), len(self.own) - 1)
         return np.where(self.own[at] == hashes, at, OWN_CLASSES + endings)
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """Class probabilities for columns of ``features``."""
-        logits = self.bias + self.weights[features[0]]
-        for row in features[1:]:
+    def choices(self, features: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both steps towards the classes ``target``, all groups first and then all places within them.
+
+        Returns the weight rows for each feature, the choices made, and the
+        probability of every choice.
+        """
+        group, member = np.divmod(target, WIDTH)
+        rows = np.concatenate([features * STEPS, features * STEPS + 1 + group], axis=1)
+        logits = self.bias[np.concatenate([np.zeros_like(group), 1 + group])]
+        for row in rows:
             logits += self.weights[row]
         np.exp(logits, out=logits)  # weights are clipped, so this cannot overflow
-        logits *= 1 / logits.sum(axis=1, keepdims=True)
-        return logits
+        logits /= logits.sum(axis=1, keepdims=True)
+        return rows, np.concatenate([group, member]), logits
 
 
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes | None]]]:
@@ -146,29 +157,25 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _gradient(shared):
-    """Sum over one task of (observed - expected) per feature and class, with the feature's count last."""
+    """Sum over one task of (observed - expected) per choice and weight row, with the row's count last."""
     def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value, _Words()
-        total = np.zeros((BUCKETS, CLASSES + 1), np.float32)
+        total = np.zeros((WIDTH + 1, ROWS), np.float32)
         for batch in batches:
             for _, group in _groups(batch):
                 hashes, endings, keys, sizes = words.tokens(group)
                 target, features = model.classes(hashes, endings), context_features(keys, sizes)
-                for row in features:
-                    total[:, -1] += np.bincount(row, minlength=BUCKETS)
                 for at in range(0, len(target), SLICE):
-                    part = features[:, at:at + SLICE]
-                    error = model.probabilities(part)
-                    np.negative(error, out=error)
-                    error[np.arange(len(error)), target[at:at + SLICE]] += 1
-                    for row in part:
-                        order = row.argsort(kind="stable")
-                        ranked = row[order]
-                        starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-                        total[ranked[starts], :-1] += np.add.reduceat(error[order], starts, axis=0)
+                    rows, chosen, p = model.choices(features[:, at:at + SLICE], target[at:at + SLICE])
+                    error = -p.T.astype(np.float64, order="C")
+                    error[chosen, np.arange(len(chosen))] += 1
+                    for row in rows:
+                        for place, values in enumerate(error):
+                            total[place] += np.bincount(row, values, ROWS)
+                        total[-1] += np.bincount(row, minlength=ROWS)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(0, BUCKETS, BLOCK), pa.int32()),
-             pa.array([total[i:i + BLOCK].tobytes() for i in range(0, BUCKETS, BLOCK)], pa.binary())],
+            [pa.array(range(BLOCKS), pa.int32()),
+             pa.array([part.tobytes() for part in np.split(total.ravel(), BLOCKS)], pa.binary())],
             names=["block", "sums"])
     return gradient
 
@@ -185,8 +192,8 @@ def _combined(parts: DataFrame) -> np.ndarray:
               .groupBy("block").applyInPandas(_add_blocks, grouped.schema))
     blocks = sorted((r["block"], r["sums"]) for r in summed.collect())  # as large as the weights
     if not blocks:
-        return np.zeros((BUCKETS, CLASSES + 1), np.float32)
-    return np.frombuffer(b"".join(b for _, b in blocks), np.float32).reshape(BUCKETS, CLASSES + 1)
+        return np.zeros((WIDTH + 1, ROWS), np.float32)
+    return np.frombuffer(b"".join(b for _, b in blocks), np.float32).reshape(WIDTH + 1, ROWS)
 
 
 def fit_maxent(texts: DataFrame, passes: int = PASSES) -> tuple[MaxentModel, DataFrame, int, int]:
@@ -208,15 +215,17 @@ def fit_maxent(texts: DataFrame, passes: int = PASSES) -> tuple[MaxentModel, Dat
     frequent = counts.where(F.col("n") > max(1, tokens // FREQUENT)).select("word", "n").toArrow()
     words = frequent["word"].to_numpy().view(np.uint64)
     order = words.argsort()
-    share = (held[:, 0] + 0.5) / (tokens + 0.5 * CLASSES)
-    model = MaxentModel(own, np.log(share).astype(np.float32), np.zeros((BUCKETS, CLASSES), np.float32), words[order],
+    members = (held[:, 0] + 0.5).reshape(WIDTH, WIDTH)
+    share = np.vstack([members.sum(axis=1), members])
+    share = (share / share.sum(axis=1, keepdims=True)).astype(np.float32)
+    model = MaxentModel(own, np.log(share), np.zeros((ROWS, WIDTH), np.float32), words[order],
                         frequent["n"].to_numpy()[order], np.log10(held[:, 0] + 0.5 * (held[:, 1] + 1)))
     for turn in range(passes):
         shared = context.broadcast(model)
         part = texts.where(F.pmod(F.col("fold"), F.lit(passes)) == turn).select("text")
         found = _combined(part.mapInArrow(_gradient(shared), "block int, sums binary"))
-        expected = found[:, -1:] * share.astype(np.float32)
-        model.weights += np.clip(found[:, :-1] / (expected + 2) / 2, -1, 1)
+        expected = found[-1][:, None] * np.tile(share, (BUCKETS, 1))
+        model.weights += np.clip(found[:-1].T / (expected + 2) / 2, -1, 1)
     return model, counts, tokens, distinct
 
 
@@ -230,8 +239,9 @@ def _score(shared):
                 target, features = model.classes(hashes, endings), context_features(keys, sizes)
                 value = np.empty(len(target))
                 for at in range(0, len(target), SLICE):
-                    p = model.probabilities(features[:, at:at + SLICE])
-                    value[at:at + SLICE] = np.log10(np.maximum(p[np.arange(len(p)), target[at:at + SLICE]], 1e-30))
+                    _, chosen, p = model.choices(features[:, at:at + SLICE], target[at:at + SLICE])
+                    steps = np.log10(np.maximum(p[np.arange(len(p)), chosen], 1e-30))
+                    value[at:at + SLICE] = steps.reshape(2, -1).sum(axis=0)
                 value -= model.within[target]
                 known = np.zeros(len(hashes), bool)
                 count = np.zeros(len(hashes))
