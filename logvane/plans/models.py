@@ -15,12 +15,14 @@ from pyspark.ml.evaluation import (BinaryClassificationEvaluator, MulticlassClas
 from pyspark.ml.feature import (CountVectorizer, HashingTF, RFormula, SQLTransformer, StandardScaler, Tokenizer,
                                 VectorAssembler, Word2Vec)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logvane.functions.fields import words_lower_whitespace
+from logvane.functions.fields import field, split_fields, words_lower_whitespace
+from logvane.functions.times import parse_millis_time
 from logvane.operators.keyed import upsert_by_key
 from logvane.operators.sampling import split_by_order, split_random
 from logvane.plans.common import service_records
@@ -34,17 +36,16 @@ SEED = 42
 
 # ----------------------------------------------------------------------------- matrix factorization
 
-RATINGS_PER_BLOCK = 100_000
+ALS_BLOCKS = 8
 
 
-def als_blocks(spark: SparkSession, n_ratings: int) -> int:
-    """ALS user/item blocks sized to the data: about 100k ratings per block.
+def als_blocks(spark: SparkSession) -> int:
+    """User and item blocks of a factorization: the session setting ``spark.logvane.als.blocks``, else 8.
 
-    Few blocks keep small inputs from paying per-block shuffle overhead;
-    large inputs get up to twice the cluster parallelism.
+    The number changes the factors slightly, so it never follows the data or
+    the cluster by itself.  Raise it for more ratings than 8 tasks can hold.
     """
-    cap = max(2, 2 * spark.sparkContext.defaultParallelism)
-    return int(min(cap, max(2, math.ceil(n_ratings / RATINGS_PER_BLOCK))))
+    return int(spark.conf.get("spark.logvane.als.blocks", str(ALS_BLOCKS)))
 
 
 def _rmse(predictions: DataFrame, label: str, prediction: str = "prediction") -> float:
@@ -52,7 +53,7 @@ def _rmse(predictions: DataFrame, label: str, prediction: str = "prediction") ->
 
 
 def als_implicit_fit(interactions: DataFrame, max_iter: int = 20, reg: float = 0.01, rank: int = 10) -> ALSModel:
-    blocks = als_blocks(interactions.sparkSession, interactions.count())
+    blocks = als_blocks(interactions.sparkSession)
     als = ALS(userCol="uid", itemCol="series_id", ratingCol="views", implicitPrefs=True, maxIter=max_iter,
               regParam=reg, rank=rank, seed=SEED, coldStartStrategy="drop", numUserBlocks=blocks,
               numItemBlocks=blocks)
@@ -121,7 +122,7 @@ def als_grid_search(spark: SparkSession, root: str, run_dir: str | None = None)
     test = test.join(train.select("uid").distinct(), "uid", "left_semi") \
         .join(train.select("series_id").distinct(), "series_id", "left_semi").cache()
     n_scored = test.count()
-    blocks = als_blocks(spark, train.count())
+    blocks = als_blocks(spark)
     als = ALS(userCol="uid", itemCol="series_id", ratingCol="views", seed=SEED, coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)
     grid = [(r, g, i) for r in ALS_GRID["rank"] for g in ALS_GRID["reg"] for i in ALS_GRID["max_iter"]]
@@ -159,7 +160,7 @@ def als_explicit_rmse(spark: SparkSession, root: str, max_iter: int = 5, reg: fl
     scorable = test.join(train.select("uid").distinct(), "uid", "left_semi") \
         .join(train.select("series_id").distinct(), "series_id", "left_semi")
     n_train, n_test = train.count(), test.count()
-    blocks = als_blocks(spark, n_train)
+    blocks = als_blocks(spark)
     model = ALS(userCol="uid", itemCol="series_id", ratingCol="rating", maxIter=max_iter, regParam=reg,
                 seed=SEED, coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks).fit(train)
     scored = model.transform(scorable)
@@ -171,21 +172,26 @@ def als_explicit_rmse(spark: SparkSession, root: str, max_iter: int = 5, reg: fl
                                  "n_train bigint, n_scored bigint, n_dropped bigint, rmse double")
 
 
-ALS_CV_GRID = {"rank": [5, 10], "reg": [0.01, 0.1], "max_iter": [10]}
+ALS_CV_GRID = {"rank": [5, 10], "reg": [0.01, 0.1], "max_iter": [5, 10]}
 
 
 def als_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
-    """Rank, regularization and iterations chosen by k-fold CV, then test RMSE on a held-out 20%."""
+    """Rank, regularization and iterations chosen by k-fold CV, then test RMSE on a held-out 20%.
+
+    A pair's fold comes from its hash, so reruns compare the same folds.
+    """
     pairs = split_random(_rating_pairs(spark, root), 0.8, SEED, ["uid", "series_id"]).cache()
-    train = pairs.where(F.col("set") == "train").drop("set")
+    fold = F.pmod(F.xxhash64(F.lit("fold"), "uid", "series_id"), F.lit(folds)).cast("int")
+    train = pairs.where(F.col("set") == "train").drop("set").withColumn("fold", fold)
     test = pairs.where(F.col("set") == "test").drop("set")
-    blocks = als_blocks(spark, train.count())
+    blocks = als_blocks(spark)
     als = ALS(userCol="uid", itemCol="series_id", ratingCol="rating", seed=SEED, coldStartStrategy="drop",
               numUserBlocks=blocks, numItemBlocks=blocks)
     grid = (ParamGridBuilder().addGrid(als.rank, ALS_CV_GRID["rank"]).addGrid(als.regParam, ALS_CV_GRID["reg"])
             .addGrid(als.maxIter, ALS_CV_GRID["max_iter"]).build())
     evaluator = RegressionEvaluator(labelCol="rating", metricName="rmse")
-    cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=SEED)
+    cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
+                        foldCol="fold")
     model = cv.fit(train)
     best = model.bestModel
     best_idx = min(range(len(grid)), key=lambda k: model.avgMetrics[k])
@@ -246,7 +252,8 @@ def embedding_classifiers(spark: SparkSession, root: str) -> DataFrame:
     """Forest, perceptron and one-vs-rest classifiers on labelled embeddings; held-out accuracy.
 
     Labels are indexed by frequency for training and predictions are decoded
-    back to the original labels (IndexToString) before scoring.
+    back to the original labels (IndexToString) before scoring.  Vectors of
+    another than the most common length cannot be used and are counted in ``n_left_out``.
     """
     from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassifier, OneVsRest,
                                            RandomForestClassifier)
@@ -254,7 +261,8 @@ def embedding_classifiers(spark: SparkSession, root: str) -> DataFrame:
 
     emb = read_table(spark, root, "embeddings", "vec_id", "embedding", "label").where(
         F.col("label").isNotNull() & F.col("embedding").isNotNull())
-    dim = emb.select(F.max(F.size("embedding"))).first()[0] or 0
+    lengths = emb.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), F.desc("d")).collect()
+    dim, left_out = (lengths[0]["d"] if lengths else 0), sum(r["count"] for r in lengths[1:])
     data = (emb.where(F.size("embedding") == dim)
             .select("vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
                     F.col("label").cast("string").alias("label_text")))
@@ -272,9 +280,9 @@ def embedding_classifiers(spark: SparkSession, root: str) -> DataFrame:
     for name, est in models:
         decoded = decode.transform(est.fit(tr).transform(te))
         correct = decoded.agg(F.avg((F.col("predicted_label") == F.col("label_text")).cast("double"))).first()[0]
-        rows.append((name, float(correct or 0.0), n_test))
+        rows.append((name, float(correct or 0.0), n_test, left_out))
     split.unpersist()
-    return spark.createDataFrame(rows, "model string, accuracy double, n_test bigint")
+    return spark.createDataFrame(rows, "model string, accuracy double, n_test bigint, n_left_out bigint")
 
 
 def text_quality_cross_validate(spark: SparkSession, root: str, folds: int = 2) -> DataFrame:
@@ -420,28 +428,37 @@ def session_gap_survival(spark: SparkSession, root: str) -> DataFrame:
 
     The gap after each request is the time to the user's next request
     (observed, censor = 1); after the last request it runs to the end of the
-    log and is censored (censor = 0).  Gaps are in minutes.  Features: hour
-    of day and weekend.
+    log and is censored (censor = 0).  Gaps are in minutes, from times to the
+    millisecond; gaps of no length, which the model cannot take, are counted in
+    ``n_zero``.  Features: hour of day and weekend.  ``quantiles`` are the gaps
+    that 30 and 60 percent of the requests stay below, at the mean features.
     """
     from pyspark.ml.regression import AFTSurvivalRegression
 
-    recs = service_records(spark, root).where(F.col("user") != "NULL").select("user", "event_time", "record_id")
+    exact = parse_millis_time(field(split_fields(F.col("value"), "|"), 1))
+    recs = (service_records(spark, root, "value").where(F.col("user") != "NULL")
+            .select("user", exact.alias("event_time"), "record_id"))
     end = recs.agg(F.max("event_time")).first()[0]
     nxt = next_event_times(recs, "user", "event_time", "record_id")
     gaps = nxt.select(
         "event_time",
         F.coalesce("next_time", F.lit(end)).alias("_until"),
         F.when(F.col("next_time").isNull(), 0.0).otherwise(1.0).alias("censor"))
-    data = (gaps.withColumn("label", (F.unix_micros("_until") - F.unix_micros("event_time")) / 6e7)
-            .where(F.col("label") > 0)
+    gaps = gaps.withColumn("label", (F.unix_micros("_until") - F.unix_micros("event_time")) / 6e7).cache()
+    data = (gaps.where(F.col("label") > 0)
             .withColumn("hour", F.hour("event_time").cast("double"))
             .withColumn("weekend", F.when(F.dayofweek("event_time").isin(1, 7), 1.0).otherwise(0.0)))
     data = VectorAssembler(inputCols=["hour", "weekend"], outputCol="features").transform(data)
     model = AFTSurvivalRegression(quantileProbabilities=[0.3, 0.6], quantilesCol="quantiles").fit(data)
-    n, n_cens = data.count(), data.where(F.col("censor") == 0).count()
+    n, n_cens, hour, weekend = data.agg(F.count("*"), F.count(F.when(F.col("censor") == 0, 1)), F.avg("hour"),
+                                        F.avg("weekend")).first()
+    n_zero = gaps.where(F.col("label") <= 0).count()
+    gaps.unpersist()
     return spark.createDataFrame(
-        [([float(v) for v in model.coefficients], float(model.intercept), float(model.scale), n, n_cens)],
-        "coefficients array<double>, intercept double, scale double, n bigint, n_censored bigint")
+        [([float(v) for v in model.coefficients], float(model.intercept), float(model.scale), n, n_cens, n_zero,
+          [float(v) for v in model.predictQuantiles(Vectors.dense([hour, weekend]))])],
+        "coefficients array<double>, intercept double, scale double, n bigint, n_censored bigint, n_zero bigint, "
+        "quantiles array<double>")
 
 
 # ----------------------------------------------------------------------------- more classifiers and regressors

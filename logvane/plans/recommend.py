@@ -60,9 +60,11 @@ def short_access_lines(spark: SparkSession, root: str) -> DataFrame:
     return short.agg(F.count(F.lit(1)).alias("short_lines"))
 
 
-def store_interactions(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the interactions table and return it as stored."""
+def store_interactions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the interactions table, and the number of short lines beside it; returns the stored table."""
+    path = path or work_path(spark, "interactions")
     media_detail_interactions(spark, root).write.mode("errorifexists").parquet(path)
+    short_access_lines(spark, root).write.mode("errorifexists").parquet(f"{path}_short_lines")
     return spark.read.parquet(path)
 
 
@@ -231,7 +233,9 @@ df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
 SELECT series_id, term, tf * ln((n.n + 1.0) / (df + 1.0)) AS weight FROM tf JOIN df USING (term), n"""
 
 
-def store_profiles(spark: SparkSession, root: str, path: str) -> DataFrame:
+def store_profiles(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the profiles table and return it as stored."""
+    path = path or work_path(spark, "content_profiles")
     content_profiles(spark, root).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -275,8 +279,9 @@ def content_neighbors(spark: SparkSession, root: str, k: int = 99) -> DataFrame:
     return ranked.select("series_id", "rank", "neighbor_id", "similarity")
 
 
-def store_neighbors(spark: SparkSession, root: str, path: str, k: int = 99) -> DataFrame:
+def store_neighbors(spark: SparkSession, root: str, path: str | None = None, k: int = 99) -> DataFrame:
     """Write the neighbour table and return it as stored."""
+    path = path or work_path(spark, "content_neighbors")
     content_neighbors(spark, root, k).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -149,8 +149,8 @@ def stream_land_by_time(spark: SparkSession, root: str, run_dir: str | None = No
                         max_lines_per_file: int = 1_000_000, max_bytes_per_file: int = 512_000) -> DataFrame:
     """Lines landed as text in 'yyyy-MM-dd/HHmm' folders of landing time (10-minute rounding).
 
-    Files roll at ``max_bytes_per_file`` bytes or ``max_lines_per_file`` lines,
-    and per trigger when run on a timer.
+    Files roll at ``max_bytes_per_file`` bytes, ``max_lines_per_file`` lines or
+    after being open for a minute.
     """
     d = _dir(spark, "stream_land_by_time", run_dir)
     s = stream_table(spark, root, "access_log").select(

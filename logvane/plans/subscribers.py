@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvane.operators.ranking import top_n_per_group, with_global_position
+from logvane.session import work_path
 from logvane.sources.tables import read_table
 
 # Field values that mean "no value" in landed text, compared case-insensitively.
@@ -98,7 +99,13 @@ def rule_failures(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """Rows failing each rule (a row can fail several); every rule listed."""
-    counts = rule_failures(spark, root).groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
+    return failures_per_rule(rule_failures(spark, root))
+
+
+def failures_per_rule(failed: DataFrame) -> DataFrame:
+    """Failures of every rule, 0 included."""
+    spark = failed.sparkSession
+    counts = failed.groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
     rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
     return rules.join(counts, "rule", "left").select("rule", F.coalesce("failures", F.lit(0)).alias("failures"))
 
@@ -106,10 +113,11 @@ def validate_subscribers(spark: SparkSession, root: str) -> DataFrame:
 RULES = ["name_blank", "sex_invalid", "age_missing", "age_out_of_range", "friend_unknown"]
 
 
-def quarantine_subscribers(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write failing rows with their rule to a quarantine table and return the counts."""
+def quarantine_subscribers(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write failing rows with their rule to a quarantine table and return its failures per rule."""
+    path = path or work_path(spark, "subscriber_quarantine")
     rule_failures(spark, root).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).groupBy("rule").agg(F.count(F.lit(1)).alias("failures"))
+    return failures_per_rule(spark.read.parquet(path))
 
 
 VALIDATE_SUBSCRIBERS_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvane.functions.fields import words_lower_whitespace, words_on_single_space
+from logvane.session import materialize, work_path
 from logvane.sources.tables import read_table
 
 
@@ -38,6 +39,13 @@ def write_word_counts(counts: DataFrame, path: str, mode: str = "errorifexists")
         .write.mode(mode).text(path)
 
 
+def store_word_counts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Count the words once, store the counts as 'word,count' lines and return them."""
+    counts = materialize(word_count(spark, root))
+    write_word_counts(counts, path or work_path(spark, "word_counts"))
+    return counts
+
+
 def salted_word_count(spark: SparkSession, root: str, salts: int = 16) -> DataFrame:
     """Word counts in two steps, (word, salt) then word, for texts where one word dominates.
 
@@ -96,8 +104,9 @@ SELECT word, string_agg(file_name || '-->' || CAST(count AS VARCHAR), chr(9) ORD
 FROM t GROUP BY word"""
 
 
-def build_inverted_index(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Write the (word, file, count) table, then the index built from it."""
+def build_inverted_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the (word, file, count) table, then the index built from it; returns the stored index."""
+    out_dir = out_dir or work_path(spark, "inverted_index")
     term_document_counts(spark, root).write.mode("errorifexists").parquet(f"{out_dir}/term_counts")
     index = postings(spark.read.parquet(f"{out_dir}/term_counts"))
     index.write.mode("errorifexists").parquet(f"{out_dir}/index")

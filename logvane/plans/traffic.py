@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logvane.functions.fields import field_from_end
 from logvane.plans import sql_parts as q
 from logvane.plans.common import flow_fields, flow_records
+from logvane.session import materialize, work_path
 from logvane.sources.tables import read_table
 
 PHONE_PREFIXES = ["135", "136", "137", "138", "139"]  # buckets 0..4; every other phone is bucket 5
@@ -66,9 +67,20 @@ SELECT phone, CAST(CASE WHEN prefix(phone, '135') THEN 0 WHEN prefix(phone, '136
 FROM t"""
 
 
-def write_by_prefix(by_prefix: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One output folder per bucket (six in all when every bucket occurs)."""
-    by_prefix.repartition("bucket").write.mode(mode).partitionBy("bucket").parquet(path)
+def write_by_prefix(by_prefix: DataFrame, path: str, mode: str = "errorifexists",
+                    buckets: int = len(PHONE_PREFIXES) + 1) -> None:
+    """One output folder per bucket, also for a bucket without phones."""
+    for i in range(buckets):
+        by_prefix.where(F.col("bucket") == i).drop("bucket").write.mode(mode).parquet(f"{path}/bucket={i}")
+
+
+def store_by_prefix(spark: SparkSession, root: str, path: str | None = None,
+                    prefixes: list[str] = PHONE_PREFIXES) -> DataFrame:
+    """Write the per-phone totals to one output per prefix and one for the rest; returns what was stored."""
+    path = path or work_path(spark, "traffic_by_prefix")
+    totals_once = materialize(traffic_by_prefix(spark, root, prefixes))
+    write_by_prefix(totals_once, path, buckets=len(prefixes) + 1)
+    return spark.read.schema(totals_once.schema).parquet(path).select(totals_once.columns)
 
 
 def largest_downloads(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -2,8 +2,8 @@
 
 All jobs read and write times in UTC.  Intermediate tables, stream
 checkpoints and model folders live under the shared folder named by
-``spark.checkpoint.dir`` (or the warehouse folder when that is unset), never
-on a machine-local path, so they survive the loss of an executor.
+``spark.checkpoint.dir``, so they survive the loss of an executor.  In local
+mode the warehouse folder stands in when that is unset; on a cluster it must be set.
 """
 
 from __future__ import annotations
@@ -42,12 +42,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data.
 
     Taken from ``spark.checkpoint.dir``; when that is unset, from the
-    SparkContext checkpoint folder, else from the warehouse folder.
+    SparkContext checkpoint folder, else in local mode from the warehouse
+    folder.  A cluster without a shared folder is an error: its executors
+    could not read each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_logvane_work"
     return root.rstrip("/")
 

@@ -9,6 +9,11 @@ again with the same checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,7 @@ from logvane.operators.range_join import join_range
 from logvane.plans.common import UNKNOWN_PROVINCE, purchase_rejects, purchases, flow_records
 from logvane.plans.service import WINDOW_MINUTES
 from logvane.plans.traffic import totals
+from logvane.sources import fs
 from logvane.streaming import sinks
 
 
@@ -260,24 +266,44 @@ def source_headers(source_file):
                         F.lit("fileName"), F.regexp_extract(source_file, r"(?s)^[^/]*/(.*)$", 1))
 
 
-def lines_per_file(longest_line_bytes: int, max_lines: int, max_bytes: int) -> int:
-    """Lines per file so that no file exceeds ``max_bytes`` (each line ends with a newline)."""
-    return max(1, min(max_lines, max_bytes // max(1, longest_line_bytes + 1)))
+def rolled_lines(lines: DataFrame, folder_col: str, max_lines: int, max_bytes: int, max_seconds: float) -> DataFrame:
+    """``lines`` with ``_file``: the folder, a slash and the number of the line's file within its task and folder.
+
+    A file is full when the next line would take it over ``max_bytes`` (a
+    longer line has a file of its own), when it holds ``max_lines``, or when it
+    has been open for ``max_seconds``.  Large folders are spread over several tasks.
+    """
+    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, number, held, size, opened = None, 0, 0, 0, 0.0
+        for batch in batches:
+            numbers, now = [], time.monotonic()
+            lengths = pc.fill_null(pc.binary_length(batch.column("line")), 0).to_pylist()
+            for name, length in zip(batch.column(folder_col).to_pylist(), lengths):
+                if name != folder:
+                    folder, number, held, size, opened = name, 0, 0, 0, now
+                elif held == max_lines or size + length + 1 > max_bytes or now - opened >= max_seconds:
+                    number, held, size, opened = number + 1, 0, 0, now
+                held, size = held + 1, size + length + 1
+                numbers.append(f"{name or ''}/{number}")
+            yield pa.RecordBatch.from_arrays([batch.column("line"), pa.array(numbers, pa.string())],
+                                             names=["line", "_file"])
+    spread = lines.select(folder_col, "line").hint("rebalance", folder_col).sortWithinPartitions(folder_col)
+    return spread.mapInArrow(roll, "line string, _file string")
 
 
 def land_text_job(stream: DataFrame, run_dir: str, folder_col: str, max_lines_per_file: int = 1_000_000,
-                  max_bytes_per_file: int = 512_000, processing_time: str | None = None) -> DataFrame:
+                  max_bytes_per_file: int = 512_000, max_seconds_per_file: float = 60,
+                  processing_time: str | None = None) -> DataFrame:
     """Land each log_id's line once as text under its folder; return (log_id, folder) landed.
 
-    Files roll by age (one set of files per trigger, e.g.
-    ``processing_time='60 seconds'``), by line count and by size: Spark
-    writers split files by record count, so each batch caps the lines per
-    file at what the batch's longest line allows under ``max_bytes_per_file``.
-    No file exceeds either limit; files can be smaller than the byte limit.
+    The files lie under ``<run_dir>/out/<folder>/`` and roll by size, by
+    line count and by age (see ``rolled_lines``); every trigger closes its
+    files.  A batch is written to a staging folder first and its files then
+    take their places, so a replay after a failure neither loses nor repeats lines.
     """
     spark = stream.sparkSession
     out, ck = _out(run_dir)
-    manifest = f"{run_dir}/manifest"
+    staging, manifest = f"{run_dir}/staging", f"{run_dir}/manifest"
 
     def write(df: DataFrame, batch_id: int) -> None:
         if sinks.complete_attempt(spark, manifest, batch_id):
@@ -287,11 +313,11 @@ def land_text_job(stream: DataFrame, run_dir: str, folder_col: str, max_lines_pe
         if stored is not None:
             new = new.join(stored.where(F.col("batch_id") < batch_id).select("log_id"), "log_id", "left_anti")
         new = new.persist()
-        longest = new.agg(F.max(F.octet_length("line"))).first()[0] or 0
-        per_file = lines_per_file(longest, max_lines_per_file, max_bytes_per_file)
-        (new.select(folder_col, "line").repartition(folder_col).write.mode("errorifexists")
-         .option("maxRecordsPerFile", per_file)
-         .partitionBy(folder_col).text(sinks.new_attempt(out, batch_id)))
+        if not sinks.complete_attempt(spark, staging, batch_id):
+            rolled_lines(new, folder_col, max_lines_per_file, max_bytes_per_file, max_seconds_per_file).write.partitionBy(
+                "_file").text(sinks.new_attempt(staging, batch_id))
+        fs.place_partition_files(spark, sinks.complete_attempt(spark, staging, batch_id), out,
+                                 f"part-{batch_id:06d}")
         sinks.write_batch(new.select("log_id", folder_col), manifest, batch_id)
         new.unpersist()
 

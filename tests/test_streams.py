@@ -149,9 +149,11 @@ def test_access_landing_and_routes(spark, scratch):
     run = f"{scratch}/time"
     folders = {r["log_id"]: r["folder"] for r in streams.stream_land_by_time(spark, land, run).collect()}
     assert folders == {1: "2026-03-01/1010", 2: "2026-03-01/1020", 3: "2026-03-01/1010"}
-    landed = spark.read.text(f"{run}/out").where(F.col("folder") == "2026-03-01/1010").count()
-    assert landed == 2
-    paths = {r["log_id"]: r["path"] for r in streams.stream_land_by_header(spark, land).collect()}
+    assert spark.read.text(f"{run}/out/2026-03-01/1010").count() == 2
+    assert [r["value"] for r in spark.read.text(f"{run}/out/2026-03-01/1020").collect()] == ["x,y"]
+    by_header = f"{scratch}/header"
+    paths = {r["log_id"]: r["path"] for r in streams.stream_land_by_header(spark, land, by_header).collect()}
+    assert [r["value"] for r in spark.read.text(f"{by_header}/out/epg-a02/x.log").collect()] == ["x,y"]
     assert paths == {1: "epg-a01/access.2026-03-01.log", 2: "epg-a02/x.log", 3: "nohost/"}
     ingested = streams.ingest_access_log(spark, land).collect()
     assert sorted(r["log_id"] for r in ingested) == [1, 2, 3]
