@@ -190,7 +190,7 @@ def als_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFr
     grid = (ParamGridBuilder().addGrid(als.rank, ALS_CV_GRID["rank"]).addGrid(als.regParam, ALS_CV_GRID["reg"])
             .addGrid(als.maxIter, ALS_CV_GRID["max_iter"]).build())
     evaluator = RegressionEvaluator(labelCol="rating", metricName="rmse")
-    cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
+    cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, parallelism=4,
                         foldCol="fold")
     model = cv.fit(train)
     best = model.bestModel
