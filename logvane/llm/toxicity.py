@@ -2,18 +2,22 @@
 
 A text becomes a dozen rates: how dense insults are overall and in the densest
 passage, how many stand near a second-person word, capitals, punctuation, and
-words disguised with digits or signs.  Gradient-boosted trees learn from these
-on a bounded sample of labelled rows; isotonic regression on labelled rows that
-the trees did not see turns their output into a probability.
+words disguised with digits or signs.  Insults come from a fixed lexicon and,
+for languages and slang that it lacks, from a second one of word beginnings that
+labelled toxic texts use far more often than others.  Gradient-boosted trees
+learn from these on a bounded sample of labelled rows; isotonic regression on
+labelled rows that the trees did not see turns their output into a probability.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -44,10 +48,15 @@ tú ti tus vosotros usted ustedes""".split())
 DISGUISE = str.maketrans("013457@$!|", "oieastasil")
 
 FEATURES = ("insults", "distinct_insults", "densest", "near_second_person", "second_person", "capitals", "shouted",
-            "punctuation", "exclamations", "disguised", "disguised_insults", "length")
+            "punctuation", "exclamations", "disguised", "disguised_insults", "length", "learned", "densest_learned")
 MAX_LABELLED = 20_000  # labelled rows that fit the model, the bound of the training sample
 PASSAGE = 100  # words of the densest passage
 NEAR = 4  # words between an insult and a second-person word
+BEGINNINGS = range(4, 11)  # letters of the word beginnings that can be learned
+MIN_EVIDENCE = 25.0  # likelihood ratio statistic (G) of a learned beginning; chance gives 25 about once in 1.7 million
+MIN_LIFT = 5.0  # how much larger a share of the toxic texts than of the others has it
+MAX_LEARNED = 5_000  # beginnings that a model keeps, those with the most evidence first
+MEMO = 500_000  # words or beginnings that a Python worker remembers
 
 _WORDS = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_][0-9@$!|*]{1,3}(?=[^\W\d_])")
@@ -57,7 +66,35 @@ _CAPITALS = bytes(range(65, 91))
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def text_features(text: str | None, lexicon: frozenset[str] = LEXICON) -> list[float]:
+def word_beginnings(word: str) -> list[str]:
+    return [word[:n] for n in BEGINNINGS if n <= len(word)]
+
+
+class LearnedWords(dict):
+    """Whether a word starts with one of the learned beginnings, remembered for each word."""
+
+    def __init__(self, beginnings: frozenset[str]):
+        super().__init__()
+        self.beginnings = beginnings
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) > MEMO:
+            self.clear()
+        found = self[word] = not self.beginnings.isdisjoint(word_beginnings(word))
+        return found
+
+
+def _densest(hits: list[int]) -> int:
+    """The most hits within one passage, from their places in order."""
+    first = most = 0
+    for k, i in enumerate(hits):
+        while i - hits[first] >= PASSAGE:
+            first += 1
+        most = max(most, k - first + 1)
+    return most
+
+
+def text_features(text: str | None, learned: LearnedWords, lexicon: frozenset[str] = LEXICON) -> list[float]:
     """The values of ``FEATURES`` for a whole text; a null text counts as empty."""
     text = text or ""
     words = _WORDS.findall(text.lower())
@@ -69,23 +106,58 @@ def text_features(text: str | None, lexicon: frozenset[str] = LEXICON) -> list[f
         left = _TOKEN_LEFT.search(text, max(0, m.start() - 20), m.end()).group()
         token = (left + _TOKEN_RIGHT.match(text, m.end(), m.end() + 20).group()).lower()
         bad += token.translate(DISGUISE) in lexicon
-    first = densest = 0
-    for k, i in enumerate(hits):
-        while i - hits[first] >= PASSAGE:
-            first += 1
-        densest = max(densest, k - first + 1)
+    taught = [i for i, w in enumerate(words) if learned[w]] if learned.beginnings else []
     near = sum(any(w in SECOND_PERSON for w in words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
-    rate, chars = 1 / max(n, 1), 1 / max(len(raw), 1)
-    return [len(hits) * rate, len({words[i] for i in hits}) * 1.0, densest / min(max(n, 1), PASSAGE), near * rate,
+    rate, chars, passage = 1 / max(n, 1), 1 / max(len(raw), 1), min(max(n, 1), PASSAGE)
+    return [len(hits) * rate, len({words[i] for i in hits}) * 1.0, _densest(hits) / passage, near * rate,
             sum(w in SECOND_PERSON for w in words) * rate, (len(raw) - len(raw.translate(None, _CAPITALS))) * chars,
             len(_SHOUT.findall(text)) * rate, (len(raw) - len(raw.translate(None, _PUNCTUATION))) * chars,
-            text.count("!") * rate, disguised * rate, bad * rate, float(n)]
+            text.count("!") * rate, disguised * rate, bad * rate, float(n), len(taught) * rate,
+            _densest(taught) / passage]
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield pd.Series([text_features(t) for t in batch])
+def feature_values(text: Column, beginnings: frozenset[str]) -> Column:
+    """``FEATURES`` of a text column as an array."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def values(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        learned = LearnedWords(beginnings)
+        for batch in texts:
+            yield pd.Series([text_features(t, learned) for t in batch])
+    return values(text)
+
+
+def learn_beginnings(sample: DataFrame) -> frozenset[str]:
+    """Word beginnings that mark the toxic texts of ``sample`` (``label`` and ``text``).
+
+    Every text counts once for each of its beginnings, and equal texts once in all.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b for b, _ in seen], pa.string()),
+                                               pa.array([toxic for _, toxic in seen], pa.bool_()),
+                                               pa.array(list(seen.values()), pa.int64())], names=["beginning", "toxic", "n"])
+        seen: Counter = Counter()
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+                words = set(_WORDS.findall((text.as_py() or "").lower()))
+                seen.update((b, label > 0) for b in {b for w in words for b in word_beginnings(w)})
+                if len(seen) > MEMO:
+                    yield rows()
+                    seen = Counter()
+        if seen:
+            yield rows()
+
+    texts = (sample.withColumn("mark", F.xxhash64("text")).dropDuplicates(["mark", "label"]).select("label", "text"))
+    n = texts.agg(F.count(F.when(F.col("label") > 0, 1)), F.count(F.when(F.col("label") <= 0, 1))).first()
+    counts = (texts.mapInArrow(count, "beginning string, toxic boolean, n long").groupBy("beginning")
+              .agg(F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("bad"),
+                   F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("n"))).alias("good")))
+    expected = (F.col("bad") + F.col("good")) * (n[0] / max(sum(n), 1))
+    part = lambda seen, due: F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
+    evidence = 2 * (part(F.col("bad"), expected) + part(F.col("good"), F.col("bad") + F.col("good") - expected))
+    kept = (counts.where(F.col("bad") * n[1] >= MIN_LIFT * F.col("good") * n[0]).withColumn("evidence", evidence)
+            .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "beginning").limit(MAX_LEARNED))
+    return frozenset(r["beginning"] for r in kept.select("beginning").collect())
 
 
 def remainder(id_column: Column, divisor: int) -> Column:
@@ -100,12 +172,14 @@ class ToxicityModel:
     trees: GBTClassificationModel | None
     calibration: IsotonicRegressionModel | None
     share: float
+    beginnings: frozenset[str] = frozenset()
 
     def add_scores(self, docs: DataFrame, text_column: str = "text", score: str = "score") -> DataFrame:
         """``docs`` with a probability from 0 to 1 that each text is toxic."""
         if self.trees is None:
             return docs.withColumn(score, F.lit(self.share))
-        held = docs.select(F.struct("*").alias("doc"), array_to_vector(_features(F.col(text_column))).alias("features"))
+        held = docs.select(F.struct("*").alias("doc"), array_to_vector(feature_values(F.col(text_column), self.beginnings))
+                           .alias("features"))
         raw = self.trees.transform(held).select("doc", vector_to_array("probability")[1].alias("raw"))
         calibrated = self.calibration.transform(raw).select("doc.*", F.col("calibrated").alias(score))
         return calibrated.withColumn(score, F.least(F.greatest(F.col(score), F.lit(0.0)), F.lit(1.0)))
@@ -122,16 +196,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
              .agg(F.max(label_column).cast("double").alias("label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
     sample = stored(docs.join(F.broadcast(known), F.col(id_column) == F.col("_id"))
-                    .select("_id", "label", _features(F.col(text_column)).alias("values")), "toxicity_sample")
+                    .select("_id", "label", F.col(text_column).alias("text")), "toxicity_sample")
     rows = sample.count()
     share = float(sample.agg(F.avg("label")).first()[0] or 0.0)
     if not 0 < share < 1:
         return ToxicityModel(None, None, share)
-    held = (sample.select("_id", "label", array_to_vector("values").alias("features"))
+    beginnings = learn_beginnings(sample)
+    values = stored(sample.select("_id", "label", feature_values(F.col("text"), beginnings).alias("values")),
+                    "toxicity_features")
+    held = (values.select("_id", "label", array_to_vector("values").alias("features"))
             .coalesce(1).sortWithinPartitions("_id", "label"))  # a bounded sample; in a fixed order, reruns fit the same trees
     grow = held.where(remainder(F.col("_id"), 9) % 3 != 2) if rows >= 30 else held
     check = held.where(remainder(F.col("_id"), 9) % 3 == 2) if rows >= 30 else held
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, minInstancesPerNode=3).fit(grow)
     raw = trees.transform(check).select("label", vector_to_array("probability")[1].alias("raw"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(raw)
-    return ToxicityModel(trees, calibration, share)
+    return ToxicityModel(trees, calibration, share, beginnings)

@@ -209,6 +209,23 @@ def test_toxicity_on_held_out_rows(spark):
     assert flat.agg(F.max("score")).first()[0] == 0
 
 
+def test_toxicity_learns_words_outside_the_lexicon(spark):
+    """Half of the toxic texts use made-up abuse that only the labels reveal."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(300):
+        words = _text(i, 60).split()
+        for _ in range(4 if i % 3 == 0 else 0):
+            rude = "zorblak" + rng.choice(["", "en", "ig", "um"]) if i % 2 else "idiot"
+            words.insert(rng.randrange(len(words)), rude)
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(df, df.where("doc_id % 5 <> 0").select("doc_id", "toxic"))
+    assert "zorblak" in model.beginnings and {b[:4] for b in model.beginnings} == {"zorb", "idio"}
+    got = {r.doc_id: r.score for r in model.add_scores(df).collect()}
+    assert np.mean([(got[i] >= 0.7) == bool(t) for i, _, t in rows if i % 5 == 0]) > 0.97
+
+
 def test_license_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [(1, _text(1, 300) + "\n" + notice), (2, notice), (3, _text(3, 50)), (4, None), (5, "MIT"),
