@@ -22,6 +22,7 @@ from logvane.plans import sql_parts as q
 from logvane.plans.common import (UNKNOWN_PROVINCE, access_fields, access_requests, channel_of,
                                   client_ipv4, detail_requests, distinct_logs, locate,
                                   province_or_unknown, request_columns)
+from logvane.session import materialize
 from logvane.sources.tables import read_table
 
 
@@ -304,8 +305,8 @@ def province_channel_grid(spark: SparkSession, root: str) -> DataFrame:
 
     lines = _channel_lines(spark, root).withColumn("ip_num", ipv4_to_num(F.col("ip")))
     located = locate(lines, spark, root, "ip_num", ["province"])
-    counts = (located.groupBy(province_or_unknown(F.col("province")).alias("province"), "channel")
-              .agg(F.count(F.lit(1)).alias("visits")))
+    counts = materialize(located.groupBy(province_or_unknown(F.col("province")).alias("province"), "channel")
+                         .agg(F.count(F.lit(1)).alias("visits")))  # read twice below
     names = read_table(spark, root, "ip_ranges", "province").distinct().collect()
     provinces = sorted({r["province"] for r in names} | {UNKNOWN_PROVINCE})
     grid = (counts.select("channel").distinct()

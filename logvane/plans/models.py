@@ -28,7 +28,7 @@ from logvane.operators.sampling import split_by_order, split_random
 from logvane.plans.common import service_records
 from logvane.plans.recommend import latest_ratings_of, media_detail_interactions
 from logvane.plans.traffic import traffic_totals
-from logvane.session import work_path
+from logvane.session import materialize, work_path
 from logvane.sources.tables import read_table
 
 SEED = 42
@@ -387,7 +387,7 @@ def text_topic_mix(spark: SparkSession, root: str, k: int = 10, max_iter: int =
     """Each file's topic distribution under the same LDA settings."""
     from pyspark.ml.clustering import LDA
 
-    vec, _ = _word_vectors(spark, root)
+    vec = materialize(_word_vectors(spark, root)[0])  # every iteration reads it
     model = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online").fit(vec)
     return model.transform(vec).select("file_name", vector_to_array("topicDistribution").alias("topic_mix"))
 
