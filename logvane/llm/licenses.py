@@ -1,10 +1,12 @@
 """Licence notices in texts, found by MinHash bands over overlapping windows.
 
-Templates and texts become five-word shingles.  For every template length the
-text is covered by overlapping windows a quarter longer than the template.
+Templates and texts become five-word shingles.  Short templates are compared
+with every window of exactly their length, so a complete short notice agrees
+with its template in every band and is always found.  For longer templates the
+text is covered by overlapping windows about a quarter longer than the template.
 Windows whose MinHash signature agrees with a template's in any band retrieve
 it.  A window that holds four fifths of a template has a similarity of at least
-0.55 with it, which the band settings below find with a probability of 0.997.
+0.5 with it, which the band settings below find with a probability of 0.99.
 Retrieved templates are then verified: the exact share of their shingles in the
 window must reach the threshold.
 """
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-BANDS, ROWS = 16, 2  # 1 - (1 - 0.55 ** 2) ** 16 = 0.997
+BANDS, ROWS = 16, 2  # 1 - (1 - 0.5 ** 2) ** 16 = 0.99
+SHORT = 10  # shingles of a template up to which windows start at every word and have its exact length
 SEGMENT = 1 << 16  # shingles whose signatures are held at a time
 
 _CREATIVE_COMMONS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
@@ -103,19 +106,21 @@ def _signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 class Templates:
-    """Shingles and band keys of the templates, by window step."""
+    """Shingles and band keys of the templates, by window step and steps in a window."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in templates]
-        self.shingles = [np.unique(shingle_hashes(text.encode())) for _, text in templates]
+        runs = [shingle_hashes(text.encode()) for _, text in templates]
+        self.shingles = [np.unique(run) for run in runs]
         short = [name for name, s in zip(self.names, self.shingles) if not len(s)]
         if short:
             raise ValueError(f"templates of fewer than {SHINGLE} words: {short}")
-        self.steps: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for i, s in enumerate(self.shingles):
-            keys = _bands(_signatures(s).min(axis=1, keepdims=True))[:, 0]
-            self.steps.setdefault(-(-len(s) // 4), []).append((i, keys))
-        self.longest = max(5 * step for step in self.steps)
+        self.steps: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = {}
+        for i, run in enumerate(runs):
+            keys = _bands(_signatures(run).min(axis=1, keepdims=True))[:, 0]
+            step, count = (1, len(run)) if len(run) <= SHORT else (-(-len(run) // 4), 5)
+            self.steps.setdefault(step, {}).setdefault(count, []).append((i, keys))
+        self.longest = max(step * count for step, counts in self.steps.items() for count in counts)
 
     def retrieve(self, shingles: np.ndarray) -> list[tuple[int, int, int]]:
         """Template, start and end of every window that agrees in some band."""
@@ -123,15 +128,17 @@ class Templates:
         for base in range(0, len(shingles), SEGMENT):
             part = shingles[base:base + SEGMENT + self.longest]
             hashed = _signatures(part)
-            for step, templates in self.steps.items():
+            for step, counts in self.steps.items():
                 blocks = np.minimum.reduceat(hashed, np.arange(0, len(part), step), axis=1) if step > 1 else hashed
-                window = blocks.copy()
-                for k in range(1, min(5, blocks.shape[1])):
-                    np.minimum(window[:, :-k], blocks[:, k:], out=window[:, :-k])
-                keys = _bands(window)
-                for i, own in templates:
-                    for at in np.flatnonzero((keys == own[:, None]).any(axis=0)).tolist():
-                        found.append((i, base + at * step, base + (at + 5) * step))
+                window, held = blocks.copy(), 1
+                for count, templates in sorted(counts.items()):
+                    for k in range(held, min(count, blocks.shape[1])):
+                        np.minimum(window[:, :-k], blocks[:, k:], out=window[:, :-k])
+                    held = count
+                    keys = _bands(window)
+                    for i, own in templates:
+                        for at in np.flatnonzero((keys == own[:, None]).any(axis=0)).tolist():
+                            found.append((i, base + at * step, base + (at + count) * step))
         return found
 
 

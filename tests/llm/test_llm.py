@@ -235,6 +235,18 @@ def test_license_notices(spark):
     assert got == {1: [("Apache-2.0", 1.0)], 2: [("Apache-2.0", 1.0)], 3: [], 4: [], 5: [], 6: [("MIT", 1.0)]}
 
 
+def test_short_notices_are_found_in_any_text(spark):
+    notices = [(name, text) for name, text in licenses.TEMPLATES if len(text.split()) <= 12]
+    rows = []
+    for i in range(20 * len(notices)):
+        before, after = _text(i, 30), _text(1000 + i, 30)
+        rows.append((i, f"{before}\n{notices[i % len(notices)][1]}\n{after}"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: {x.license: (x.share, x.word) for x in r.licenses} for r in licenses.add_licenses(df).collect()}
+    assert [i for i, _ in rows if got[i].get(notices[i % len(notices)][0], (0,))[0] < 1] == []
+    assert all(got[i]["MIT"] == (1.0, 30) for i, _ in rows if i % len(notices) == 0)
+
+
 def test_site_boilerplate_goes(spark):
     page = "<html><nav>Menu</nav><p>own {0}<br>of <b>page</b> {0}</p><script>x<p>y</script><footer>Imprint</footer>"
     rows = [(i, f"http://Big.example/{i}", page.format(i)) for i in range(20)]
