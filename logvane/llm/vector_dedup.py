@@ -8,12 +8,16 @@ a bound that reaches the target recall.  The bound comes from neighbours drawn
 at exactly the threshold around a sample of vectors.  Whatever meets in a cell
 is verified by its exact cosine.
 
-Equal vectors are indexed once and counted.  Cells with many members are cut
-into tiles; a cell passes on link counts and a spanning forest, not its pairs.
+Equal vectors are indexed once and counted.  The grid grows with the number of
+vectors.  Both the members and the visitors of a cell are cut into tiles, and
+every tile of members meets every tile of visitors on its own, so a task holds
+two tiles however many vectors are close.  It passes on link counts and a
+spanning forest, not its pairs.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +29,10 @@ from logvane.llm.components import components
 from logvane.llm.tables import stored
 
 SAMPLE = 10_000  # vectors that fit the codebooks and the bound; every vector is indexed
-CODEWORDS = 32  # per half, so 1,024 cells
+CODEWORDS = 32  # per half at least, so 1,024 cells
+CELL = 1_000  # vectors in an average cell beyond which there are more codewords
 RECALL = 0.95  # of neighbours at exactly the threshold; as either of two may find the other, more are found
-TILE = 2_000  # members of a cell that one task compares
+TILE = 2_000  # members of a cell, and visitors, that one task compares
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -66,20 +71,21 @@ class MultiIndex:
         border[np.arange(len(far)), home] = 0
         return home, border**2
 
-    def moves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Home cell of each vector and the squared distance to every cell of the grid."""
+    def moves(self, units: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """For each half, the home codeword of each vector and the squared distance to every other."""
         half = units.shape[1] // 2
-        a, left = self._moves(units[:, :half], self.books[0])
-        b, right = self._moves(units[:, half:], self.books[1])
-        grid = (left[:, :, None] + right[:, None, :]).reshape(len(units), -1)
-        return a * len(self.books[1]) + b, grid
+        return self._moves(units[:, :half], self.books[0]), self._moves(units[:, half:], self.books[1])
 
-    def visits(self, units: np.ndarray) -> list[np.ndarray]:
-        """Cells that each vector visits, its home cell first, by distance."""
-        _, grid = self.moves(units)
-        order = grid.argsort(axis=1, kind="stable")
-        stop = (grid <= self.bound).sum(axis=1)
-        return [o[:n] for o, n in zip(order, stop)]
+    def visits(self, units: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Home cell of each vector, and the cells that it visits, by distance."""
+        (a, left), (b, right) = self.moves(units)
+        width, cells = len(self.books[1]), []
+        for x, y in zip(left, right):
+            rows, columns = np.flatnonzero(x <= self.bound), np.flatnonzero(y <= self.bound)
+            far = x[rows, None] + y[columns]
+            i, j = np.nonzero(far <= self.bound)
+            cells.append((rows[i] * width + columns[j])[far[i, j].argsort(kind="stable")])
+        return a * width + b, cells
 
 
 def fit_index(sample: np.ndarray, min_cosine: float, codewords: int = CODEWORDS, recall: float = RECALL) -> MultiIndex:
@@ -92,50 +98,60 @@ def fit_index(sample: np.ndarray, min_cosine: float, codewords: int = CODEWORDS,
     aside -= (aside * tried).sum(1, keepdims=True) * tried
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     near = min_cosine * tried + np.sqrt(max(0.0, 1 - min_cosine**2)) * aside
-    cell, _ = index.moves(near)
-    _, grid = index.moves(tried)
-    index.bound = float(np.quantile(grid[np.arange(len(tried)), cell], recall))
+    every = np.arange(len(tried))
+    far = [moves[every, home] for (home, _), (_, moves) in zip(index.moves(near), index.moves(tried))]
+    index.bound = float(np.quantile(far[0] + far[1], recall))
     return index
 
 
+def _join(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> list[np.ndarray]:
+    """Merge the groups in ``label`` along the pairs ``i``, ``j``; returns the places of the pairs that did it."""
+    used = []
+    while True:
+        apart = np.flatnonzero(label[i] != label[j])
+        if not len(apart):
+            return used
+        one, other = label[i[apart]], label[j[apart]]
+        high, first = np.unique(np.maximum(one, other), return_index=True)
+        into = np.arange(len(label))
+        into[high] = np.minimum(one, other)[first]
+        while (into[into] != into).any():
+            into = into[into]
+        label[:] = into[label]
+        used.append(apart[first])
+
+
 def _compare(min_cosine: float):
-    """Links of the vectors that meet in one tile of a cell."""
+    """Links between a tile of a cell's members and a tile of its visitors."""
     def links(table: pa.Table) -> pa.Table:
         unit = np.stack(table["unit"].to_numpy(zero_copy_only=False))
-        node, home, cell = (table[c].to_numpy() for c in ("node", "home", "cell"))
-        size, copies, member = (table[c].to_numpy(zero_copy_only=False) for c in ("size", "copies", "member"))
+        node, home, size, copies = (table[c].to_numpy() for c in ("node", "home", "size", "copies"))
+        member = table["member"].to_numpy(zero_copy_only=False)
         visited = table["visits"].to_numpy(zero_copy_only=False)
-        inside = np.flatnonzero(member)
+        inside, guests = np.flatnonzero(member), np.flatnonzero(~member)
         found = np.zeros(len(node), np.int64)
-        root = {}
-
-        def top(x):
-            while root.get(x, x) != x:
-                x = root[x]
-            return x
-
+        _, label = np.unique(node, return_inverse=True)
         a, b = [], []
-        for at in range(0, len(node), 512):
-            block = slice(at, at + 512)
+        for at in range(0, len(guests), 512):
+            block = guests[at:at + 512]
             i, j = np.nonzero(unit[block] @ unit[inside].T >= min_cosine)
-            i, j = i + at, inside[j]
+            i, j = block[i], inside[j]
             real = (node[i] != node[j]) & (size[i] == size[j])
             i, j = i[real], j[real]
             np.add.at(found, i, copies[j])
             # the other way round is counted where j visits i's home, unless it never goes there
-            alone = np.array([home[x] not in visited[y] for x, y in zip(i.tolist(), j.tolist())], bool)
-            if alone.any():
-                np.add.at(found, j[alone], copies[i[alone]])
-            for x, y in zip(i.tolist(), j.tolist()):
-                p, q = top(x), top(y)
-                if p != q:
-                    root[max(p, q)] = min(p, q)
-                    a.append(x)
-                    b.append(y)
+            away = np.flatnonzero(home[i] != home[j])
+            alone = away[[home[x] not in visited[y] for x, y in zip(i[away].tolist(), j[away].tolist())]] \
+                if len(away) else away
+            np.add.at(found, j[alone], copies[i[alone]])
+            for used in _join(label, i, j):
+                a.append(node[i[used]])
+                b.append(node[j[used]])
         some = np.flatnonzero(found)
-        return pa.table({"node": pa.array(np.concatenate([node[some], node[np.array(a, np.int64)]]), pa.int64()),
-                         "links": pa.array(np.concatenate([found[some], np.zeros(len(a), np.int64)]), pa.int64()),
-                         "other": pa.array([None] * len(some) + node[np.array(b, np.int64)].tolist(), pa.int64())})
+        joined, to = np.concatenate([node[:0], *a]), np.concatenate([node[:0], *b])
+        return pa.table({"node": pa.array(np.concatenate([node[some], joined]), pa.int64()),
+                         "links": pa.array(np.concatenate([found[some], np.zeros(len(joined), np.int64)]), pa.int64()),
+                         "other": pa.array([None] * len(some) + to.tolist(), pa.int64())})
     return links
 
 
@@ -157,7 +173,7 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     distinct = stored(rows.where(F.col("vector").isNotNull()).groupBy("vector")
                       .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
                       .withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
-    longest = distinct.agg(F.max(F.size("vector"))).first()[0]
+    longest, n = distinct.agg(F.max(F.size("vector")), F.count("*")).first()
     alone = rows.where(F.col("vector").isNull()).select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"), F.lit(True).alias("kept"))
     if longest is None:
@@ -171,30 +187,37 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
         return _unit(out)
 
     sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
-    index = fit_index(units(sample["vector"]), min_cosine, codewords, recall)
+    index = fit_index(units(sample["vector"]), min_cosine, max(codewords, math.ceil(math.sqrt(n / CELL))), recall)
     shared = rows.sparkSession.sparkContext.broadcast(index)
 
     def place(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                unit, cells = units(part["vector"]), shared.value.visits(units(part["vector"]))
+                unit = units(part["vector"])
+                home, cells = shared.value.visits(unit)
                 yield pa.RecordBatch.from_arrays(
                     [part["node"], part["copies"], pa.array([len(v) for v in part["vector"]], pa.int32()),
-                     pa.array([int(c[0]) for c in cells], pa.int32()), pa.array(list(cells), pa.list_(pa.int32())),
+                     pa.array(home, pa.int32()), pa.array(cells, pa.list_(pa.int32())),
                      pa.array(list(unit), pa.list_(pa.float64()))],
                     names=["node", "copies", "size", "home", "visits", "unit"])
 
     placed = stored(distinct.select("node", "copies", "vector").mapInArrow(
         place, "node long, copies long, size int, home int, visits array<int>, unit array<double>"), "placed_vectors")
-    tiles = stored(placed.groupBy("home").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
-                   .withColumnRenamed("home", "cell"), "cell_tiles")  # one row per cell
-    own = F.pmod(F.xxhash64("node"), "tiles").cast("int")
+    inside = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
+    guests = (placed.select(F.explode("visits").alias("cell")).groupBy("cell")
+              .agg(F.ceil(F.count("*") / tile).cast("int").alias("guest_tiles")))
+    tiles = stored(inside.join(guests, "cell"), "cell_tiles")  # one row per cell
+    own = F.xxhash64("node")
+    as_guest = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(
+        t.alias("tile"), F.pmod(own, "guest_tiles").cast("int").alias("guest_tile"), F.lit(False).alias("member")))
+    as_member = F.transform(F.sequence(F.lit(0), F.col("guest_tiles") - 1), lambda t: F.struct(
+        F.pmod(own, "tiles").cast("int").alias("tile"), t.alias("guest_tile"), F.lit(True).alias("member")))
     met = (placed.withColumn("cell", F.explode("visits")).join(F.broadcast(tiles), "cell")
-           .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-           .withColumn("member", (F.col("cell") == F.col("home")) & (F.col("tile") == own)))
-    found = stored(met.groupBy("cell", "tile").applyInArrow(_compare(min_cosine), "node long, links long, other long"),
-                   "vector_links")
+           .withColumn("place", F.explode(F.when(F.col("cell") == F.col("home"), F.concat(as_guest, as_member))
+                                          .otherwise(as_guest))).select("*", "place.*").drop("place"))
+    found = stored(met.groupBy("cell", "tile", "guest_tile").applyInArrow(
+        _compare(min_cosine), "node long, links long, other long"), "vector_links")
     counts = found.where("links > 0").groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.where("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")))
     linked = distinct.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -191,6 +191,32 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_dedup.link_vectors(df.limit(0)).count() == 0
 
 
+def test_close_vectors_meet_in_bounded_tiles(spark, monkeypatch):
+    compare, tile = vector_dedup._compare, 50
+
+    def bounded(min_cosine):
+        links = compare(min_cosine)
+
+        def checked(table):
+            if table.num_rows > 4 * tile:
+                raise ValueError(f"{table.num_rows} vectors in one task")
+            return links(table)
+        return checked
+
+    monkeypatch.setattr(vector_dedup, "_compare", bounded)
+    rng = np.random.default_rng(6)
+    data = np.concatenate([np.ones((400, 8)) + 0.12 * rng.normal(size=(400, 8)), rng.normal(size=(200, 8))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = {r.id: r for r in vector_dedup.link_vectors(df, codewords=2, recall=1.0, tile=tile).collect()}
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    assert [got[i].n_links for i in range(len(data))] == (near.sum(1) - 1).tolist()
+    parent = np.arange(len(data))
+    for _ in data:
+        parent = np.array([parent[row].min() for row in near])
+    assert [got[i].component for i in range(len(data))] == parent.tolist()
+
+
 def test_toxicity_on_held_out_rows(spark):
     rude = ["idiot", "moron", "pathetic", "scum"]  # made-up abuse for the test
     rng = random.Random(1)
