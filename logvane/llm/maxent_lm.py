@@ -47,21 +47,20 @@ _SALTS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint64)
 
 
 class _Words(dict):
-    """Hash, ending class and context key of every word seen, kept as growing arrays."""
+    """Hash and ending class of every word seen, kept as growing arrays."""
 
     def __init__(self):
         super().__init__()
-        self.hashes, self.endings, self.keys = array("Q"), array("i"), array("Q")
+        self.hashes, self.endings = array("Q"), array("i")
 
     def __missing__(self, word: bytes) -> int:
         place = self[word] = len(self)
         self.hashes.append(xxhash.xxh64_intdigest(word))
         self.endings.append(xxhash.xxh32_intdigest(word[-2:]) % ENDING_CLASSES)
-        self.keys.append(xxhash.xxh32_intdigest(word[-4:]))
         return place
 
-    def tokens(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes, ending classes and context keys of all tokens of ``texts``, and the tokens per text."""
+    def tokens(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes and ending classes of all tokens of ``texts``, and the tokens per text."""
         if len(self) > MEMO:
             self.clear()
             self.__init__()
@@ -73,15 +72,15 @@ class _Words(dict):
             at.extend(map(self.__getitem__, words))
         at = np.array(at, np.int64)
         return (np.frombuffer(self.hashes, np.uint64)[at], np.frombuffer(self.endings, np.int32)[at],
-                np.frombuffer(self.keys, np.uint64)[at], np.array(sizes, np.int64))
+                np.array(sizes, np.int64))
 
 
-def context_features(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def context_features(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hashed features of every token, one row for each kind; nothing crosses the start of a text."""
-    place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     back = []
     for n in (1, 2, 3):
-        shifted = np.concatenate([np.zeros(min(n, len(keys)), np.uint64), keys[:-n]])
+        shifted = np.concatenate([np.zeros(min(n, len(hashes)), np.uint64), hashes[:-n]])
         back.append(np.where(place >= n, shifted, np.uint64(7)))
     kinds = (back[0], back[1], back[2], back[0] * np.uint64(31) + back[1] * np.uint64(1_000_003))
     return np.stack([((k + np.uint64(i)) * _SALTS[i] >> np.uint64(15)) & np.uint64(BUCKETS - 1)
@@ -163,8 +162,8 @@ def _gradient(shared):
         total = np.zeros((WIDTH + 1, ROWS), np.float32)
         for batch in batches:
             for _, group in _groups(batch):
-                hashes, endings, keys, sizes = words.tokens(group)
-                target, features = model.classes(hashes, endings), context_features(keys, sizes)
+                hashes, endings, sizes = words.tokens(group)
+                target, features = model.classes(hashes, endings), context_features(hashes, sizes)
                 for at in range(0, len(target), SLICE):
                     rows, chosen, p = model.choices(features[:, at:at + SLICE], target[at:at + SLICE])
                     error = -p.T.astype(np.float64, order="C")
@@ -235,8 +234,8 @@ def _score(shared):
         model, words = shared.value, _Words()
         for batch in batches:
             for first, group in _groups(batch):
-                hashes, endings, keys, sizes = words.tokens(group)
-                target, features = model.classes(hashes, endings), context_features(keys, sizes)
+                hashes, endings, sizes = words.tokens(group)
+                target, features = model.classes(hashes, endings), context_features(hashes, sizes)
                 value = np.empty(len(target))
                 for at in range(0, len(target), SLICE):
                     _, chosen, p = model.choices(features[:, at:at + SLICE], target[at:at + SLICE])

@@ -176,6 +176,16 @@ def test_model_scores(spark, docs):
     assert all(r.train_tokens == sum(counts.values()) and r.score < 0 for r in got)
 
 
+def test_context_features_tell_words_with_one_ending_apart():
+    def features(text):
+        hashes, _, sizes = maxent_lm._Words().tokens([text.encode()])
+        return maxent_lm.context_features(hashes, sizes)[:, -2]
+
+    for one, other in (("nation", "station"), ("東京駅", "西京駅")):
+        a, b = features(f"the {one} grew"), features(f"the {other} grew")
+        assert a[0] != b[0] and a[3] != b[3] and a[1] == b[1]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
