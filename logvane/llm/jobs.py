@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvane.llm import exact_dedup, licenses, maxent_lm, mixing, packing, simhash, site_lines, toxicity, vector_dedup, warc
+from logvane.llm import (centroids, exact_dedup, licenses, maxent_lm, mixing, packing, simhash, site_lines, token_files,
+                         toxicity, vector_dedup, warc, whitening)
 from logvane.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -88,3 +89,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = maxent_lm.score_texts(docs.select(F.col("doc_id").alias("id"), fold, held_out("doc_id"), "text"))
     return scores.select(F.col("id").alias("doc_id"), held_out("id"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, read these back and report each document's place."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    files, folder = token_files.write_token_files(docs, packing.tokenizer_path("byte_bpe_50k.json"))
+    return token_files.read_token_files(files, folder).withColumnRenamed("id", "doc_id")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among eight, with its distance from the centroid."""
+    vectors = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return centroids.cluster_vectors(vectors).withColumnRenamed("id", "vec_id")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 widest whitened components of every vector, one row each."""
+    vectors = whitening.whiten_vectors(read_table(spark, data_dir, "embeddings", "vec_id", "embedding"))
+    return vectors.select("id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened")).select(
+        F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), "n", "deviation",
+        F.col("col").alias("whitened"), F.get("explained", F.col("pos")).alias("explained"), "identity_error")
