@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Text that stands for "no value" in landed fields, compared case-insensitively after trimming.
 NULL_WORDS = ["null", "undefined"]
@@ -72,6 +73,22 @@ def validate_fields(df: DataFrame, rules: dict[str, tuple[str, str]]) -> DataFra
     return counts.select(stacked.alias("r")).select("r.*")
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def only_json_object(text: Column, schema: StructType | str) -> Column:
+    """The one JSON object that a text holds, or NULL when it holds anything else, before or after it.
+
+    The JSON reader ignores what follows a complete value.  So the text is
+    read inside a list and inside an object: what closes one too early
+    leaves the other broken.
+    """
+    kind = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(kind), STRICT_JSON)
+    inside = F.from_json(F.concat(F.lit('{"o":'), text, F.lit("}")), "o struct<o: string>", STRICT_JSON)
+    return F.when((F.size(listed) == 1) & inside["o"].isNotNull(), F.get(listed, F.lit(0)))
+
+
 def json_to_columns(df: DataFrame, col: str, fields: dict[str, str]) -> DataFrame:
     """Parse a JSON payload column into typed fields; unknown fields are ignored.
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["access_log", "service_log", "purchase_log", "app_logs", "flow_log", "ip_ranges", "media_catalog",
-          "subscribers", "order_lines", "ratings", "text_files", "documents", "labels", "embeddings"]
+          "subscribers", "order_lines", "ratings", "text_files", "documents", "labels", "embeddings",
+          "signed_requests", "csv_files", "hot_ratings", "request_lines", "nested_text"]
 
 
 @pytest.fixture(scope="session")

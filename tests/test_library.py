@@ -12,7 +12,8 @@ from logvane.functions.cleaning import clean_fields, columns_to_json, json_to_co
 from logvane.operators.grouped import (aggregate_by_key, aggregate_two_level, cluster_by_key, cogroup,
                                        combine_by_key, dictionary_lookup, fold_ordered, group_values,
                                        partition_profile)
-from logvane.plans.batches import export_session_log, session_line, unpack_log_batches, verify_signed_requests
+from logvane.plans.batches import (batch_messages, check_log_batches, export_session_log, request_status, session_line,
+                                   unpack_events)
 from logvane.sources import readers, sinks
 
 
@@ -113,23 +114,43 @@ def test_grouped_operators(spark):
 
 def test_signed_requests(spark):
     secret = "not-a-real-secret"  # made up for the test
-    day = dt.datetime(2026, 3, 5, 10, 0, tzinfo=dt.timezone.utc)
+    day, path = dt.datetime(2026, 3, 5, 10, 0, tzinfo=dt.timezone.utc), "/daas/v1/log/report"
     good = hashlib.md5(f"20260305U001{secret}".encode()).hexdigest()
-    rows = [("/epg/log", "utf-8", "U001", good.upper(), day), ("/epg/log", "UTF-8", "U001", "0" * 32, day),
-            ("/epg/log", "UTF-8", None, None, day), ("/other", "UTF-8", "U001", good, day),
-            ("/epg/log", "latin1", "U001", good, day)]
-    df = spark.createDataFrame(rows, "path string, charset string, user string, sign string, received_at timestamp")
-    got = [r["status"] for r in verify_signed_requests(df, secret).collect()]
-    assert got == ["valid", "invalid", "unsigned", "bad_path", "bad_charset"]
+    rows = [(path + "/x", "utf-8", "U001", good.upper(), day, "valid"), (path, None, "U001", good, day, "valid"),
+            (path, "UTF-8", "U001", "0" * 32, day, "invalid"), (path, "latin1", "U001", "", day, "invalid"),
+            (path, "UTF-8", "U001", " " + good, day, "invalid"), (path, "latin1", "U001", good, day, "bad charset"),
+            (path, "latin1", None, None, day, "bad charset"), (path, "", "U001", good, day, "bad charset"),
+            (path, "Utf-16", None, good, day, "unsigned"), (path, "UTF-8", "", good, day, "invalid"),
+            ("/DAAS/v1/log/report", "UTF-8", "U001", good, day, "bad path"), (None, None, None, None, day, "bad path")]
+    df = spark.createDataFrame(rows, "path string, charset string, user string, sign string, received_at timestamp, want string")
+    assert [r for r in request_status(df, secret).collect() if r["status"] != r["want"]] == []
+
+
+def test_log_batches_keep_messages_and_reasons(spark):
+    bodies = ['{"logType": "epg", "logVersion": 2, "logMsg": ["a", null, " \\u00e9\\t", "", 15, true, "{x}"]}',
+              '{"logMsg": ["a"]}] tail', '{"logMsg": ["a"]} tail', '{"logMsg": ["a"]}, {}', '{"logMsg": ["a"]}, "x": 1',
+              '{"logMsg": ["a", {"b": 1}]}', '{"logMsg": [[]]}', '{"logMsg": "[1]"}', '{"logMsg": null}', "{}", '["a"]', "",
+              "{'logMsg': ['a']}", '{"logMsg": ["a"', None, '{"logType": "EPG", "logMsg": ["a", "a"]}', '{"logMsg": []}']
+    df = spark.createDataFrame([(i, "/daas/v1/log/report", None, None, None, None, b) for i, b in enumerate(bodies)],
+                               "request_id int, path string, charset string, user string, sign string, "
+                               "received_at timestamp, body string")
+    checked = check_log_batches(df)
+    got = [tuple(r) for r in batch_messages(checked).orderBy("request_id", "position").collect()]
+    first = [(0, k, m, "epg", "2", "epg", False) for k, m in [(1, "a"), (3, " é\t"), (4, ""), (5, "15"), (6, "true"), (7, "{x}")]]
+    assert got == first + [(15, 1, "a", "EPG", None, None, False), (15, 2, "a", "EPG", None, None, False)]
+    reasons = {r.request_id: r.reason for r in checked.collect()}
+    assert [i for i, r in reasons.items() if r is None] == [0, 15, 16]
+    assert {i for i, r in reasons.items() if r == "not one JSON object"} == {1, 2, 3, 4, 10, 11, 12, 13}
+    assert {i for i, r in reasons.items() if r == "no list of messages"} == {5, 6, 7, 8, 9} and reasons[14] == "no body"
 
 
 def test_unpack_batches_and_session_lines(spark, data_dir):
     bodies = [(1, '{"header": {"app": "a"}, "events": [{"t": 1}, {"t": 2}]}'),
-              (2, '{"logType": "x", "logMsg": ["m1"]}'), (3, '{"header": '), (4, "[1, 2]")]
+              (2, '{"events": ["m1"]}'), (3, '{"header": '), (4, "[1, 2]")]
     df = spark.createDataFrame(bodies, "id long, body string")
-    rows = unpack_log_batches(df, "id").collect()
+    rows = unpack_events(df, "id").collect()
     assert sorted((r["id"], r["pos"]) for r in rows) == [(1, 0), (1, 1), (2, 0)]
-    assert [r["headers"] for r in rows if r["id"] == 2] == [{"model": "epg"}]
+    assert [r["headers"] for r in rows if r["id"] == 2] == [{}]
     line = session_line(spark.createDataFrame([("1.2.3.4", "/x")], "srcIpv4 string, url string")).first()
     assert line["session_line"].split("|") == ["1.2.3.4", "0", "80", "NULL", "0", "80", "NULL", "NULL", "NULL",
                                                "0", "0", "NULL", "NULL", "/x"]
