@@ -44,6 +44,11 @@ def words_on_single_space(col: Column) -> Column:
     return F.filter(F.split(col, " ", -1), lambda t: t != "")
 
 
+def words_by_pattern(col: Column, pattern: str = "[a-z0-9_]+") -> Column:
+    """Every run of text that matches ``pattern``, after lower-casing."""
+    return F.regexp_extract_all(F.lower(col), F.lit(pattern), F.lit(0))
+
+
 def words_lower_whitespace(col: Column) -> Column:
     """Lower-cased tokens between runs of whitespace, empty tokens dropped."""
     return F.filter(F.split(F.lower(col), r"\s+", -1), lambda t: t != "")

@@ -51,16 +51,19 @@ def aggregate_by_key(df: DataFrame, keys: list[str], bucket: str, value: str, ze
     return per_bucket.groupBy(*keys).agg(F.sum("_m").alias("result"))
 
 
-def combine_by_key(df: DataFrame, keys: list[str], value: str, create, merge, merge_type: str,
-                   zero: Column) -> DataFrame:
-    """Per key: fold the key's values (sorted) with ``merge`` from ``zero``, then finish with ``create``.
-
-    ``merge(acc, x)`` and ``create(acc)`` are Column lambdas, evaluated by
-    the higher-order ``aggregate`` function inside the JVM.
+def combine_by_key(df: DataFrame, keys: list[str], create: dict[str, Column], merge: dict[str, Column],
+                   finish: dict[str, Column], row_id: list[str], spread: int = 32) -> DataFrame:
+    """Per key: buffers made from its rows, merged with each other, and results made from the merged ones.
+
+    ``create`` names aggregates over rows, ``merge`` aggregates over buffers
+    of the same names, ``finish`` expressions over the merged buffers.  Rows
+    are dealt to ``spread`` buffers per key by a hash of ``row_id``, so a hot
+    key is never gathered in one task.
     """
-    listed = F.sort_array(F.collect_list(value))
-    folded = F.aggregate(listed, zero.cast(merge_type), merge, create)
-    return df.groupBy(*keys).agg(folded.alias("result"))
+    deal = F.pmod(F.xxhash64(*row_id), F.lit(spread)).alias("_deal")
+    parts = df.groupBy(*keys, deal).agg(*[c.alias(n) for n, c in create.items()])
+    merged = parts.groupBy(*keys).agg(*[c.alias(n) for n, c in merge.items()])
+    return merged.select(*keys, *[c.alias(n) for n, c in finish.items()])
 
 
 def partition_profile(df: DataFrame, value: str) -> DataFrame:

@@ -12,6 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FREQUENT = 10_000  # most keys that travel to the rows
+
+
+def join_by_frequency(rows: DataFrame, table: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """Inner join with ``table``, which has one row per key and in ``count`` how many of the ``total`` rows hold it.
+
+    Keys that hold over 1 in 10,000 rows are at most 10,000; they are
+    broadcast.  Only the others are shuffled, and none of them is hot.
+    ``table`` is read three times and should be stored.
+    """
+    frequent = F.col(count) * FREQUENT > total
+    often = rows.join(F.broadcast(table.where(frequent)), key)
+    seldom = rows.join(F.broadcast(table.where(frequent).select(key)), key, "left_anti").join(table.where(~frequent), key)
+    return often.unionByName(seldom)
+
+
 _PARTS = "_hot_parts"
 _CHUNK = "_hot_chunk"
 

@@ -34,6 +34,17 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
             .drop(_ID, _PART, _OFFSET))
 
 
+def with_group_position(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position inside each ``group`` following ``order`` (total within a group).
+
+    A place in the group is the place in the whole table less the first one
+    of the group, so a group of any size is sorted by many tasks.
+    """
+    placed = materialize(with_global_position(df, [F.col(group), *order], "_place"))
+    firsts = placed.groupBy(group).agg(F.min("_place").alias("_first"))
+    return placed.join(firsts, group).withColumn(name, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
+
+
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,
                     name: str = "rank", method: str = "row_number") -> DataFrame:
     """Keep the first ``n`` rows per group by ``order``.

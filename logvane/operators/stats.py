@@ -108,14 +108,25 @@ def gaussian_kde(df: DataFrame, col: str, points: list[float], bandwidth: float)
     return wide.select(stacked.alias("r")).select("r.point", "r.density")
 
 
-def average_ranks(df: DataFrame, col: str, name: str) -> DataFrame:
+def weighted_correlation(df: DataFrame, x: str, y: str, weight: str) -> DataFrame:
+    """Pearson correlation ``r`` of two columns whose rows each stand for ``weight`` rows."""
+    known = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    means = known.agg(*[F.try_divide(F.sum(F.col(weight) * F.col(c)), F.sum(weight)) for c in (x, y)]).first()
+    dx, dy = (F.col(c) - F.lit(m) for c, m in zip((x, y), means))
+    total = lambda c: F.sum(F.col(weight) * c)
+    return known.agg(F.try_divide(total(dx * dy), F.sqrt(total(dx * dx) * total(dy * dy))).alias("r"))
+
+
+def average_ranks(df: DataFrame, col: str, name: str, weight: str | None = None) -> DataFrame:
     """Add the 1-based rank of ``col`` with ties taking their average rank.
 
+    With ``weight`` each row stands for that many.
+
     The distinct values are sorted once and numbered with running counts
     over range partitions, so a column with many distinct values never
     needs a single-partition window.
     """
-    hist = df.groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
+    hist = df.groupBy(col).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_cnt"))
     cum = with_running_total(hist, [F.col(col)], "_cnt", "_upto")
     ranks = cum.select(col, (F.col("_upto") - F.col("_cnt") + (F.col("_cnt") + 1) / 2.0).alias(name))
     return df.join(ranks, col)

@@ -16,7 +16,7 @@ from logvane.functions.fields import field
 from logvane.functions.ip import ip_sort_key, ip_version
 from logvane.functions.times import parse_mixed_time, whole_seconds_between
 from logvane.functions.urls import url_host, url_page, url_param, url_site
-from logvane.operators.ranking import first_n, top_n_per_group, with_global_position
+from logvane.operators.ranking import first_n, top_n_per_group, with_global_position, with_group_position
 from logvane.operators.skew import salted_count
 from logvane.plans import sql_parts as q
 from logvane.plans.common import (UNKNOWN_PROVINCE, access_fields, access_requests, channel_of,
@@ -25,6 +25,8 @@ from logvane.plans.common import (UNKNOWN_PROVINCE, access_fields, access_reques
 from logvane.session import materialize
 from logvane.sources.tables import read_table
 
+DAY_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
 
 # ----------------------------------------------------------------------------- geolocation
 
@@ -286,6 +288,27 @@ SELECT string_split(line, '|')[3] AS "user", count(*) AS requests
 FROM acc WHERE len(string_split(line, '|')) >= 3 GROUP BY 1"""
 
 
+def request_lines(lines: DataFrame) -> DataFrame:
+    """Day and URL of plain request lines; lines without a real day or a URL are skipped."""
+    f = F.split(F.trim("line"), " +", -1)
+    day = F.when(field(f, 0).rlike(DAY_PATTERN), field(f, 0).try_cast("date"))
+    return lines.select(day.alias("day"), field(f, 1).alias("url")).where("day IS NOT NULL AND url IS NOT NULL")
+
+
+def url_requests_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per day and URL with the URL's position in its day, the most requested first."""
+    counts = (request_lines(read_table(spark, root, "request_lines", "line"))
+              .groupBy("day", "url").agg(F.count("*").alias("requests")))
+    return with_group_position(counts, "day", [F.desc("requests"), F.asc("url")])
+
+
+URL_REQUESTS_BY_DAY_SQL = f"""
+WITH f AS (SELECT regexp_split_to_array(trim(line), ' +') AS f FROM request_lines),
+r AS (SELECT CASE WHEN regexp_matches(f[1], '{DAY_PATTERN}') THEN TRY_CAST(f[1] AS DATE) END AS day, f[2] AS url FROM f),
+c AS (SELECT day, url, count(*) AS requests FROM r WHERE day IS NOT NULL AND url IS NOT NULL GROUP BY 1, 2)
+SELECT day, url, requests, row_number() OVER (PARTITION BY day ORDER BY requests DESC, url) AS position FROM c"""
+
+
 # ----------------------------------------------------------------------------- provinces x channels
 
 def _channel_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -149,7 +149,7 @@ def _rating_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def als_explicit_rmse(spark: SparkSession, root: str, max_iter: int = 5, reg: float = 0.01) -> DataFrame:
-    """Explicit factorization on ratings, seeded 80/20 split of pairs, test RMSE.
+    """Explicit factorization on ratings, seeded 80/20 split of pairs, RMSE on both parts.
 
     Test pairs with a user or series unseen in train are dropped and
     counted rather than scored as NaN.
@@ -166,10 +166,11 @@ def als_explicit_rmse(spark: SparkSession, root: str, max_iter: int = 5, reg: fl
     scored = model.transform(scorable)
     n_scored = scored.count()
     rmse = _rmse(scored, "rating") if n_scored else None
+    train_rmse = _rmse(model.transform(train), "rating") if n_train else None
     pairs.unpersist()
     train.unpersist()
-    return spark.createDataFrame([(n_train, n_scored, n_test - n_scored, rmse)],
-                                 "n_train bigint, n_scored bigint, n_dropped bigint, rmse double")
+    return spark.createDataFrame([(n_train, n_scored, n_test - n_scored, rmse, train_rmse)],
+                                 "n_train bigint, n_scored bigint, n_dropped bigint, rmse double, train_rmse double")
 
 
 ALS_CV_GRID = {"rank": [5, 10], "reg": [0.01, 0.1], "max_iter": [5, 10]}
@@ -534,12 +535,14 @@ def rating_linear_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def traffic_bisecting_kmeans(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
-    """Phones clustered top-down by upload and download totals; cluster and cost per phone."""
+    """Phones clustered top-down by upload and download totals; cluster, its centre and the cost per phone."""
     from pyspark.ml.clustering import BisectingKMeans
 
     data = _phone_features(spark, root).cache()
     model = BisectingKMeans(k=k, seed=SEED).fit(data)
+    centers = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     out = model.transform(data).select("phone", F.col("prediction").alias("cluster"),
+                                       F.get(centers, F.col("prediction")).alias("center"),
                                        F.lit(float(model.summary.trainingCost)).alias("training_cost"))
     data.unpersist()
     return out

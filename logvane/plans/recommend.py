@@ -83,7 +83,12 @@ lr AS (SELECT uid, series_id, arg_max(rating, (rated_at, rating_id)) AS rating,
 
 
 def item_cosine(ratings: DataFrame) -> DataFrame:
-    """Cosine similarity of every ordered pair of items sharing a user.
+    """Cosine similarity, where above zero, of every ordered pair of items sharing a user."""
+    return item_pairs(ratings).where(F.col("similarity") > 0)
+
+
+def item_pairs(ratings: DataFrame) -> DataFrame:
+    """Cosine similarity of every ordered pair of items sharing a user (null for an item whose ratings are all zero).
 
     ``ratings`` holds one (uid, series_id, rating) per pair.  Norms are
     over all users of a series.  The dot products come from a self-join
@@ -101,8 +106,16 @@ def item_cosine(ratings: DataFrame) -> DataFrame:
     na = norms.select(F.col("series_id").alias("series_a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("series_id").alias("series_b"), F.col("norm").alias("nb"))
     return (dots.join(na, "series_a").join(nb, "series_b")
-            .select("series_a", "series_b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity"))
-            .where(F.col("similarity") > 0))
+            .select("series_a", "series_b", F.try_divide("dot", F.col("na") * F.col("nb")).alias("similarity")))
+
+
+def item_cf_with_hot_users(spark: SparkSession, root: str) -> DataFrame:
+    """Similarity of every pair of series with a common user, where single users rated a large part of the catalog.
+
+    The pairs of such a user are dealt to many tasks and added up there; none is left out.
+    """
+    ratings = read_table(spark, root, "hot_ratings", "uid", "series_id", "rating", "rated_at", "rating_id")
+    return item_pairs(materialize(latest_ratings_of(ratings)))
 
 
 def item_similarity(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +134,15 @@ FROM d JOIN n na ON na.series_id = d.series_a JOIN n nb ON nb.series_id = d.seri
 WHERE dot / (na.norm * nb.norm) > 0"""
 
 
+ITEM_CF_WITH_HOT_USERS_SQL = f"""
+WITH {LATEST_RATED_CTE.replace("FROM ratings", "FROM hot_ratings")},
+n AS (SELECT series_id, sqrt(sum(rating * rating)) AS norm FROM lr GROUP BY series_id),
+d AS (SELECT a.series_id AS series_a, b.series_id AS series_b, sum(a.rating * b.rating) AS dot
+      FROM lr a JOIN lr b ON a.uid = b.uid AND a.series_id <> b.series_id GROUP BY 1, 2)
+SELECT series_a, series_b, dot / (na.norm * nb.norm) AS similarity
+FROM d JOIN n na ON na.series_id = d.series_a JOIN n nb ON nb.series_id = d.series_b"""
+
+
 CF_SPLIT = dt.datetime(2026, 3, 24, tzinfo=dt.timezone.utc)
 
 
@@ -261,7 +283,7 @@ def content_neighbors(spark: SparkSession, root: str, k: int = 99) -> DataFrame:
         .where(F.col("norm") > 0)
     a = terms.select(F.col("profile").alias("pa"), "term", F.col("weight").alias("wa"))
     b = terms.select(F.col("profile").alias("pb"), "term", F.col("weight").alias("wb"))
-    dots = a.join(b, "term").groupBy("pa", "pb").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot"))
+    dots = split_hot_join(a, b, "term", "pb").groupBy("pa", "pb").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot"))
     sims = (dots.join(norms.select(F.col("profile").alias("pa"), F.col("norm").alias("na")), "pa")
             .join(norms.select(F.col("profile").alias("pb"), F.col("norm").alias("nb")), "pb")
             .select("pa", "pb", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity"))

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logvane.functions.ip import ipv4_to_num
+from logvane.operators.grouped import combine_by_key
 from logvane.operators.ranking import top_n_per_group
-from logvane.operators.stats import average_ranks
+from logvane.operators.stats import average_ranks, weighted_correlation
 from logvane.plans import sql_parts as q
 from logvane.plans.common import UNKNOWN_PROVINCE, locate, province_or_unknown, purchases
+from logvane.session import materialize
 from logvane.sources.tables import read_table
 
+
 def amount():
     """Exact line amount, price * quantity (decimal)."""
     return F.col("price") * F.col("quantity")
@@ -179,12 +182,16 @@ def spend_quantile_bins(spark: SparkSession, root: str, bins: int = 3) -> DataFr
 
 
 def price_quantity_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson and Spearman (average ranks for ties) of price and quantity."""
-    lines = order_lines(spark, root, "line_id", "price", "quantity").select(
-        "line_id", F.col("price").cast("double").alias("price"), F.col("quantity").cast("double").alias("quantity"))
-    pearson = lines.agg(F.corr("price", "quantity").alias("r")).select(F.lit("pearson").alias("method"), "r")
-    ranked = average_ranks(average_ranks(lines, "price", "_rp"), "quantity", "_rq")
-    spearman = ranked.agg(F.corr("_rp", "_rq").alias("r")).select(F.lit("spearman").alias("method"), "r")
+    """Pearson and Spearman (average ranks for ties) of price and quantity.
+
+    Equal pairs are counted first, since there are few quantities.
+    """
+    lines = order_lines(spark, root, "price", "quantity")
+    pairs = materialize(lines.groupBy(F.col("price").cast("double").alias("price"),
+                                      F.col("quantity").cast("double").alias("quantity")).agg(F.count("*").alias("n")))
+    ranked = average_ranks(average_ranks(pairs, "price", "price_rank", "n"), "quantity", "quantity_rank", "n")
+    pearson = weighted_correlation(pairs, "price", "quantity", "n").select(F.lit("pearson").alias("method"), "r")
+    spearman = weighted_correlation(ranked, "price_rank", "quantity_rank", "n").select(F.lit("spearman").alias("method"), "r")
     return pearson.unionByName(spearman)
 
 
@@ -287,6 +294,29 @@ def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
         F.min("price").alias("min_price"), F.max("price").alias("max_price"))
 
 
+def category_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and standard deviation of prices per category, from sums that tasks merge.
+
+    The sums are exact decimals, so the result does not depend on how the rows are dealt.
+    """
+    squares = F.sum(F.col("price").cast("decimal(18,2)") * F.col("price"))
+    mean = F.col("total") / F.col("orders")
+    variance = F.col("squares") / F.col("orders") - mean * mean
+    return combine_by_key(
+        purchase_records(spark, root), ["category"],
+        {"orders": F.count("*"), "total": F.sum("price"), "squares": squares},
+        {"orders": F.sum("orders"), "total": F.sum("total").cast("double"), "squares": F.sum("squares").cast("double")},
+        {"orders": F.col("orders"), "mean_price": mean, "deviation": F.sqrt(F.greatest(variance, F.lit(0.0)))},
+        ["record_id"])
+
+
+CATEGORY_PRICE_SPREAD_SQL = f"""
+WITH {q.PURCHASES_CTE}
+SELECT category, count(*) AS orders, avg(CAST(price AS DOUBLE)) AS mean_price,
+       stddev_pop(CAST(price AS DOUBLE)) AS deviation
+FROM pur GROUP BY category"""
+
+
 CATEGORY_PRICE_STATS_SQL = f"""
 WITH {q.PURCHASES_CTE}
 SELECT category, count(*) AS orders, CAST(sum(price) AS DECIMAL(38,2)) AS total,

@@ -56,6 +56,12 @@ def stream_drop_late(spark: SparkSession, root: str, run_dir: str | None = None)
     return jobs.drop_late_job(_service_stream(spark, root), _dir(spark, "stream_drop_late", run_dir))
 
 
+def stream_csv_totals(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Running sum per name over the lines of CSV usage files."""
+    lines = stream_table(spark, root, "csv_files").select("line")
+    return jobs.csv_totals_job(lines, _dir(spark, "stream_csv_totals", run_dir))
+
+
 def stream_upsert_latest(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Latest service record per server, kept in a keyed table."""
     return jobs.upsert_latest_job(_service_stream(spark, root), _dir(spark, "stream_upsert_latest", run_dir))
@@ -227,6 +233,13 @@ SELECT phone, CAST(sum(up_bytes) AS BIGINT) AS up_bytes, CAST(sum(down_bytes) AS
        CAST(sum(up_bytes) + sum(down_bytes) AS BIGINT) AS total_bytes
 FROM flow GROUP BY phone"""
 
+STREAM_CSV_TOTALS_SQL = r"""
+WITH l AS (SELECT regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM csv_files WHERE trim(line) <> ''),
+u AS (SELECT CASE WHEN starts_with(f[2], '"') THEN replace(f[2][2:-2], '""', '"') ELSE f[2] END AS name,
+             TRY_CAST(regexp_extract(f[6], '^[ "]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ "]*$', 1) AS DOUBLE) AS num
+      FROM l)
+SELECT nullif(name, '') AS name, sum(num) AS total FROM u GROUP BY 1"""
+
 STREAM_RUNNING_WORD_COUNT_SQL = """
 SELECT w AS word, count(*) AS count
 FROM (SELECT unnest(string_split(line, ' ')) AS w FROM text_files)

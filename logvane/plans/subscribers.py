@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvane.operators.ranking import top_n_per_group, with_global_position
+from logvane.plans.access import REQUESTS_PER_USER_SQL, requests_per_user
 from logvane.session import work_path
 from logvane.sources.tables import read_table
 
@@ -156,3 +157,38 @@ SUBSCRIBER_SORT_SQL = """
 WITH n AS (SELECT uid, count(*) AS c FROM ratings GROUP BY uid),
 s AS (SELECT s.uid, coalesce(n.c, 0) AS n_ratings, s.age FROM subscribers s LEFT JOIN n USING (uid))
 SELECT row_number() OVER (ORDER BY n_ratings DESC, age ASC NULLS LAST, uid) AS position, uid, n_ratings, age FROM s"""
+
+
+MEASURES = ["orders", "spend", "ratings", "requests"]
+
+
+def subscriber_measures(spark: SparkSession, root: str) -> DataFrame:
+    """What each subscriber ordered, spent, rated and requested; 0 where there is nothing to count."""
+    people = subscribers(spark, root, "uid", "user_code")
+    lines = read_table(spark, root, "order_lines", "order_code", "user_code", "price", "quantity")
+    orders = (lines.groupBy("user_code", "order_code").agg(F.sum(F.col("price") * F.col("quantity")).alias("spend"))
+              .groupBy("user_code").agg(F.count("*").alias("orders"), F.sum("spend").alias("spend")))
+    ratings = read_table(spark, root, "ratings", "uid").groupBy("uid").agg(F.count("*").alias("ratings"))
+    requests = requests_per_user(spark, root).withColumnRenamed("user", "user_code")
+    return (people.join(orders, "user_code", "left").join(requests, "user_code", "left").join(ratings, "uid", "left")
+            .select("uid", *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in MEASURES]))
+
+
+def subscriber_features(spark: SparkSession, root: str, chosen: tuple[str, ...] = ("requests", "spend")) -> DataFrame:
+    """One feature vector per subscriber, and the part of it that ``chosen`` names, in that order."""
+    from pyspark.ml.feature import VectorAssembler, VectorSlicer
+    from pyspark.ml.functions import vector_to_array
+
+    vectors = VectorAssembler(inputCols=MEASURES, outputCol="all").transform(subscriber_measures(spark, root))
+    part = VectorSlicer(inputCol="all", outputCol="part", names=list(chosen)).transform(vectors)
+    return part.select("uid", vector_to_array("all").alias("features"), vector_to_array("part").alias("chosen"))
+
+
+SUBSCRIBER_FEATURES_SQL = f"""
+WITH o AS (SELECT user_code, count(DISTINCT order_code) AS orders, sum(price * quantity) AS spend FROM order_lines GROUP BY 1),
+r AS (SELECT uid, count(*) AS ratings FROM ratings GROUP BY 1),
+q AS ({REQUESTS_PER_USER_SQL}),
+m AS (SELECT s.uid, coalesce(CAST(orders AS DOUBLE), 0) AS o, coalesce(CAST(spend AS DOUBLE), 0) AS s,
+             coalesce(CAST(ratings AS DOUBLE), 0) AS r, coalesce(CAST(requests AS DOUBLE), 0) AS q
+      FROM subscribers s LEFT JOIN o USING (user_code) LEFT JOIN r ON r.uid = s.uid LEFT JOIN q ON q."user" = s.user_code)
+SELECT uid, [o, s, r, q] AS features, [q, s] AS chosen FROM m"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvane.functions.fields import words_lower_whitespace, words_on_single_space
+from logvane.functions.fields import words_by_pattern, words_lower_whitespace, words_on_single_space
+from logvane.operators.hot_join import join_by_frequency
+from logvane.operators.ranking import top_n_per_group
 from logvane.session import materialize, work_path
 from logvane.sources.tables import read_table
 
@@ -148,3 +150,30 @@ WITH t AS (SELECT list_filter(regexp_split_to_array(lower(line), '\s+'), lambda
 b AS (SELECT unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS bigram FROM t
       WHERE len(t) >= 2)
 SELECT bigram, count(*) AS count FROM b GROUP BY bigram"""
+
+
+def document_keywords(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` words of each document with the highest TF-IDF weight, tf * ln((N + 1) / (df + 1)).
+
+    Words are runs of a to z, digits and '_'.  Words of very many documents
+    are looked up where the document is, so none gathers in one task.
+    """
+    docs = read_table(spark, root, "documents", "doc_id", "text")
+    words = docs.select("doc_id", F.explode(words_by_pattern(F.col("text"))).alias("word"))
+    tf = materialize(words.groupBy("doc_id", "word").agg(F.count("*").alias("tf")))
+    df = materialize(tf.groupBy("word").agg(F.count("*").alias("df")))
+    weight = F.col("tf") * F.log(F.lit(float(docs.count() + 1)) / (F.col("df") + 1))
+    weighed = join_by_frequency(tf, df, "word", "df", tf.count()).select("doc_id", "word", weight.alias("weight"))
+    best = top_n_per_group(weighed, ["doc_id"], [F.desc(F.round("weight", 9)), F.asc("word")], n)
+    return best.select("doc_id", "rank", "word", "weight")
+
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH w AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word FROM documents),
+tf AS (SELECT doc_id, word, count(*) AS tf FROM w GROUP BY 1, 2),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY 1),
+n AS (SELECT count(*) AS n FROM documents),
+v AS (SELECT doc_id, word, tf * ln((n.n + 1.0) / (df + 1.0)) AS weight FROM tf JOIN df USING (word), n)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, word) AS INTEGER) AS rank,
+       word, weight
+FROM v QUALIFY rank <= 10"""

@@ -347,18 +347,26 @@ def append_jdbc_job(counts: DataFrame, run_dir: str, url: str, table: str) -> Da
     return spark.read.jdbc(url, table)
 
 
-def csv_totals_stream(spark, path: str, schema: str, key: str, value: str, header: bool = False) -> DataFrame:
-    """Running sum of ``value`` per ``key`` over CSV files arriving in ``path`` (update mode)."""
-    rows = spark.readStream.schema(schema).option("header", header).csv(path)
-    return rows.groupBy(key).agg(F.sum(value).alias("total"))
+CSV_FIELDS = "number string, name string, type string, contentKey string, contentNum string, num string"
+# A field in double quotes may hold commas, and a doubled quote stands for one; spaces belong to the text.
+CSV_TEXT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_NUMBER = r"^[ \"]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \"]*$"
 
 
-def csv_totals_job(spark, path: str, schema: str, key: str, value: str, run_dir: str,
-                   processing_time: str | None = None) -> DataFrame:
-    """Drain the CSV totals into a keyed change log (every second with ``processing_time='1 second'``)."""
+def csv_totals_stream(lines: DataFrame, key: str = "name", value: str = "num", fields: str = CSV_FIELDS) -> DataFrame:
+    """Running sum of ``value`` per ``key`` over CSV lines without headers (column ``line``).
+
+    Blank lines are skipped, missing fields and empty keys are null, and so is
+    a value that is no decimal number.
+    """
+    row = lines.where(F.trim("line") != "").select(F.from_csv("line", F.lit(fields), CSV_TEXT).alias("r"))
+    number = F.regexp_extract(F.col(f"r.{value}"), CSV_NUMBER, 1).try_cast("double")
+    name = F.when(F.col(f"r.{key}") != "", F.col(f"r.{key}"))
+    return row.groupBy(name.alias(key)).agg(F.sum(number).alias("total"))
+
+
+def csv_totals_job(lines: DataFrame, run_dir: str, every: str = "1 second") -> DataFrame:
+    """Store the totals that changed, on a timer, until all that has arrived is read; returns the current totals."""
     out, ck = _out(run_dir)
-    stream = csv_totals_stream(spark, path, schema, key, value)
-    sinks.run_available(stream, sinks.changelog_writer(out), ck, output_mode="update",
-                        processing_time=processing_time)
-    value_type = stream.schema["total"].dataType.simpleString()
-    return sinks.latest_from_changelog(spark, out, [key], f"{key} string, total {value_type}")
+    sinks.run_available(csv_totals_stream(lines), sinks.changelog_writer(out), ck, output_mode="update", every=every)
+    return sinks.latest_from_changelog(lines.sparkSession, out, ["name"], "name string, total double")

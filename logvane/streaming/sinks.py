@@ -121,8 +121,19 @@ def upsert_writer(spark: SparkSession, table_dir: str, keys: list[str],
 
 
 def run_available(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "update", processing_time: str | None = None) -> None:
-    """Run a stream over everything available now (or on a timer) and wait for it."""
+                  output_mode: str = "update", processing_time: str | None = None, every: str | None = None) -> None:
+    """Run a stream over everything available now and wait for it.
+
+    With ``processing_time`` it runs on that timer until someone stops it;
+    with ``every`` it runs on a timer and stops once it has read what is there.
+    """
     w = stream.writeStream.outputMode(output_mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
+    if every:
+        query = w.trigger(processingTime=every).start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
     w.start().awaitTermination()

@@ -98,9 +98,8 @@ def test_grouped_operators(spark):
     assert aggregate_two_level(buckets, "b", "v", 3).first()["result"] == 15
     keyed = spark.createDataFrame([("x", 0, 1), ("x", 1, 7), ("y", 0, 2)], "k string, b int, v int")
     assert {r["k"]: r["result"] for r in aggregate_by_key(keyed, ["k"], "b", "v", 3).collect()} == {"x": 10, "y": 3}
-    avg = combine_by_key(a, ["k"], "v", lambda acc: acc["s"] / acc["n"],
-                         lambda acc, x: F.struct((acc["s"] + x).alias("s"), (acc["n"] + 1).alias("n")),
-                         "struct<s:double,n:int>", F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")))
+    avg = combine_by_key(a, ["k"], {"s": F.sum("v"), "n": F.count("v")}, {"s": F.sum("s"), "n": F.sum("n")},
+                         {"result": F.col("s") / F.col("n")}, ["v"])
     assert {r["k"]: r["result"] for r in avg.collect()} == {"k1": 1.5, "k2": 5.0}
     prof = partition_profile(a.repartition(2), "v").collect()
     assert sum(r["rows"] for r in prof) == 3 and sum(r["total"] for r in prof) == 8

@@ -173,17 +173,21 @@ def test_online_users_stream_equals_batch_on_closed_windows(spark, data_dir):
 def test_csv_totals_resume(spark, scratch):
     land = f"{scratch}/csv"
     os.makedirs(land)
-    with open(f"{land}/a.csv", "w") as fh:
-        fh.write("x,1.5\ny,2\nx,1\n")
-    schema = "name string, num double"
-    first = {r["name"]: r["total"] for r in jobs.csv_totals_job(spark, land, schema, "name", "num",
-                                                                   f"{scratch}/run").collect()}
-    assert first == {"x": 2.5, "y": 2.0}
+
+    def totals():
+        lines = spark.readStream.text(land).withColumnRenamed("value", "line")
+        return {r["name"]: r["total"] for r in jobs.csv_totals_job(lines, f"{scratch}/run").collect()}
+
+    with open(f"{land}/a.csv", "w") as fh:  # made-up lines with every kind of dirt
+        fh.write('1,x,t,k,1,1.5\n2,"x",t,k,1, 2 \n3,"a, ""b""",t,k,1,"1e1"\n4, x,t,k,1,n/a\n5,"",t,k,1,-3\n6,,t,k,1,4,9\n'
+                 '   \n\n7,y\n8,Y,t,k,1,0x10\n')
+    first = {"x": 3.5, 'a, "b"': 10.0, " x": None, None: 1.0, "y": None, "Y": None}
+    assert totals() == first
     with open(f"{land}/b.csv", "w") as fh:
-        fh.write("y,3\nz,0.5\n")
-    second = {r["name"]: r["total"] for r in jobs.csv_totals_job(spark, land, schema, "name", "num",
-                                                                    f"{scratch}/run").collect()}
-    assert second == {"x": 2.5, "y": 5.0, "z": 0.5}
+        fh.write("1,y,t,k,1,3\n")
+    assert totals() == first | {"y": 3.0}
+    changed = sinks.read_batches(spark, f"{scratch}/run/out").where("batch_id = 1").collect()
+    assert [(r["name"], r["total"]) for r in changed] == [("y", 3.0)]
 
 
 def test_ingest_checks_only_touched_days(spark, scratch):
