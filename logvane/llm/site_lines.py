@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from logvane.llm.tables import stored
 
-HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<!DOCTYPE[^>]*>"
+# What is never closed runs to the end of the page, so that no part of a broken page is searched again and again.
+HIDDEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<!DOCTYPE[^>]*(?:>|\z)"
 BLOCK_TAG = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|"
              r"h[1-6]|head|header|hr|html|li|main|meta|nav|ol|option|p|pre|section|table|tbody|td|tfoot|th|thead|title|"
-             r"tr|ul)\b[^>]*>|[\r\n]+")
-INLINE_TAG = r"<[A-Za-z/][^>]*>"
+             r"tr|ul)\b[^>]*(?:>|\z)|[\r\n]+")
+INLINE_TAG = r"<[A-Za-z/][^>]*(?:>|\z)"
+MIN_PAGES = 2  # a line on a single page is never boilerplate
 
 
 def page_host(url: Column) -> Column:
@@ -36,7 +38,7 @@ def html_lines(html: Column) -> Column:
 
 
 def drop_site_boilerplate(pages: DataFrame, site: str = "site", lines: str = "lines", max_ratio: float = 0.1,
-                          min_pages: int = 5) -> DataFrame:
+                          min_pages: int = MIN_PAGES) -> DataFrame:
     """Replace the array column ``lines`` by the lines that the site does not repeat.
 
     A line goes when more than ``max_ratio`` of the site's pages, and at least
@@ -64,7 +66,7 @@ def drop_site_boilerplate(pages: DataFrame, site: str = "site", lines: str = "li
 
 
 def clean_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
-                max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                max_ratio: float = 0.1, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page_id``, ``host``, ``n_lines``, ``n_dropped`` and the remaining ``text`` of every page.
 
     Pages without html have no lines and an empty text.
