@@ -10,9 +10,10 @@ Very frequent words are classes of their own; the others are classed by their
 ending, which also gives unseen words a class.
 
 Training is distributed: tasks sum the gradient over their texts, the sums are
-combined in blocks, and the weights, whose number is fixed by the hashing, move
-once per pass.  The passes split the training texts between them.  Counts of
-frequent words (a bounded number) travel to the tasks; the rest are joined.
+combined in blocks, and the weights move once per pass.  Every kind of feature
+has its own range of hash buckets, whose number follows the words that the
+corpus repeats, up to a size that tasks can hold.  Counts of frequent words (a
+bounded number) travel to the tasks; the rest are joined.
 """
 
 from __future__ import annotations
@@ -35,12 +36,13 @@ OWN_CLASSES, ENDING_CLASSES = 24, 40
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 WIDTH = 8  # groups, and classes in a group
 STEPS = 1 + WIDTH  # choosing the group, and choosing within each group
-BUCKETS = 8192
-ROWS = BUCKETS * STEPS  # weights of one feature in one step
+KINDS = 4  # of context features
+FEWEST, MOST = 1 << 11, 1 << 16  # hash buckets for one kind; at the most, weights take 75 MB
+REPEATED = 16  # occurrences from which a word counts for the number of buckets
 PASSES = 3
 FREQUENT = 1 << 20  # words that hold over one in so many tokens; there can be no more of them than that
 MEMO = 500_000  # words that a Python worker remembers
-SLICE = 1 << 15  # tokens whose probabilities are held at a time
+SLICE = 1 << 18  # tokens whose probabilities are held at a time
 BLOCKS = 32  # parts that a gradient travels in
 _END = b"\n"  # no word contains white space
 _SALTS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint64)
@@ -75,7 +77,7 @@ class _Words(dict):
                 np.array(sizes, np.int64))
 
 
-def context_features(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def context_features(hashes: np.ndarray, sizes: np.ndarray, buckets: int = FEWEST) -> np.ndarray:
     """Hashed features of every token, one row for each kind; nothing crosses the start of a text."""
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     back = []
@@ -83,7 +85,7 @@ def context_features(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         shifted = np.concatenate([np.zeros(min(n, len(hashes)), np.uint64), hashes[:-n]])
         back.append(np.where(place >= n, shifted, np.uint64(7)))
     kinds = (back[0], back[1], back[2], back[0] * np.uint64(31) + back[1] * np.uint64(1_000_003))
-    return np.stack([((k + np.uint64(i)) * _SALTS[i] >> np.uint64(15)) & np.uint64(BUCKETS - 1)
+    return np.stack([(((k + np.uint64(i)) * _SALTS[i] >> np.uint64(15)) & np.uint64(buckets - 1)) + np.uint64(i * buckets)
                      for i, k in enumerate(kinds)]).astype(np.int64)
 
 
@@ -93,6 +95,7 @@ class MaxentModel:
 
     own: np.ndarray  # sorted hashes of the words that are classes of their own
     bias: np.ndarray  # per step and choice
+    buckets: int  # of each kind of feature
     weights: np.ndarray  # per feature, step and choice
     frequent: np.ndarray  # sorted hashes of frequent words
     frequent_counts: np.ndarray
@@ -159,19 +162,22 @@ def _gradient(shared):
     """Sum over one task of (observed - expected) per choice and weight row, with the row's count last."""
     def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words = shared.value, _Words()
-        total = np.zeros((WIDTH + 1, ROWS), np.float32)
+        size = len(model.weights)
+        total = np.zeros((WIDTH + 1, size), np.float32)
         for batch in batches:
             for _, group in _groups(batch):
                 hashes, endings, sizes = words.tokens(group)
-                target, features = model.classes(hashes, endings), context_features(hashes, sizes)
+                target, features = model.classes(hashes, endings), context_features(hashes, sizes, model.buckets)
                 for at in range(0, len(target), SLICE):
                     rows, chosen, p = model.choices(features[:, at:at + SLICE], target[at:at + SLICE])
                     error = -p.T.astype(np.float64, order="C")
                     error[chosen, np.arange(len(chosen))] += 1
-                    for row in rows:
+                    for kind, row in enumerate(rows):  # each kind has its own stretch of rows
+                        part = slice(kind * size // KINDS, (kind + 1) * size // KINDS)
+                        row, width = row - part.start, size // KINDS
                         for place, values in enumerate(error):
-                            total[place] += np.bincount(row, values, ROWS)
-                        total[-1] += np.bincount(row, minlength=ROWS)
+                            total[place, part] += np.bincount(row, values, width)
+                        total[-1, part] += np.bincount(row, minlength=width)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(BLOCKS), pa.int32()),
              pa.array([part.tobytes() for part in np.split(total.ravel(), BLOCKS)], pa.binary())],
@@ -184,26 +190,32 @@ def _add_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.iloc[:1].assign(sums=[total.tobytes()])
 
 
-def _combined(parts: DataFrame) -> np.ndarray:
-    """The gradient of all tasks, added up in groups of tasks first."""
+def _combined(parts: DataFrame, size: int) -> np.ndarray:
+    """The gradient of all tasks for ``size`` rows of weights, added up in groups of tasks first."""
     grouped = parts.withColumn("task", F.floor(F.spark_partition_id() / 64).cast("int"))
     summed = (grouped.groupBy("block", "task").applyInPandas(_add_blocks, grouped.schema)
               .groupBy("block").applyInPandas(_add_blocks, grouped.schema))
     blocks = sorted((r["block"], r["sums"]) for r in summed.collect())  # as large as the weights
     if not blocks:
-        return np.zeros((WIDTH + 1, ROWS), np.float32)
-    return np.frombuffer(b"".join(b for _, b in blocks), np.float32).reshape(WIDTH + 1, ROWS)
+        return np.zeros((WIDTH + 1, size), np.float32)
+    return np.frombuffer(b"".join(b for _, b in blocks), np.float32).reshape(WIDTH + 1, size)
 
 
 def fit_maxent(texts: DataFrame, passes: int = PASSES) -> tuple[MaxentModel, DataFrame, int, int]:
-    """Learn from all ``texts`` (``fold`` and ``text``); ``fold`` spreads them over the passes.
+    """Learn from all ``texts`` (``fold`` and ``text``); ``fold`` deals them to the passes.
+
+    Each text is in one pass: repeating all of them in every pass brings the
+    model nearer to the training texts but not to others.
 
     Returns the model, the stored word counts, and the numbers of tokens and
     of distinct tokens.
     """
     context = texts.sparkSession.sparkContext
     counts = stored(count_words(texts), "word_counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct, repeated = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+                                            F.count_if(F.col("n") >= REPEATED)).first()
+    buckets = min(MOST, max(FEWEST, 1 << int(repeated).bit_length()))
+    size = KINDS * buckets * STEPS
     own = counts.orderBy(F.col("n").desc(), "word").limit(OWN_CLASSES).select("word").toPandas()["word"]
     own = np.sort(own.to_numpy(np.int64).view(np.uint64)) if len(own) else np.zeros(1, np.uint64)
     held = np.zeros((CLASSES, 2))
@@ -217,13 +229,13 @@ def fit_maxent(texts: DataFrame, passes: int = PASSES) -> tuple[MaxentModel, Dat
     members = (held[:, 0] + 0.5).reshape(WIDTH, WIDTH)
     share = np.vstack([members.sum(axis=1), members])
     share = (share / share.sum(axis=1, keepdims=True)).astype(np.float32)
-    model = MaxentModel(own, np.log(share), np.zeros((ROWS, WIDTH), np.float32), words[order],
+    model = MaxentModel(own, np.log(share), buckets, np.zeros((size, WIDTH), np.float32), words[order],
                         frequent["n"].to_numpy()[order], np.log10(held[:, 0] + 0.5 * (held[:, 1] + 1)))
     for turn in range(passes):
         shared = context.broadcast(model)
         part = texts.where(F.pmod(F.col("fold"), F.lit(passes)) == turn).select("text")
-        found = _combined(part.mapInArrow(_gradient(shared), "block int, sums binary"))
-        expected = found[-1][:, None] * np.tile(share, (BUCKETS, 1))
+        found = _combined(part.mapInArrow(_gradient(shared), "block int, sums binary"), size)
+        expected = found[-1][:, None] * np.tile(share, (KINDS * buckets, 1))
         model.weights += np.clip(found[:-1].T / (expected + 2) / 2, -1, 1)
     return model, counts, tokens, distinct
 
@@ -235,7 +247,7 @@ def _score(shared):
         for batch in batches:
             for first, group in _groups(batch):
                 hashes, endings, sizes = words.tokens(group)
-                target, features = model.classes(hashes, endings), context_features(hashes, sizes)
+                target, features = model.classes(hashes, endings), context_features(hashes, sizes, model.buckets)
                 value = np.empty(len(target))
                 for at in range(0, len(target), SLICE):
                     _, chosen, p = model.choices(features[:, at:at + SLICE], target[at:at + SLICE])
