@@ -175,10 +175,11 @@ class ToxicityModel:
     beginnings: frozenset[str] = frozenset()
 
     def add_scores(self, docs: DataFrame, text_column: str = "text", score: str = "score") -> DataFrame:
-        """``docs`` with a probability from 0 to 1 that each text is toxic."""
+        """``docs`` with a probability from 0 to 1 that each text is toxic; a column named ``score`` is replaced."""
         if self.trees is None:
             return docs.withColumn(score, F.lit(self.share))
-        held = docs.select(F.struct("*").alias("doc"), array_to_vector(feature_values(F.col(text_column), self.beginnings))
+        others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != score])
+        held = docs.select(others.alias("doc"), array_to_vector(feature_values(F.col(text_column), self.beginnings))
                            .alias("features"))
         raw = self.trees.transform(held).select("doc", vector_to_array("probability")[1].alias("raw"))
         calibrated = self.calibration.transform(raw).select("doc.*", F.col("calibrated").alias(score))
@@ -190,24 +191,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """Fit on at most ``max_labelled`` rows of ``labels``, chosen by a hash of their id.
 
     Null labels are left out; of several labels for one id the highest counts.
-    Two thirds of the rows grow the trees, the others calibrate them.
+    Two thirds of the rows teach the lexicon and grow the trees, the others calibrate them.
     """
     known = (labels.where(F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("_id"))
              .agg(F.max(label_column).cast("double").alias("label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
-    sample = stored(docs.join(F.broadcast(known), F.col(id_column) == F.col("_id"))
-                    .select("_id", "label", F.col(text_column).alias("text")), "toxicity_sample")
+    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
+    sample = stored(texts.join(F.broadcast(known), "_id").select("_id", "label", "text"), "toxicity_sample")
     rows = sample.count()
     share = float(sample.agg(F.avg("label")).first()[0] or 0.0)
     if not 0 < share < 1:
         return ToxicityModel(None, None, share)
-    beginnings = learn_beginnings(sample)
+    check_part = remainder(F.col("_id"), 9) % 3 == 2 if rows >= 30 else None  # few rows serve for both
+    beginnings = learn_beginnings(sample if check_part is None else sample.where(~check_part))
     values = stored(sample.select("_id", "label", feature_values(F.col("text"), beginnings).alias("values")),
                     "toxicity_features")
     held = (values.select("_id", "label", array_to_vector("values").alias("features"))
             .coalesce(1).sortWithinPartitions("_id", "label"))  # a bounded sample; in a fixed order, reruns fit the same trees
-    grow = held.where(remainder(F.col("_id"), 9) % 3 != 2) if rows >= 30 else held
-    check = held.where(remainder(F.col("_id"), 9) % 3 == 2) if rows >= 30 else held
+    grow, check = (held, held) if check_part is None else (held.where(~check_part), held.where(check_part))
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, minInstancesPerNode=3).fit(grow)
     raw = trees.transform(check).select("label", vector_to_array("probability")[1].alias("raw"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(raw)
