@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -47,13 +48,13 @@ def _safe(text: str) -> str:
 def _head(record: dict, date: str) -> bytes:
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {record['size']}\r\n\r\n")
     revisit = record["refers_to"] is not None
-    fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:record:{record['id']}>"),
+    fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:record:{quote(record['id'], safe='')}>"),
               ("WARC-Date", date), ("WARC-Payload-Digest", f"sha1:{sha1_base32(bytes.fromhex(record['digest']))}"),
               ("Content-Type", "application/http; msgtype=response")]
     if record["url"]:
         fields.append(("WARC-Target-URI", _safe(record["url"])))
     if revisit:
-        fields += [("WARC-Refers-To", f"<urn:record:{record['refers_to']}>"), ("WARC-Profile", IDENTICAL)]
+        fields += [("WARC-Refers-To", f"<urn:record:{quote(record['refers_to'], safe='')}>"), ("WARC-Profile", IDENTICAL)]
     fields.append(("Content-Length", len(http) + (0 if revisit else record["size"])))
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n" + http).encode("ascii")
 
@@ -112,7 +113,7 @@ def read_records(stream, payload: bool = True, chunk: int = CHUNK) -> Iterator[t
     Without ``payload`` the bytes are read and digested but left out, and only
     the last row of each record is returned.
     """
-    named = lambda text: (m := _RECORD_ID.fullmatch(text or "")) and m[1]
+    named = lambda text: (m := _RECORD_ID.fullmatch(text or "")) and unquote(m[1])
     with gzip.GzipFile(fileobj=stream) as lines:
         while (version := lines.readline()):
             if not version.strip():
