@@ -51,6 +51,16 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("BSD", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
     that the following conditions are met"""),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+    be held liable for any damages arising from the use of this software."""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public
+    License 2.0"""),
+    ("Artistic-2.0", "Licensed under the Artistic License 2.0."),
+    ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related or neighboring
+    rights to this work."""),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
@@ -142,14 +152,19 @@ class Templates:
         return found
 
 
-def add_licenses(docs: DataFrame, text_column: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES,
+def add_licenses(docs: DataFrame, text_column: str = "text",
+                 templates: DataFrame | tuple[tuple[str, str], ...] = TEMPLATES,
                  min_share: float = 0.8, name: str = "licenses") -> DataFrame:
     """``docs`` with an array column of the notices in each text: ``license``, ``share`` and ``word``.
 
     ``share`` is the part of the template's shingles that the best window
     holds, ``word`` the place of that window's first word.  One entry for each
-    licence, by name; null, empty and very short texts have none.
+    licence, by name; null, empty and very short texts have none.  A column
+    called ``name`` is replaced.  ``templates`` may be a table of ``license`` and
+    ``text``, such as full licence texts; all tasks hold it in memory.
     """
+    if isinstance(templates, DataFrame):
+        templates = tuple((r["license"], r["text"]) for r in templates.select("license", "text").collect())
     known = Templates(templates)
 
     def scan(batch: pa.RecordBatch) -> list[list[dict]]:
@@ -175,7 +190,8 @@ def add_licenses(docs: DataFrame, text_column: str = "text", templates: tuple[tu
                                                               ("word", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch.column("_doc"), found], names=["_doc", "_found"])
 
-    held = docs.select(F.struct("*").alias("_doc"), F.col(text_column).alias("_text"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != name])
+    held = docs.select(others.alias("_doc"), F.col(text_column).alias("_text"))
     entry = "array<struct<license: string, share: double, word: bigint>>"
     schema = held.select("_doc", F.lit(None).cast(entry).alias("_found")).schema
     return held.mapInArrow(add, schema).select("_doc.*", F.col("_found").alias(name))
