@@ -106,7 +106,8 @@ def _flight(level: int, last: bool):
 def balanced_copies(rows: DataFrame, targets: DataFrame, block: int = BLOCK) -> DataFrame:
     """Add ``copies``, ``source_size`` and ``target`` to ``rows`` of ``row``, ``mark``, ``source`` and ``size``.
 
-    ``mark`` is any hash that spreads the documents of a source over blocks;
+    ``mark`` is any hash that spreads the documents of a source over blocks,
+    those without an id or with the same one too;
     the same marks and sizes give the same decisions.
     """
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -147,15 +148,15 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     never exceed it; repeated rows are decided one by one.
     """
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
-                              F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"))
-                  .withColumn("mark", F.xxhash64("id")), "mixing_sizes")
+                              F.xxhash64(id_column, text_column).alias("mark"), F.col(source_column).alias("source"),
+                              word_count(F.col(text_column)).alias("size")), "mixing_sizes")
     return _mix(rows).withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def take_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
              source_column: str = "source") -> DataFrame:
     """The rows of the mix: each row of ``docs`` as often as it is taken, all columns as they were."""
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64(id_column).alias("mark"),
-                              F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"),
+                              F.xxhash64(id_column, text_column).alias("mark"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
                               *row_keys(docs)), "mixing_sizes")
     return rows_as_often(docs, _mix(rows).select("key1", "key2", F.col("copies").alias("times")), "mixed_rows")

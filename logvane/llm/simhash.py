@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logvane.llm.components import components
-from logvane.llm.exact_dedup import frequent_values
-from logvane.llm.tables import row_keys, rows_as_often, stored
+from logvane.llm.tables import row_keys, rows_as_often, small_enough, stored
 
 SEED = 42
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 16, dtype=np.uint64)
@@ -111,20 +110,20 @@ def links_in_groups(group: np.ndarray, prints: np.ndarray, max_bits: int) -> tup
 def fingerprint_links(prints: DataFrame, max_bits: int = 3, group_size: int = GROUP) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct fingerprints in column ``print`` as all pairs within ``max_bits`` would.
 
-    Groups of more than ``group_size`` members are cut into tiles, and each
-    pair of tiles is compared in a place of its own, so none is left out.
+    All groups are counted.  Those of more than ``group_size`` members are cut
+    into tiles, and each pair of tiles is compared in a place of its own, so
+    none is left out.
     """
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)))
                      for i, m in enumerate(block_masks(max_bits))])
     keyed = prints.select("print", F.explode(keys).alias("key"))
-    large = (keyed.join(F.broadcast(frequent_values(keyed, "key")), "key").groupBy("key").count()
-             .where(F.col("count") > group_size)
-             .select("key", F.ceil(F.col("count") / group_size).cast("int").alias("tiles")))
-    large = stored(large, "large_groups")  # at most as many as the summary tracks
+    large = stored(keyed.groupBy("key").count().where(F.col("count") > group_size)
+                   .select("key", F.ceil(F.col("count") / group_size).cast("int").alias("tiles")), "large_groups")
+    large = small_enough(large)
     own = F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
                         lambda t: F.xxhash64("key", F.least(own, t), F.greatest(own, t)))
-    dealt = (keyed.join(F.broadcast(large), "key", "left")
+    dealt = (keyed.join(large, "key", "left")
              .select("print", F.explode(F.when(F.col("tiles").isNull(), F.array("key")).otherwise(pairs)).alias("key")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from logvane.session import work_path
 
@@ -23,9 +24,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_enough(listed: DataFrame) -> DataFrame:
+    """The stored table ``listed``, marked for broadcasting if its counted length allows."""
+    return F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed
+
+
 def row_keys(docs: DataFrame) -> list[Column]:
-    """``key1`` and ``key2``: a 128-bit hash of all columns, the same for equal rows only."""
-    return [F.xxhash64(F.lit(n), *[F.col(f"`{c}`") for c in docs.columns]).alias(f"key{n}") for n in (1, 2)]
+    """``key1`` and ``key2``: a 128-bit hash of all columns, the same for equal rows only.
+
+    The hash skips nulls, so where they are is hashed as well; nested values
+    and maps are hashed as JSON text, which keeps their nulls.
+    """
+    values = []
+    for field in docs.schema:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+        values += [column if plain else F.to_json(F.struct(column), {"ignoreNullFields": "false"}), column.isNull()]
+    return [F.xxhash64(F.lit(n), *values).alias(f"key{n}") for n in (1, 2)]
 
 
 def rows_as_often(docs: DataFrame, times: DataFrame, name: str) -> DataFrame:
@@ -38,7 +53,7 @@ def rows_as_often(docs: DataFrame, times: DataFrame, name: str) -> DataFrame:
     """
     changed = stored(times.groupBy("key1", "key2").agg(F.count("*").alias("present"), F.sum("times").alias("wanted"))
                      .where("present <> wanted"), name)
-    listed = F.broadcast(changed) if changed.count() <= BROADCAST_ROWS else changed
+    listed = small_enough(changed)
     found = docs.select(*row_keys(docs), F.struct("*").alias("doc")).join(listed, ["key1", "key2"], "left")
     once = found.where("wanted IS NULL OR (wanted > 0 AND present = 1)")
     if not changed.where("wanted > 0 AND present > 1").isEmpty():

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logvane.llm.components import components
-from logvane.llm.tables import stored
+from logvane.llm.tables import small_enough, stored
 
 SAMPLE = 10_000  # vectors that fit the codebooks and the bound; every vector is indexed
 CODEWORDS = 32  # per half at least, so 1,024 cells
@@ -207,13 +207,13 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     inside = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
     guests = (placed.select(F.explode("visits").alias("cell")).groupBy("cell")
               .agg(F.ceil(F.count("*") / tile).cast("int").alias("guest_tiles")))
-    tiles = stored(inside.join(guests, "cell"), "cell_tiles")  # one row per cell
+    tiles = small_enough(stored(inside.join(guests, "cell"), "cell_tiles"))  # one row per cell
     own = F.xxhash64("node")
     as_guest = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(
         t.alias("tile"), F.pmod(own, "guest_tiles").cast("int").alias("guest_tile"), F.lit(False).alias("member")))
     as_member = F.transform(F.sequence(F.lit(0), F.col("guest_tiles") - 1), lambda t: F.struct(
         F.pmod(own, "tiles").cast("int").alias("tile"), t.alias("guest_tile"), F.lit(True).alias("member")))
-    met = (placed.withColumn("cell", F.explode("visits")).join(F.broadcast(tiles), "cell")
+    met = (placed.withColumn("cell", F.explode("visits")).join(tiles, "cell")
            .withColumn("place", F.explode(F.when(F.col("cell") == F.col("home"), F.concat(as_guest, as_member))
                                           .otherwise(as_guest))).select("*", "place.*").drop("place"))
     found = stored(met.groupBy("cell", "tile", "guest_tile").applyInArrow(
