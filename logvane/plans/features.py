@@ -23,7 +23,7 @@ SEED = 42
 
 
 def embedding_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Embeddings of the most common dimension as ml vectors (rows of another length are left out)."""
+    """Embeddings of the most common dimension as ml vectors; ``embedding_transforms`` counts the others."""
     emb = read_table(spark, root, "embeddings", "vec_id", "embedding", "label").where(F.col("embedding").isNotNull())
     dim = emb.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), F.desc("d")).first()["d"]
     return emb.where(F.size("embedding") == dim).select(
@@ -59,8 +59,12 @@ def embedding_transformed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedding_transforms(spark: SparkSession, root: str) -> DataFrame:
-    """Per transform: output dimension, rows, mean L2 norm and mean first coordinate (one pass)."""
+    """Per transform: output dimension, rows, mean L2 norm and mean first coordinate (one pass).
+
+    ``left_out`` counts the embeddings that are null or of another length than most.
+    """
     out = embedding_transformed(spark, root)
+    total = read_table(spark, root, "embeddings").count()
     names = list(embedding_transform_stages(1).keys())
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, name in enumerate(names):
@@ -71,6 +75,7 @@ def embedding_transforms(spark: SparkSession, root: str) -> DataFrame:
     wide = out.agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(name).alias("transform"), F.col(f"d{i}").alias("dim"), F.col("rows").alias("rows"),
+                 (F.lit(total) - F.col("rows")).alias("left_out"),
                  F.col(f"n{i}").alias("mean_norm"), F.col(f"f{i}").alias("mean_first"))
         for i, name in enumerate(names)]))
     return wide.select(stacked.alias("t")).select("t.*")

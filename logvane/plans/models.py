@@ -12,10 +12,10 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, MulticlassClassificationEvaluator,
                                    RegressionEvaluator)
-from pyspark.ml.feature import (CountVectorizer, HashingTF, RFormula, SQLTransformer, StandardScaler, Tokenizer,
+from pyspark.ml.feature import (HashingTF, RFormula, SQLTransformer, StandardScaler, Tokenizer,
                                 VectorAssembler, Word2Vec)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from logvane.functions.fields import field, split_fields, words_lower_whitespace
 from logvane.functions.times import parse_millis_time
+from logvane.operators.hot_join import join_by_frequency
 from logvane.operators.keyed import upsert_by_key
+from logvane.operators.ranking import with_global_position
 from logvane.operators.sampling import split_by_order, split_random
 from logvane.plans.common import service_records
 from logvane.plans.recommend import latest_ratings_of, media_detail_interactions
@@ -356,39 +358,49 @@ def traffic_gaussian_mixture(spark: SparkSession, root: str, k: int = 2) -> Data
 
 # ----------------------------------------------------------------------------- text models
 
-def _word_vectors(spark: SparkSession, root: str) -> tuple:
-    """Word counts of every text file over all of the table's words, cached, and the vocabulary."""
+def _word_vectors(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Word counts of every text file as sparse vectors, and the stored numbers of all words.
+
+    Words are counted per file before they are gathered, so a row holds each
+    word of a file once.  The most frequent word is number 0.
+    """
     lines = read_table(spark, root, "text_files", "file_name", "line")
-    words = lines.select("file_name", F.explode(words_lower_whitespace(F.col("line"))).alias("w"))
-    distinct = words.select("w").distinct().count()
-    docs = words.groupBy("file_name").agg(F.collect_list("w").alias("words"))
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(1, distinct), minDF=1).fit(docs)
-    return cv.transform(docs).cache(), cv.vocabulary
+    counts = materialize(lines.select("file_name", F.explode(words_lower_whitespace(F.col("line"))).alias("term"))
+                         .groupBy("file_name", "term").agg(F.count("*").alias("n")))
+    totals = counts.groupBy("term").agg(F.sum("n").alias("total"), F.count("*").alias("files"))
+    terms = materialize(with_global_position(totals, [F.desc("total"), F.asc("term")], "place")
+                        .select("term", "files", (F.col("place") - 1).cast("int").alias("term_index")))
+    size = max(1, terms.count())
+
+    @F.udf(VectorUDT())
+    def sparse(pairs):
+        return SparseVector(size, [p["term_index"] for p in pairs], [float(p["n"]) for p in pairs])
+
+    numbered = join_by_frequency(counts, terms, "term", "files", counts.count())
+    vectors = (numbered.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("term_index", "n"))).alias("pairs"))
+               .select("file_name", sparse("pairs").alias("features")))
+    return materialize(vectors), terms.select("term_index", "term")  # every iteration reads the vectors
 
 
 def text_lda_topics(spark: SparkSession, root: str, k: int = 10, max_iter: int = 10) -> DataFrame:
     """Ten topics over the text files: top three terms per topic, likelihood and perplexity."""
     from pyspark.ml.clustering import LDA
 
-    vec, words = _word_vectors(spark, root)
+    vec, terms = _word_vectors(spark, root)
     model = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online").fit(vec)
-    ll, lp = model.logLikelihood(vec), model.logPerplexity(vec)
-    vocab = spark.createDataFrame(list(enumerate(words)), "term_index int, term string")
     topics = model.describeTopics(3).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
-    named = (topics.select("topic", (F.col("pos") + 1).alias("term_rank"),
-                           F.col("col.termIndices").alias("term_index"), F.col("col.termWeights").alias("weight"))
-             .join(F.broadcast(vocab), "term_index").drop("term_index"))
-    out = named.withColumn("log_likelihood", F.lit(float(ll))).withColumn("log_perplexity", F.lit(float(lp)))
-    out = out.select("topic", "term_rank", "term", "weight", "log_likelihood", "log_perplexity")
-    vec.unpersist()
-    return out
+    top = topics.select("topic", (F.col("pos") + 1).alias("term_rank"), F.col("col.termIndices").alias("term_index"),
+                        F.col("col.termWeights").alias("weight"))
+    return terms.join(F.broadcast(top), "term_index").select(
+        "topic", "term_rank", "term", "weight", F.lit(float(model.logLikelihood(vec))).alias("log_likelihood"),
+        F.lit(float(model.logPerplexity(vec))).alias("log_perplexity"))
 
 
 def text_topic_mix(spark: SparkSession, root: str, k: int = 10, max_iter: int = 10) -> DataFrame:
     """Each file's topic distribution under the same LDA settings."""
     from pyspark.ml.clustering import LDA
 
-    vec = materialize(_word_vectors(spark, root)[0])  # every iteration reads it
+    vec, _ = _word_vectors(spark, root)
     model = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online").fit(vec)
     return model.transform(vec).select("file_name", vector_to_array("topicDistribution").alias("topic_mix"))
 

@@ -133,8 +133,8 @@ def stream_window_word_count(spark: SparkSession, root: str, run_dir: str | None
 def _access_once(spark: SparkSession, root: str, name: str, run_dir: str | None, columns: list,
                  partition_by: list[str] | None = None) -> DataFrame:
     s = stream_table(spark, root, "access_log")
-    return jobs.ingest_once(s.select(*columns), _dir(spark, name, run_dir), "log_id",
-                            [c if isinstance(c, str) else c for c in s.select(*columns).columns], partition_by)
+    rows = s.select("received_at", *columns)
+    return jobs.ingest_once(rows, _dir(spark, name, run_dir), "log_id", rows.columns, partition_by, "received_at")
 
 
 def stream_route_events(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
@@ -160,7 +160,7 @@ def stream_land_by_time(spark: SparkSession, root: str, run_dir: str | None = No
     """
     d = _dir(spark, "stream_land_by_time", run_dir)
     s = stream_table(spark, root, "access_log").select(
-        "log_id", "line", jobs.landing_folder(F.col("received_at")).alias("folder"))
+        "log_id", "line", "received_at", jobs.landing_folder(F.col("received_at")).alias("folder"))
     return jobs.land_text_job(s, d, "folder", max_lines_per_file, max_bytes_per_file).select("log_id", "folder")
 
 
@@ -170,7 +170,7 @@ def stream_land_by_header(spark: SparkSession, root: str, run_dir: str | None =
     d = _dir(spark, "stream_land_by_header", run_dir)
     s = stream_table(spark, root, "access_log")
     headers = jobs.source_headers(F.col("source_file"))
-    return jobs.land_text_job(s.select("log_id", "line", jobs.header_path(template, headers).alias("path")),
+    return jobs.land_text_job(s.select("log_id", "line", "received_at", jobs.header_path(template, headers).alias("path")),
                               d, "path").select("log_id", "path")
 
 

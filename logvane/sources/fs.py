@@ -1,9 +1,10 @@
-"""Listing folders and placing files through the cluster's Hadoop file system."""
+"""Listing and removing folders through the cluster's Hadoop file system, and access to files from tasks."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -53,31 +54,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().toString() for s in (found or []) if s.isFile())
 
 
-def place_partition_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
-    """Give files written as ``<source>/<column>=<folder>/<n>/part-*`` their places in ``<target>/<folder>/``.
-
-    The column value, folder and number, holds slashes, which Spark escapes in
-    the name.  A new folder takes its place whole; files for a folder that is
-    there already join it one by one.  Segments that would lead elsewhere ('.'
-    and '..') become '_'.  What an earlier, interrupted call has placed is no
-    longer in ``source``, so calling again finishes the work.
-    """
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs, _ = _fs_and_path(spark, source)
-    made = set()
-    for name in list_subdirs(spark, source):
-        folder, number = unquote(name.split("=", 1)[1]).rsplit("/", 1)
-        place = "/".join([target, *["_" if p in (".", "..") else p for p in folder.split("/") if p]])
-        parent = place.rsplit("/", 1)[0]
-        if parent not in made:
-            fs.mkdirs(jpath(parent))
-            made.add(parent)
-        written = jpath(f"{source}/{name}")
-        if not fs.exists(jpath(place)):
-            moves = [(written, jpath(place))]
-        else:
-            files = [f.getPath() for f in fs.listStatus(written)]
-            moves = [(f, jpath(f"{place}/{prefix}-{number}-{f.getName()}")) for f in files]
-        for old, new in moves:
-            if not fs.rename(old, new):
-                raise OSError(f"could not place {old} at {new}")
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
+def open_store(path: str) -> tuple[FileSystem, str]:
+    """The file system that holds ``path``, for use inside tasks, and the path there."""
+    return FileSystem.from_uri(path if "://" in path else re.sub(r"^(file:)?/+", "file:///", path))

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from logvane.plans.common import UNKNOWN_PROVINCE, purchase_rejects, purchases,
 from logvane.plans.service import WINDOW_MINUTES
 from logvane.plans.traffic import totals
 from logvane.sources import fs
+from logvane.sources.sinks import write_lines
 from logvane.streaming import sinks
 
 
@@ -89,18 +91,29 @@ def online_users_job(records: DataFrame, run_dir: str, delay: str = "1 minute")
                                        "window_start timestamp, window_key string, users bigint")
 
 
-def window_dedup_stream(records: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """First event per (window, user); no row is dropped as late (update mode)."""
+def first_events(records: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """First event per (window, user)."""
     w = records.select(F.window("event_time", f"{minutes} minutes").start.alias("window_start"), "user", "event_time")
     return w.groupBy("window_start", "user").agg(F.min("event_time").alias("first_event"))
 
 
 def window_dedup_job(records: DataFrame, run_dir: str) -> DataFrame:
+    """First event per (window, user), however late it arrives.
+
+    Each batch stores its own first events, and the earliest of them is found
+    when reading.  The stream so keeps no state, though no window ever closes.
+    """
     spark = records.sparkSession
     out, ck = _out(run_dir)
-    sinks.run_available(window_dedup_stream(records), sinks.changelog_writer(out), ck)
-    return sinks.latest_from_changelog(spark, out, ["window_start", "user"],
-                                       "window_start timestamp, user string, first_event timestamp")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(first_events(df), out, batch_id)
+
+    sinks.run_available(records.select("event_time", "user"), write, ck, output_mode="append")
+    stored = sinks.read_batches(spark, out)
+    if stored is None:
+        return spark.createDataFrame([], "window_start timestamp, user string, first_event timestamp")
+    return stored.groupBy("window_start", "user").agg(F.min("first_event").alias("first_event"))
 
 
 def drop_late_stream(records: DataFrame, delay: str = "1 minute", minutes: int = WINDOW_MINUTES) -> DataFrame:
@@ -266,8 +279,9 @@ def source_headers(source_file):
                         F.lit("fileName"), F.regexp_extract(source_file, r"(?s)^[^/]*/(.*)$", 1))
 
 
-def rolled_lines(lines: DataFrame, folder_col: str, max_lines: int, max_bytes: int, max_seconds: float) -> DataFrame:
-    """``lines`` with ``_file``: the folder, a slash and the number of the line's file within its task and folder.
+def rolled_lines(lines: DataFrame, folder_col: str, prefix: str, max_lines: int, max_bytes: int,
+                 max_seconds: float) -> DataFrame:
+    """``line`` and the ``file`` it goes to: its folder and a name from ``prefix``, the task and a number.
 
     A file is full when the next line would take it over ``max_bytes`` (a
     longer line has a file of its own), when it holds ``max_lines``, or when it
@@ -275,8 +289,9 @@ def rolled_lines(lines: DataFrame, folder_col: str, max_lines: int, max_bytes: i
     """
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder, number, held, size, opened = None, 0, 0, 0, 0.0
+        task = TaskContext.get().partitionId()
         for batch in batches:
-            numbers, now = [], time.monotonic()
+            names, now = [], time.monotonic()
             lengths = pc.fill_null(pc.binary_length(batch.column("line")), 0).to_pylist()
             for name, length in zip(batch.column(folder_col).to_pylist(), lengths):
                 if name != folder:
@@ -284,22 +299,22 @@ def rolled_lines(lines: DataFrame, folder_col: str, max_lines: int, max_bytes: i
                 elif held == max_lines or size + length + 1 > max_bytes or now - opened >= max_seconds:
                     number, held, size, opened = number + 1, 0, 0, now
                 held, size = held + 1, size + length + 1
-                numbers.append(f"{name or ''}/{number}")
-            yield pa.RecordBatch.from_arrays([batch.column("line"), pa.array(numbers, pa.string())],
-                                             names=["line", "_file"])
+                names.append(f"{name or ''}/{prefix}-{task:05d}-{number}.txt")
+            yield pa.RecordBatch.from_arrays([batch.column("line"), pa.array(names, pa.string())], names=["line", "file"])
     spread = lines.select(folder_col, "line").hint("rebalance", folder_col).sortWithinPartitions(folder_col)
-    return spread.mapInArrow(roll, "line string, _file string")
+    return spread.mapInArrow(roll, "line string, file string")
 
 
 def land_text_job(stream: DataFrame, run_dir: str, folder_col: str, max_lines_per_file: int = 1_000_000,
                   max_bytes_per_file: int = 512_000, max_seconds_per_file: float = 60,
-                  processing_time: str | None = None) -> DataFrame:
+                  processing_time: str | None = None, time_col: str = "received_at") -> DataFrame:
     """Land each log_id's line once as text under its folder; return (log_id, folder) landed.
 
     The files lie under ``<run_dir>/out/<folder>/`` and roll by size, by
     line count and by age (see ``rolled_lines``); every trigger closes its
-    files.  A batch is written to a staging folder first and its files then
-    take their places, so a replay after a failure neither loses nor repeats lines.
+    files.  Which line goes to which file is stored first, then tasks write the
+    files, so a replay after a failure writes the same ones again.  Copies are
+    looked for among the lines landed on the same days (``time_col``).
     """
     spark = stream.sparkSession
     out, ck = _out(run_dir)
@@ -308,18 +323,17 @@ def land_text_job(stream: DataFrame, run_dir: str, folder_col: str, max_lines_pe
     def write(df: DataFrame, batch_id: int) -> None:
         if sinks.complete_attempt(spark, manifest, batch_id):
             return
-        new = df.dropDuplicates(["log_id"])
-        stored = sinks.read_batches(spark, manifest)
-        if stored is not None:
-            new = new.join(stored.where(F.col("batch_id") < batch_id).select("log_id"), "log_id", "left_anti")
-        new = new.persist()
-        if not sinks.complete_attempt(spark, staging, batch_id):
-            rolled_lines(new, folder_col, max_lines_per_file, max_bytes_per_file, max_seconds_per_file).write.partitionBy(
-                "_file").text(sinks.new_attempt(staging, batch_id))
-        fs.place_partition_files(spark, sinks.complete_attempt(spark, staging, batch_id), out,
-                                 f"part-{batch_id:06d}")
-        sinks.write_batch(new.select("log_id", folder_col), manifest, batch_id)
+        new = sinks.unseen(df, manifest, batch_id, "log_id", time_col).persist()
+        planned, made = sinks.complete_attempt(spark, staging, batch_id), None
+        if not planned:
+            planned = made = sinks.new_attempt(staging, batch_id)
+            rolled_lines(new, folder_col, f"part-{batch_id:06d}", max_lines_per_file, max_bytes_per_file,
+                         max_seconds_per_file).write.parquet(made)
+        write_lines(spark.read.schema("line string, file string").parquet(planned), out)
+        sinks.write_batch(new.select("log_id", folder_col, sinks.DAY_COL), manifest, batch_id, [sinks.DAY_COL])
         new.unpersist()
+        if made:
+            fs.remove_folder(spark, made)
 
     sinks.run_available(stream, write, ck, output_mode="append", processing_time=processing_time)
     stored = sinks.read_batches(spark, manifest)

@@ -80,38 +80,45 @@ def latest_from_changelog(spark: SparkSession, out_dir: str, keys: list[str], sc
     return latest.select(*cols)
 
 
+DAY_COL = "_day"
+
+
+def unseen(df: DataFrame, out_dir: str, batch_id: int, key: str, time_col: str | None = None) -> DataFrame:
+    """Rows of a batch, one per ``key``, whose key no earlier batch in ``out_dir`` has.
+
+    A replay of batch n compares only with batches before n.  With
+    ``time_col`` the rows get a day column, and the batch is compared only
+    with stored rows of the days it touches.
+    """
+    new = df.dropDuplicates([key])
+    if time_col:
+        new = new.withColumn(DAY_COL, F.date_format(time_col, "yyyy-MM-dd"))
+    stored = read_batches(df.sparkSession, out_dir)
+    if stored is None:
+        return new
+    earlier = stored.where(F.col("batch_id") < batch_id)
+    if time_col:
+        days = [r[0] for r in new.select(DAY_COL).distinct().collect()]
+        earlier = earlier.where(F.col(DAY_COL).isin(days))
+    return new.join(earlier.select(key), key, "left_anti")
+
+
 def append_once_writer(spark: SparkSession, out_dir: str, key: str, partition_by: list[str] | None = None,
                        time_col: str | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer appending rows whose ``key`` is not stored yet.
 
-    Copies inside a batch are dropped, then the batch is anti-joined with
-    the rows of earlier batches.  A replay of batch n compares only with
-    batches before n.  With ``time_col`` (equal on all copies of a key) the
-    stored rows are partitioned by its day and a batch is compared only with
-    the days it touches, so the check reads a few partitions instead of the
-    whole table.
+    With ``time_col`` (equal on all copies of a key) the stored rows are
+    partitioned by its day, so that ``unseen`` reads a few partitions instead
+    of the whole table.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         if complete_attempt(spark, out_dir, batch_id):
             return
-        new = df.dropDuplicates([key])
-        if time_col:
-            new = new.withColumn(DAY_COL, F.date_format(time_col, "yyyy-MM-dd"))
-        stored = read_batches(spark, out_dir)
-        if stored is not None:
-            earlier = stored.where(F.col("batch_id") < batch_id)
-            if time_col:
-                days = [r[0] for r in new.select(DAY_COL).distinct().collect()]
-                earlier = earlier.where(F.col(DAY_COL).isin(days))
-            new = new.join(earlier.select(key), key, "left_anti")
-        parts = [DAY_COL] if time_col else partition_by
-        write_batch(new, out_dir, batch_id, parts)
+        new = unseen(df, out_dir, batch_id, key, time_col)
+        write_batch(new, out_dir, batch_id, [*(partition_by or []), *([DAY_COL] if time_col else [])])
     return write
 
 
-DAY_COL = "_day"
-
-
 def upsert_writer(spark: SparkSession, table_dir: str, keys: list[str],
                   order: list[str]) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer upserting each batch into a keyed snapshot table."""
