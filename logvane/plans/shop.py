@@ -376,3 +376,17 @@ s AS (SELECT *, CAST(row_number() OVER (PARTITION BY province ORDER BY revenue D
       FROM v)
 SELECT province, category, revenue, sub_rk, CAST(dense_rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS g_rk
 FROM s WHERE sub_rk <= 2"""
+
+
+def products_bought_together(spark: SparkSession, root: str, min_orders: int = 3) -> DataFrame:
+    """Which product tends to be in an order that holds certain others, from all sets in ``min_orders`` orders or more."""
+    from pyspark.ml.fpm import FPGrowth
+
+    baskets = materialize(read_table(spark, root, "order_lines", "order_code", "product").groupBy("order_code")
+                          .agg(F.collect_set(F.lower(F.trim("product"))).alias("items")))
+    n = baskets.count()
+    support = (min_orders - 0.5) / max(n, min_orders)  # half an order below, as the count is rounded up
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=0.0).fit(baskets)
+    return model.associationRules.select(
+        F.sort_array("antecedent").alias("antecedent"), F.get("consequent", F.lit(0)).alias("consequent"),
+        F.round(F.col("support") * n).cast("bigint").alias("orders"), "confidence", "lift")
