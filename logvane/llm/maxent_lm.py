@@ -11,8 +11,9 @@ ending, which also gives unseen words a class.
 
 Training is distributed: tasks sum the gradient over their texts, the sums are
 combined in blocks, and the weights move once per pass.  Every kind of feature
-has its own range of hash buckets, whose number follows the words that the
-corpus repeats, up to a size that tasks can hold.  Counts of frequent words (a
+has its own range of hash buckets, whose number follows the tokens of the
+corpus, up to a size that tasks can hold.  Each task sends sums as large as the
+weights, so few tasks share a small corpus and the sums stay smaller than it.  Counts of frequent words (a
 bounded number) travel to the tasks; the rest are joined.
 """
 
@@ -37,8 +38,10 @@ CLASSES = OWN_CLASSES + ENDING_CLASSES
 WIDTH = 8  # groups, and classes in a group
 STEPS = 1 + WIDTH  # choosing the group, and choosing within each group
 KINDS = 4  # of context features
-FEWEST, MOST = 1 << 11, 1 << 16  # hash buckets for one kind; at the most, weights take 75 MB
-REPEATED = 16  # occurrences from which a word counts for the number of buckets
+FEWEST, MOST = 1 << 12, 1 << 16  # hash buckets for one kind; at the most, weights take 75 MB
+TOKENS_PER_BUCKET = 1 << 12
+TASKS, MOST_TASKS = 8, 1 << 12  # that sum gradients
+TOKENS_PER_TASK = 1 << 25  # from which a corpus gets more than the fewest tasks
 PASSES = 3
 FREQUENT = 1 << 20  # words that hold over one in so many tokens; there can be no more of them than that
 MEMO = 500_000  # words that a Python worker remembers
@@ -212,9 +215,9 @@ def fit_maxent(texts: DataFrame, passes: int = PASSES) -> tuple[MaxentModel, Dat
     """
     context = texts.sparkSession.sparkContext
     counts = stored(count_words(texts), "word_counts")
-    tokens, distinct, repeated = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
-                                            F.count_if(F.col("n") >= REPEATED)).first()
-    buckets = min(MOST, max(FEWEST, 1 << int(repeated).bit_length()))
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    buckets = min(MOST, max(FEWEST, 1 << (tokens // TOKENS_PER_BUCKET).bit_length()))
+    tasks = min(MOST_TASKS, max(TASKS, tokens // TOKENS_PER_TASK))
     size = KINDS * buckets * STEPS
     own = counts.orderBy(F.col("n").desc(), "word").limit(OWN_CLASSES).select("word").toPandas()["word"]
     own = np.sort(own.to_numpy(np.int64).view(np.uint64)) if len(own) else np.zeros(1, np.uint64)
@@ -233,7 +236,7 @@ def fit_maxent(texts: DataFrame, passes: int = PASSES) -> tuple[MaxentModel, Dat
                         frequent["n"].to_numpy()[order], np.log10(held[:, 0] + 0.5 * (held[:, 1] + 1)))
     for turn in range(passes):
         shared = context.broadcast(model)
-        part = texts.where(F.pmod(F.col("fold"), F.lit(passes)) == turn).select("text")
+        part = texts.where(F.pmod(F.col("fold"), F.lit(passes)) == turn).select("text").coalesce(tasks)
         found = _combined(part.mapInArrow(_gradient(shared), "block int, sums binary"), size)
         expected = found[-1][:, None] * np.tile(share, (KINDS * buckets, 1))
         model.weights += np.clip(found[:-1].T / (expected + 2) / 2, -1, 1)
