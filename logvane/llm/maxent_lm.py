@@ -39,7 +39,7 @@ WIDTH = 8  # groups, and classes in a group
 STEPS = 1 + WIDTH  # choosing the group, and choosing within each group
 KINDS = 4  # of context features
 FEWEST, MOST = 1 << 12, 1 << 16  # hash buckets for one kind; at the most, weights take 75 MB
-TOKENS_PER_BUCKET = 1 << 12
+TOKENS_PER_BUCKET = 1 << 13
 TASKS, MOST_TASKS = 8, 1 << 12  # that sum gradients
 TOKENS_PER_TASK = 1 << 25  # from which a corpus gets more than the fewest tasks
 PASSES = 3
