@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvane.functions.fields import field
+from logvane.functions.times import parse_log_time
+from logvane.functions.urls import url_param
 from logvane.plans import sql_parts as q
-from logvane.plans.common import UNKNOWN_PROVINCE, parse_service
+from logvane.plans.common import DETAIL_PATH, UNKNOWN_PROVINCE, access_fields, parse_service
 from logvane.session import work_path
 from logvane.sources.tables import read_table, stream_table
-from logvane.streaming import jobs
+from logvane.streaming import charts, jobs
 
 
 def _dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
@@ -189,6 +192,30 @@ def stream_append_changelog(spark: SparkSession, root: str, url: str | None = No
     return jobs.append_jdbc_job(counts, _dir(spark, "stream_append_changelog", run_dir), url, table)
 
 
+def stream_silent_servers(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Times of over an hour in which a server logged nothing, those that still last included.
+
+    Records that arrive more than two days after their event are left out.
+    """
+    records = parse_service(stream_table(spark, root, "service_log"), "kafka_ts")
+    too_late = F.col("kafka_ts") > F.col("event_time") + F.expr("INTERVAL 2 DAYS")
+    return charts.silent_servers_job(records.where(~F.coalesce(too_late, F.lit(False))),
+                                     _dir(spark, "stream_silent_servers", run_dir))
+
+
+def stream_trending_content(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """The ten most viewed content ids of the last 24 hours, for every full hour.
+
+    Views that arrive more than seven days after their time are left out.
+    """
+    f = access_fields(F.col("line"))
+    views = (stream_table(spark, root, "access_log").where((F.size(f) >= 5) & field(f, 4).contains(DETAIL_PATH))
+             .select("log_id", F.coalesce("received_at", F.timestamp_seconds(F.lit(0))).alias("received_at"),
+                     parse_log_time(F.trim(field(f, 0))).alias("time"), url_param(field(f, 4), "contentid").alias("content_id"))
+             .where((F.col("content_id") != "") & (F.col("received_at") <= F.col("time") + F.expr("INTERVAL 7 DAYS"))))
+    return charts.trending_job(views, _dir(spark, "stream_trending_content", run_dir))
+
+
 # ----------------------------------------------------------------------------- equivalent SQL
 # The drained result of each stream equals a batch statement over the landed table.
 
@@ -268,3 +295,23 @@ WITH a AS (SELECT log_id, any_value(source_file) AS s FROM access_log GROUP BY l
 SELECT log_id, split_part(s, '/', 1) || '/' ||
        CASE WHEN contains(s, '/') THEN substr(s, strpos(s, '/') + 1) ELSE '' END AS path
 FROM a"""
+
+STREAM_SILENT_SERVERS_SQL = f"""
+WITH {q.SERVICE_CTE},
+k AS (SELECT server, event_time FROM svc
+      WHERE coalesce(kafka_ts AT TIME ZONE 'UTC' <= event_time + INTERVAL 2 DAY, true)),
+g AS (SELECT server, event_time AS silent_from, lead(event_time) OVER (PARTITION BY server ORDER BY event_time) AS silent_until,
+             max(event_time) OVER () AS latest
+      FROM k)
+SELECT server, silent_from, silent_until FROM g WHERE coalesce(silent_until, latest) > silent_from + INTERVAL 1 HOUR"""
+
+STREAM_TRENDING_CONTENT_SQL = f"""
+WITH {q.DETAIL_CTE},
+a AS (SELECT log_id, any_value(received_at) AT TIME ZONE 'UTC' AS received_at FROM access_log GROUP BY log_id),
+v AS (SELECT date_trunc('hour', time) AS hour, content_id FROM det JOIN a USING (log_id)
+      WHERE content_id <> '' AND time IS NOT NULL AND coalesce(received_at <= time + INTERVAL 7 DAY, true)),
+c AS (SELECT hour + to_hours(h) AS chart_end, content_id, count(*) AS views
+      FROM (SELECT hour, content_id, unnest(range(1, 25)) AS h FROM v) GROUP BY ALL)
+SELECT chart_end, CAST(row_number() OVER (PARTITION BY chart_end ORDER BY views DESC, content_id) AS INTEGER) AS rank,
+       content_id, views
+FROM c QUALIFY rank <= 10"""

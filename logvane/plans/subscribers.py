@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logvane.operators.influence import influence
 from logvane.operators.ranking import top_n_per_group, with_global_position
 from logvane.plans.access import REQUESTS_PER_USER_SQL, requests_per_user
 from logvane.session import work_path
@@ -192,3 +193,18 @@ m AS (SELECT s.uid, coalesce(CAST(orders AS DOUBLE), 0) AS o, coalesce(CAST(spen
              coalesce(CAST(ratings AS DOUBLE), 0) AS r, coalesce(CAST(requests AS DOUBLE), 0) AS q
       FROM subscribers s LEFT JOIN o USING (user_code) LEFT JOIN r ON r.uid = s.uid LEFT JOIN q ON q."user" = s.user_code)
 SELECT uid, [o, s, r, q] AS features, [q, s] AS chosen FROM m"""
+
+
+def subscriber_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Followers and influence of every user code in the network that ``friend_code`` spans.
+
+    A subscriber follows the friend that the row names; unknown codes and the own one don't count.
+    """
+    rows = subscribers(spark, root, "user_code", "friend_code").where(F.col("user_code").isNotNull())
+    members = rows.select(F.col("user_code").alias("member")).distinct()
+    links = (rows.where(F.col("friend_code") != F.col("user_code"))
+             .select(F.col("user_code").alias("src"), F.col("friend_code").alias("dst")).distinct()
+             .join(members.withColumnRenamed("member", "dst"), "dst", "left_semi"))
+    followers = links.groupBy(F.col("dst").alias("member")).agg(F.count("*").alias("followers"))
+    return influence(members, links).join(followers, "member", "left").select(
+        F.col("member").alias("user_code"), F.coalesce("followers", F.lit(0).cast("bigint")).alias("followers"), "influence")

@@ -47,7 +47,7 @@ def ingest_once(stream: DataFrame, run_dir: str, key: str, columns: list[str],
     out, ck = _out(run_dir)
     sinks.run_available(stream.select(*columns),
                         sinks.append_once_writer(spark, out, key, partition_by, time_col), ck, output_mode="append")
-    stored = sinks.read_batches(spark, out)
+    stored = sinks.read_batches(spark, out, stream.select(*columns).schema)
     return stored.select(*columns) if stored is not None else spark.createDataFrame([], stream.select(*columns).schema)
 
 

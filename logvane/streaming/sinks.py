@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logvane.operators.keyed import latest_per_key, upsert_by_key
 from logvane.sources import fs
@@ -41,12 +42,18 @@ def stored_batches(spark: SparkSession, out_dir: str) -> list[str]:
     return paths
 
 
-def read_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """All stored batches of a sink as one table with a batch_id column."""
+def read_batches(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame | None:
+    """All stored batches of a sink as one table with a batch_id column.
+
+    Pass the ``schema`` of a partitioned sink: batches without rows leave no file to take it from.
+    """
     paths = stored_batches(spark, out_dir)
     if not paths:
         return None
-    return spark.read.option("basePath", out_dir).parquet(*paths).drop("attempt")
+    reader = spark.read.option("basePath", out_dir)
+    if schema:
+        reader = reader.schema(StructType([*schema, StructField("batch_id", LongType())]))
+    return reader.parquet(*paths).drop("attempt")
 
 
 def new_attempt(out_dir: str, batch_id: int) -> str:
@@ -93,7 +100,7 @@ def unseen(df: DataFrame, out_dir: str, batch_id: int, key: str, time_col: str |
     new = df.dropDuplicates([key])
     if time_col:
         new = new.withColumn(DAY_COL, F.date_format(time_col, "yyyy-MM-dd"))
-    stored = read_batches(df.sparkSession, out_dir)
+    stored = read_batches(df.sparkSession, out_dir, new.schema)
     if stored is None:
         return new
     earlier = stored.where(F.col("batch_id") < batch_id)

@@ -237,3 +237,42 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, data_dir, scratch):
     source.repartition(3).write.parquet(f"{scratch}/service_log.parquet")
     got = streams.ingest_service_log(spark, scratch, run_dir=f"{scratch}/run")
     assert got.count() == streams.ingest_service_log(spark, f"{data_dir}/sf0.001", run_dir=f"{scratch}/whole").count()
+
+
+def test_late_record_ends_a_silence_after_a_restart(spark, scratch):
+    land, run = f"{scratch}/land", f"{scratch}/run"
+    day = "2026-03-01"
+    at = lambda server, time: f"{server}|{day} {time}.000|INFO|U001|play|latency=5ms"  # made-up service records
+    _service(land, "service_log_1", [(0, at("a", "00:10:00")), (0, at("a", "01:10:01")), (0, at("a", "05:00:00")),
+                                     (0, at("b", "01:00:00")), (0, at("c", "04:30:00"))], 0)
+    found = lambda: {(r["server"], f"{r['silent_from']:%H:%M}", r["silent_until"] and f"{r['silent_until']:%H:%M}")
+                     for r in streams.stream_silent_servers(spark, land, run).collect()}
+    assert found() == {("a", "00:10", "01:10"), ("a", "01:10", "05:00"), ("b", "01:00", None)}
+    # within the day a record splits one silence and ends another; more than two days late it is left out
+    _service(land, "service_log_2", [(600, at("a", "00:40:00")), (600, at("a", "03:00:00")), (3200, at("b", "04:10:00"))], 5)
+    assert found() == {("a", "01:10", "03:00"), ("a", "03:00", "05:00"), ("b", "01:00", None)}
+
+
+def _views(folder, name, rows):
+    url = "http://epg.example.com/epg/rest/SPM/api/v1/media/detail?contentid="
+    _land(folder, name, pa.table({
+        "log_id": pa.array([i for i, *_ in rows], pa.int64()),
+        "received_at": pa.array([dt.datetime(2026, 3, 2, h, tzinfo=UTC) for _, h, *_ in rows], pa.timestamp("us", tz="UTC")),
+        "line": pa.array([f"{time}|10.0.0.1|U001|GET|{url}{content}|200|1|tv" for *_, time, content in rows], pa.string())}))
+
+
+def test_charts_take_late_views_and_count_copies_once(spark, scratch):
+    land, run = f"{scratch}/land", f"{scratch}/run"
+    _views(land, "access_log_0", [(9, 1, "2026-02-01 00:00:00", "old")])  # a batch of which nothing counts
+    assert streams.stream_trending_content(spark, land, run).count() == 0
+    _views(land, "access_log_1", [(1, 1, "2026-03-02 00:30:00", "x"), (1, 1, "2026-03-02 00:30:00", "x"), (2, 1, "2026-03-02 00:59:59", "y")])
+    first = {(r["chart_end"], r["rank"]): (r["content_id"], r["views"])
+             for r in streams.stream_trending_content(spark, land, run).collect()}
+    ends = [dt.datetime(2026, 3, 2, 1) + dt.timedelta(hours=h) for h in range(24)]
+    assert first == {(e, rank): (c, 1) for e in ends for rank, c in ((1, "x"), (2, "y"))}
+    _views(land, "access_log_2", [(1, 1, "2026-03-02 00:30:00", "x"), (3, 5, "2026-03-01 23:00:00", "y")])  # one copy, one late view
+    second = {(r["chart_end"], r["rank"]): (r["content_id"], r["views"])
+              for r in streams.stream_trending_content(spark, land, run).collect()}
+    midnight = dt.datetime(2026, 3, 2)
+    assert second == {(midnight, 1): ("y", 1), **{(e, 1): ("y", 2) for e in ends[:-1]}, **{(e, 2): ("x", 1) for e in ends[:-1]},
+                      (ends[-1], 1): ("x", 1), (ends[-1], 2): ("y", 1)}
