@@ -25,3 +25,9 @@ def shifted(spark, data_dir, tmp_path_factory):
 def test_cross_validation_takes_large_ids(spark, shifted):
     r = models.als_cross_validate(spark, shifted, folds=2).first()
     assert r.rank in models.ALS_CV_GRID["rank"] and r.cv_rmse > 0
+
+
+def test_explicit_factorization_takes_large_ids(spark, shifted):
+    r = models.als_explicit_rmse(spark, shifted).first()
+    assert r.n_train + r.n_scored + r.n_dropped == models._rating_pairs(spark, shifted).count()
+    assert r.n_scored > 0 and 0 <= r.rmse <= 4.5
