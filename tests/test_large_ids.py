@@ -31,3 +31,12 @@ def test_explicit_factorization_takes_large_ids(spark, shifted):
     r = models.als_explicit_rmse(spark, shifted).first()
     assert r.n_train + r.n_scored + r.n_dropped == models._rating_pairs(spark, shifted).count()
     assert r.n_scored > 0 and 0 <= r.rmse <= 4.5
+
+
+def test_recommendations_name_large_ids(spark, shifted, scratch):
+    views = models.media_detail_interactions(spark, shifted)
+    users, series = ({r[0] for r in views.select(c).distinct().collect()} for c in models.IDS)
+    assert max(users) > models.INT_MAX < min(series)
+    rows = models.als_implicit_recommend(spark, shifted, run_dir=scratch + "/run").collect()
+    assert {r.uid for r in rows} == users and {r.series_id for r in rows} <= series
+    assert len({(r.uid, r.series_id) for r in rows}) == len(rows) == len(users) * min(30, len(series))
