@@ -40,3 +40,9 @@ def test_recommendations_name_large_ids(spark, shifted, scratch):
     rows = models.als_implicit_recommend(spark, shifted, run_dir=scratch + "/run").collect()
     assert {r.uid for r in rows} == users and {r.series_id for r in rows} <= series
     assert len({(r.uid, r.series_id) for r in rows}) == len(rows) == len(users) * min(30, len(series))
+
+
+def test_grid_search_takes_large_ids(spark, shifted, scratch):
+    rows = models.als_grid_search(spark, shifted, run_dir=scratch + "/run").collect()
+    assert len(rows) == 12 and sum(r.chosen for r in rows) == 1
+    assert models.load_ids(spark, scratch + "/run/ids")
