@@ -46,3 +46,8 @@ def test_grid_search_takes_large_ids(spark, shifted, scratch):
     rows = models.als_grid_search(spark, shifted, run_dir=scratch + "/run").collect()
     assert len(rows) == 12 and sum(r.chosen for r in rows) == 1
     assert models.load_ids(spark, scratch + "/run/ids")
+
+
+def test_published_rows_have_large_ids(spark, shifted, scratch):
+    rows = models.publish_recommendations(spark, shifted, run_dir=scratch + "/run").collect()
+    assert rows and all(r.user_code == f"U00{r.uid}" and r.series_id > SHIFT and r.content_id for r in rows)
