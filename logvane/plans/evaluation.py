@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logvane.operators.ranking import top_n_per_group, with_global_position
 from logvane.plans import sql_parts as q
 from logvane.plans.common import detail_requests
-from logvane.plans.models import als_implicit_fit, recommend_top_n
+from logvane.plans.models import als_implicit_fit, recommend_top_n, with_int_ids
 from logvane.plans.recommend import USER_CODE_PATTERN
 from logvane.session import materialize, work_path
 from logvane.sources.tables import read_table
@@ -54,12 +54,13 @@ def model_hits(views: DataFrame, users: DataFrame, size: int = LIST_SIZE) -> Dat
     scored in groups whose lists double in length.
     """
     past = views.where("past > 0").select("uid", "series_id", F.col("past").alias("views"))
-    model = als_implicit_fit(past)
+    rows, ids = with_int_ids(past)
+    model = als_implicit_fit(rows)
     lengths = materialize(past.join(users, "uid", "left_semi").groupBy("uid").agg(
         F.greatest(F.lit(1), F.ceil(F.log2((F.count("*") + size) / size))).cast("int").alias("doublings")))
     hits = None
     for doublings in sorted(r[0] for r in lengths.select("doublings").distinct().collect()):
-        listed = recommend_top_n(model, size << doublings, lengths.where(F.col("doublings") == doublings))
+        listed = recommend_top_n(model, size << doublings, lengths.where(F.col("doublings") == doublings), ids)
         unseen = listed.join(past, ["uid", "series_id"], "left_anti")
         best = top_n_per_group(unseen.withColumnRenamed("rank", "place"), ["uid"], [F.asc("place")], size)
         found = best.join(views.where("past = 0"), ["uid", "series_id"]).groupBy("uid").agg(F.count("*").alias("model_hits"))

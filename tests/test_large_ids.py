@@ -51,3 +51,12 @@ def test_grid_search_takes_large_ids(spark, shifted, scratch):
 def test_published_rows_have_large_ids(spark, shifted, scratch):
     rows = models.publish_recommendations(spark, shifted, run_dir=scratch + "/run").collect()
     assert rows and all(r.user_code == f"U00{r.uid}" and r.series_id > SHIFT and r.content_id for r in rows)
+
+
+def test_model_finds_series_of_large_ids(spark):
+    """Two made-up tastes of 12 series, as for small ids."""
+    rows = [(SHIFT + uid, SHIFT + 100 * (uid % 2) + s, 0 if s == uid // 2 % 12 else 5, int(s == uid // 2 % 12))
+            for uid in range(48) for s in range(12)]
+    views = spark.createDataFrame(rows, "uid bigint, series_id bigint, past bigint, future bigint")
+    hits = evaluation.model_hits(views, views.select("uid").distinct(), size=2).collect()
+    assert len(hits) == 48 and all(r["model_hits"] == 1 for r in hits)
