@@ -7,7 +7,7 @@ import pytest
 from logvane.plans import applogs
 
 
-@pytest.mark.parametrize("fields", [["net_type"]])
+@pytest.mark.parametrize("fields", [["net_type"], applogs.ROUTE_FEATURES])
 def test_kept_uploads_are_parsed_once(spark, data_dir, fields):
     kept = applogs.clean_app_logs(spark, os.path.join(data_dir, "sf0.001"), fields=fields)
     assert kept.columns == ["msg_id", "route", *fields] and not kept.isEmpty()
