@@ -4,9 +4,17 @@ import os
 
 import pytest
 
+from logvane.operators.hot_join import split_hot_join
 from logvane.plans import applogs
 
 
+def test_join_has_tasks_for_its_matches(spark):
+    rows = spark.range(300).selectExpr("id % 3 AS uid", "id AS a")
+    joined = split_hot_join(rows, rows.withColumnRenamed("a", "b"), "uid", "b", matches=1_500)
+    assert joined.rdd.getNumPartitions() == 20
+    assert joined.distinct().count() == joined.count() == 3 * 100 * 100
+
+
 @pytest.mark.parametrize("fields", [["net_type"], applogs.ROUTE_FEATURES])
 def test_kept_uploads_are_parsed_once(spark, data_dir, fields):
     kept = applogs.clean_app_logs(spark, os.path.join(data_dir, "sf0.001"), fields=fields)
