@@ -5,7 +5,11 @@ import os
 import pytest
 
 from logvane.operators.hot_join import split_hot_join
-from logvane.plans import applogs
+from logvane.plans import applogs, models
+
+
+def test_tree_rows_come_in_few_tasks(spark):
+    assert models.few_tasks(spark.range(0, 100, 1, 64), 100).rdd.getNumPartitions() == 32
 
 
 def test_join_has_tasks_for_its_matches(spark):
