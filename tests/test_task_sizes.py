@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from logvane.operators.hot_join import split_hot_join
 from logvane.plans import applogs, models
@@ -19,6 +20,13 @@ def test_join_has_tasks_for_its_matches(spark):
     assert joined.distinct().count() == joined.count() == 3 * 100 * 100
 
 
+def test_matches_of_one_key_spread_over_tasks(spark):
+    rows = spark.range(300).selectExpr("1 AS uid", "id AS a")
+    joined = split_hot_join(rows, rows.withColumnRenamed("a", "b"), "uid", "b", matches=9_000)
+    in_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 300 * 300 and max(in_task) < 45_000
+
+
 @pytest.mark.parametrize("fields", [["net_type"], applogs.ROUTE_FEATURES])
 def test_kept_uploads_are_parsed_once(spark, data_dir, fields):
     kept = applogs.clean_app_logs(spark, os.path.join(data_dir, "sf0.001"), fields=fields)
