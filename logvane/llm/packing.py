@@ -32,7 +32,7 @@ from logvane.llm.tables import stored
 
 CAPACITY = 2048
 END_ID = 0
-MEMO = 600_000  # words whose ids a Python worker remembers
+MEMO = 200_000  # words whose ids a Python worker remembers
 
 # Letters that lower-casing maps one to one, then signs that the tokenizer always splits off.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")

@@ -56,7 +56,7 @@ BEGINNINGS = range(4, 11)  # letters of the word beginnings that can be learned
 MIN_EVIDENCE = 25.0  # likelihood ratio statistic (G) of a learned beginning; chance gives 25 about once in 1.7 million
 MIN_LIFT = 5.0  # how much larger a share of the toxic texts than of the others has it
 MAX_LEARNED = 5_000  # beginnings that a model keeps, those with the most evidence first
-MEMO = 500_000  # words or beginnings that a Python worker remembers
+MEMO = 200_000  # words or beginnings that a Python worker remembers
 
 _WORDS = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_][0-9@$!|*]{1,3}(?=[^\W\d_])")

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -291,3 +292,12 @@ def test_site_boilerplate_goes(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[4].text == "own 4\nof page 4" and (got[4].n_lines, got[4].n_dropped) == (4, 2)
     assert got[90].n_dropped == got[91].n_dropped == got[92].n_lines == 0 and got[90].text.startswith("Menu")
+
+
+def test_remembered_words_are_bounded():
+    """Workers outlive a job, and so do the words that they remember."""
+    encoder = packing.WordIds(packing.tokenizer_path())
+    words = map("".join, itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4))
+    for _ in range(25):
+        encoder.encode(" ".join(itertools.islice(words, 10_000)).encode())
+    assert max(len(encoder._words), len(encoder._parts)) <= 200_000
