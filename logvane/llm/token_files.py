@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,64 +31,64 @@ END_ID = 0
 MEMO = 600_000  # pieces of text whose ids a Python worker remembers
 FILE_LIST = "file string, part int, width int, documents long, tokens long"
 
-# White space (Python's includes four separators that tokenizers take for signs) and what follows it.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|\s+")
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Letters that no other letter follows, and the space before them: a token of their own, or several, in every text.
+_LETTERS = r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])"
+_WORD = re.compile(_LETTERS)
+# Else a line break, or white space (Python's includes four separators that tokenizers take for signs) and what follows it.
+_PIECE = re.compile(_LETTERS + r"|\n(?=\S)|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+
+
+class _Remembered(dict):
+    """Results of a function by its argument."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self._find(key)
+        return found
 
 
 class TokenIds:
     """Token ids of texts as bytes.
 
-    Byte-level tokenizers that split texts before white space give each run
-    of white space and the word behind it the same ids in every text, so
-    these are remembered.  Other tokenizers get whole texts.
+    Byte-level tokenizers that split texts before white space and behind words
+    give each word, and each run of signs between words, the same ids in every
+    text, so these are remembered.  Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self._type = np.dtype(f"<u{self.width}")
         splitter = self._tokenizer.pre_tokenizer
-        self._by_chunk = (self._tokenizer.normalizer is None and isinstance(splitter, pre_tokenizers.ByteLevel)
+        self._by_piece = (self._tokenizer.normalizer is None and isinstance(splitter, pre_tokenizers.ByteLevel)
                           and splitter.use_regex and not splitter.add_prefix_space
                           and all(re.fullmatch(r"<\|\S+\|>", t.content) and not (t.lstrip or t.rstrip)
                                   for t in self._tokenizer.get_added_tokens_decoder().values()))
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._spelling = str.maketrans({c: spell.pre_tokenize_str(c)[0][0]
                                         for c in [" ", *map(chr, range(0xC0, 0x100))]})
-        self._chunks: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._pieces = _Remembered(self._piece)
 
     def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return np.array(ids, self._type).tobytes()
 
-    def _part(self, text: str) -> bytes:
-        """Ids of letters or signs that the tokenizer does not split any further."""
-        ids = self._parts.get(text)
-        if ids is None:
-            ids = self._parts[text] = self._bytes([t.id for t in self._model.tokenize(text.translate(self._spelling))])
-        return ids
-
-    def _chunk(self, text: str) -> bytes:
-        plain = _PLAIN.fullmatch(text)
-        if plain:
-            return self._part(plain[1]) + (self._part(plain[2]) if plain[2] else b"")
-        return self._bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _piece(self, text: str) -> bytes:
+        if not _WORD.fullmatch(text):
+            return self._bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        spelled = text.replace(" ", self._spelling[32]) if text.isascii() else text.translate(self._spelling)
+        return self._bytes([t.id for t in self._model.tokenize(spelled)])
 
     def encode(self, text: str) -> bytes:
-        if not self._by_chunk:
+        if not self._by_piece:
             return self._bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        known, out = self._chunks, []
-        for chunk in _CHUNK.findall(text):
-            ids = known.get(chunk)
-            if ids is None:
-                ids = known[chunk] = self._chunk(chunk)
-            out.append(ids)
-        if len(known) > MEMO:
-            known.clear()
-        if len(self._parts) > MEMO:
-            self._parts.clear()
-        return b"".join(out)
+        ids = b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
+        if len(self._pieces) > MEMO:
+            self._pieces.clear()
+        return ids
 
 
 @lru_cache(maxsize=2)

@@ -65,3 +65,12 @@ def test_remembered_pieces_equal_whole_texts():
     for _ in range(2000):
         text = "".join(rng.choice(signs, rng.integers(1, 12)))
         assert np.frombuffer(ids.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_known_words_need_no_tokenizer_on_new_lines():
+    path = packing.tokenizer_path("byte_bpe_50k.json")
+    ids = token_files.TokenIds(path)
+    ids.encode("known words\nwords; more")
+    tokenizer, ids._tokenizer = ids._tokenizer, None
+    text = "words\nknown\nwords words; more"
+    assert np.frombuffer(ids.encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
