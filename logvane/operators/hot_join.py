document_keywords: deal texts over tasks before splitting them into words

Symptom: document_keywords held the word counts of a whole input split, and of a whole shuffle partition, in one task; these maps and the sorts after them spill once they outgrow the task's memory.
Evidence: over 0.1 GB a task held up to 187 MB and 499 MB were shuffled before the run was stopped for disk (over 0.71 GB); the first shuffle carried 14.4 million counted words. No spill shows at that size.
Fix: texts go to tasks by document, 4 MB for each, and are split and counted there; rare words are looked up in tasks of about a million rows and return to their documents before the best are picked.
Effect: at 1 GB of input CPU 1474 -> 1337 s, shuffle 6.82 -> 4.22 GB, spill 1.84 -> 0.00 GB, read 0.97 -> 1.93 GB, longest task 43 -> 8 s, peak JVM execution memory of a task 839 -> 169 MB; at 6 GB of input CPU 7280 -> 6236 s, shuffle 42.34 -> 26.22 GB, spill 11.20 -> 0.00 GB, read 5.89 -> 11.76 GB, longest task 58 -> 6 s, peak JVM execution memory of a task 839 -> 237 MB; with hot keys, at 1 GB of input CPU 418 -> 383 s, shuffle 1.58 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -15,23 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FREQUENT = 10_000  # most keys that travel to the rows
+MATCHES = 1_000_000  # matches that one task makes
 
 
-def join_by_frequency(rows: DataFrame, table: DataFrame, key: str, count: str, total: int) -> DataFrame:
+def join_by_frequency(rows: DataFrame, table: DataFrame, key: str, count: str, total: int,
+                      group: str | None = None) -> DataFrame:
     """Inner join with ``table``, which has one row per key and in ``count`` how many of the ``total`` rows hold it.
 
     Keys that hold over 1 in 10,000 rows are at most 10,000; they are
     broadcast.  Only the others are shuffled, and none of them is hot.
-    ``table`` is read three times and should be stored.
+    ``table`` is read three times and should be stored.  Shuffled rows are
+    dealt so that a task has about ``MATCHES`` of them at most; those of a
+    ``group`` then come together again, for a step that works on groups.
     """
     frequent = F.col(count) * FREQUENT > total
     often = rows.join(F.broadcast(table.where(frequent)), key)
-    seldom = rows.join(F.broadcast(table.where(frequent).select(key)), key, "left_anti").join(table.where(~frequent), key)
+    others = rows.join(F.broadcast(table.where(frequent).select(key)), key, "left_anti")
+    rare = table.where(~frequent)
+    tasks = -(-total // MATCHES)
+    if tasks > 1:
+        others, rare = (side.repartition(tasks, key) for side in (others, rare))
+    seldom = others.join(rare, key)
+    if tasks > 1 and group:
+        seldom = seldom.repartition(tasks, group)
     return often.unionByName(seldom)
 
 
-MATCHES = 1_000_000  # matches that one task makes
-
 _PARTS = "_hot_parts"
 _CHUNK = "_hot_chunk"
 

@@ -152,6 +152,20 @@ b AS (SELECT unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[
 SELECT bigram, count(*) AS count FROM b GROUP BY bigram"""
 
 
+TEXT_PER_TASK = 4 << 20  # bytes of text whose words one task counts
+
+
+def words_per_document(docs: DataFrame, size: int) -> DataFrame:
+    """How often each document of ``doc_id`` and ``text`` has each of its words; the texts have ``size`` bytes in all.
+
+    The counts of a text take far more memory than the text.  So texts are
+    dealt over tasks before they are split, and their words stay there.
+    """
+    dealt = docs.repartition(size // TEXT_PER_TASK + 1, "doc_id")
+    words = dealt.select("doc_id", F.explode(words_by_pattern(F.col("text"))).alias("word"))
+    return words.groupBy("doc_id", "word").agg(F.count("*").alias("tf"))
+
+
 def document_keywords(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` words of each document with the highest TF-IDF weight, tf * ln((N + 1) / (df + 1)).
 
@@ -159,11 +173,12 @@ def document_keywords(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     are looked up where the document is, so none gathers in one task.
     """
     docs = read_table(spark, root, "documents", "doc_id", "text")
-    words = docs.select("doc_id", F.explode(words_by_pattern(F.col("text"))).alias("word"))
-    tf = materialize(words.groupBy("doc_id", "word").agg(F.count("*").alias("tf")))
+    n_docs, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    tf = materialize(words_per_document(docs, size or 0))
     df = materialize(tf.groupBy("word").agg(F.count("*").alias("df")))
-    weight = F.col("tf") * F.log(F.lit(float(docs.count() + 1)) / (F.col("df") + 1))
-    weighed = join_by_frequency(tf, df, "word", "df", tf.count()).select("doc_id", "word", weight.alias("weight"))
+    total = df.agg(F.sum("df")).first()[0] or 0
+    weight = F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
+    weighed = join_by_frequency(tf, df, "word", "df", total, group="doc_id").select("doc_id", "word", weight.alias("weight"))
     best = top_n_per_group(weighed, ["doc_id"], [F.desc(F.round("weight", 9)), F.asc("word")], n)
     return best.select("doc_id", "rank", "word", "weight")
 
